@@ -65,31 +65,21 @@ def restrict_to_users(sources: Sources, users: DataFrame, cfg: JobConfig) -> Sou
     return sources.with_tables(**tables)
 
 
-def refresh_tables(sources: Sources, store: TableStore, cfg: JobConfig,
-                   lookback: timedelta = timedelta(0)) -> DataFrame:
-    """Refresh events_fct, sessions_fct and users_dim in ``store`` from one mark.
+def replace_users(sources: Sources, store: TableStore, active: DataFrame, refreshed: DataFrame,
+                  cfg: JobConfig) -> None:
+    """Recompute the rows of ``active`` users from their whole history and replace them.
 
-    Returns ``table_name, row_count`` after the run.
+    ``refreshed`` (a superset of ``active``) are the users whose users_dim rows are rebuilt.
+    Both are one-column frames of user ids, ideally already stored.  sessions_fct and
+    users_dim are published first and events_fct last.
     """
-    cfg.funnel.validate()
-    stored_events = store.read("events_fct")
-    stored_users = store.read("users_dim")
-    mark = mark_value(stored_events)
-    profile_mark = stored_users.agg(F.max("user_last_updated")).first()[0]
-
-    store.write("active_users_stage", active_users(sources.all_events, mark, lookback))
-    active = store.read("active_users_stage")
-    changed = sources.users.select("user_id")
-    if profile_mark is not None:
-        changed = sources.users.where(F.col("user_last_updated") > F.lit(profile_mark)).select("user_id")
-    store.write("refreshed_users_stage", active.unionByName(changed).distinct())
-    refreshed = store.read("refreshed_users_stage")
-
     scoped = restrict_to_users(sources, active, cfg)
     store.write("sessions_stage", sessions_for(scoped, cfg))
     sessions = store.read("sessions_stage")
     store.write("events_stage", build_events(scoped, sessions, cfg))
     new_events = store.read("events_stage")
+    stored_events = store.read("events_fct")
+    stored_users = store.read("users_dim")
 
     new_sessions = sessions_fct(sessions, new_events, cfg.funnel)
     write_layout(store, "sessions_fct",
@@ -98,4 +88,37 @@ def refresh_tables(sources: Sources, store: TableStore, cfg: JobConfig,
     new_users = users_dim(for_users(sources.users, refreshed), for_users(all_sessions, refreshed), cfg.funnel)
     write_layout(store, "users_dim", without_users(stored_users, refreshed).unionByName(new_users))
     write_layout(store, "events_fct", without_users(stored_events, active).unionByName(new_events))
+
+
+def initialize_tables(sources: Sources, store: TableStore, cfg: JobConfig) -> None:
+    """Create empty events_fct and sessions_fct, and users_dim without totals, if absent."""
+    if store.exists("events_fct"):
+        return
+    none = sources.all_events.limit(0).select("user_id")
+    empty = restrict_to_users(sources, none, cfg)
+    sessions = sessions_for(empty, cfg)
+    events = build_events(empty, sessions, cfg)
+    sf = sessions_fct(sessions, events, cfg.funnel)
+    write_layout(store, "sessions_fct", sf)
+    write_layout(store, "users_dim", users_dim(sources.users, store.read("sessions_fct"), cfg.funnel))
+    write_layout(store, "events_fct", events)
+
+
+def refresh_tables(sources: Sources, store: TableStore, cfg: JobConfig,
+                   lookback: timedelta = timedelta(0)) -> DataFrame:
+    """Refresh events_fct, sessions_fct and users_dim in ``store`` from one mark.
+
+    Returns ``table_name, row_count`` after the run.
+    """
+    cfg.funnel.validate()
+    mark = mark_value(store.read("events_fct"))
+    profile_mark = store.read("users_dim").agg(F.max("user_last_updated")).first()[0]
+
+    store.write("active_users_stage", active_users(sources.all_events, mark, lookback))
+    active = store.read("active_users_stage")
+    changed = sources.users.select("user_id")
+    if profile_mark is not None:
+        changed = sources.users.where(F.col("user_last_updated") > F.lit(profile_mark)).select("user_id")
+    store.write("refreshed_users_stage", active.unionByName(changed).distinct())
+    replace_users(sources, store, active, store.read("refreshed_users_stage"), cfg)
     return table_counts(store)

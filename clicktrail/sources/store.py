@@ -74,6 +74,40 @@ class TableStore:
         out.write.mode("errorifexists").parquet(path)
         return path
 
+    def append_batch(self, name: str, df: DataFrame, batch_id: int) -> bool:
+        """Add the rows of one stream micro-batch to an append-only table, exactly once.
+
+        Each batch goes to its own folder; a batch already committed (a replay after a
+        restart) is skipped.  Returns whether rows were written.
+        """
+        if self.batch_committed(name, batch_id):
+            return False
+        path = f"{self.table_dir(name)}/b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
+        return True
+
+    def _batch_dirs(self, name: str) -> dict[int, str]:
+        d = self._Path(self.table_dir(name))
+        out: dict[int, str] = {}
+        if not self._fs.exists(d):
+            return out
+        for st in self._fs.listStatus(d):
+            p = st.getPath()
+            n = p.getName()
+            if st.isDirectory() and n.startswith("b") and self._fs.exists(self._Path(p, _MARKER)):
+                out.setdefault(int(n[1:13]), p.toString())
+        return out
+
+    def batch_committed(self, name: str, batch_id: int) -> bool:
+        return batch_id in self._batch_dirs(name)
+
+    def read_batches(self, name: str, schema) -> DataFrame:
+        """All committed batches of an append-only table (empty with ``schema`` if none)."""
+        paths = sorted(self._batch_dirs(name).values())
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def row_count(self, name: str) -> int:
         return self.read(name).count()
 
