@@ -1,7 +1,7 @@
 """Column expressions shared by the jobs; all are built-in Spark functions."""
 
 from clicktrail.functions.time import (
-    EPOCH,
+    epoch,
     add_micros,
     epoch_seconds,
     floor_time,
@@ -12,6 +12,6 @@ from clicktrail.functions.time import (
 from clicktrail.functions.sessions import converted, derived_session_id, look_forward
 
 __all__ = [
-    "EPOCH", "add_micros", "epoch_seconds", "floor_time", "micros", "micros_between",
+    "epoch", "add_micros", "epoch_seconds", "floor_time", "micros", "micros_between",
     "seconds_between", "converted", "derived_session_id", "look_forward",
 ]

@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def epoch() -> Column:
+    """1970-01-01 00:00:00 as a zone-less timestamp."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def micros(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00:00 of a zone-less timestamp."""
-    return F.timestamp_diff("MICROSECOND", EPOCH, _c(ts))
+    return F.timestamp_diff("MICROSECOND", epoch(), _c(ts))
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
@@ -45,7 +47,7 @@ def floor_time(ts: Column | str, seconds: int) -> Column:
     """Truncate a zone-less timestamp to a multiple of ``seconds`` since 1970 (e.g. the hour)."""
     us = micros(ts)
     width = seconds * 1_000_000
-    return add_micros(EPOCH, us - F.pmod(us, F.lit(width).cast("long")))
+    return add_micros(epoch(), us - F.pmod(us, F.lit(width).cast("long")))
 
 
 def _c(x: Column | str) -> Column:
