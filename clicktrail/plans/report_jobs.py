@@ -212,3 +212,15 @@ def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
                 .select(F.lit(kind).alias("kind"), "missing_id", "row_count"))
 
     return missing("user", "user_id", users).unionByName(missing("session", "session_id", sessions))
+
+
+# Sessions starting before this time train the conversion model; later ones are held out.
+MODEL_TRAIN_BEFORE = datetime(2026, 3, 23)
+
+
+def session_conversion_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conversion probability of every session from a model trained on earlier sessions."""
+    from clicktrail.operators.model import conversion_model
+
+    t = _tables(spark, source_dir)
+    return conversion_model(t.sessions_fct, t.events_fct, CFG.funnel, MODEL_TRAIN_BEFORE).drop("rawPrediction")
