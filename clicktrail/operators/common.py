@@ -29,20 +29,33 @@ def dedupe_by_key(df: DataFrame, key: str | list[str] = "event_id") -> DataFrame
     return df.dropDuplicates(keys)
 
 
-def for_users(df: DataFrame, users: DataFrame, column: str = "user_id") -> DataFrame:
-    """Rows of ``df`` whose user is in ``users`` (a one-column frame); NULL matches NULL."""
+# Largest user set broadcast when restricting a table to some users.
+USER_SET_BROADCAST_LIMIT = 1_000_000
+
+
+def _user_set(users: DataFrame) -> DataFrame:
     u = users.select(F.col(users.columns[0]).alias("_active_user"))
+    return broadcast_if_bounded(u, USER_SET_BROADCAST_LIMIT)
+
+
+def for_users(df: DataFrame, users: DataFrame, column: str = "user_id") -> DataFrame:
+    """Rows of ``df`` whose user is in ``users`` (a one-column frame); NULL matches NULL.
+
+    A user set of checked, bounded size is broadcast, so a heavy user's rows are filtered
+    where they are read instead of meeting in one shuffle partition.
+    """
+    u = _user_set(users)
     return df.join(u, df[column].eqNullSafe(u["_active_user"]), "left_semi")
 
 
 def without_users(df: DataFrame, users: DataFrame, column: str = "user_id") -> DataFrame:
     """Rows of ``df`` whose user is not in ``users``; NULL matches NULL."""
-    u = users.select(F.col(users.columns[0]).alias("_active_user"))
+    u = _user_set(users)
     return df.join(u, df[column].eqNullSafe(u["_active_user"]), "left_anti")
 
 
 def sequence_number(df: DataFrame, key: list[str], time_col: str, tiebreak: str,
-                    out: str = "seq", chunk_seconds: int = 86_400) -> DataFrame:
+                    out: str = "seq", chunk_seconds: int = 3_600) -> DataFrame:
     """Number rows from 1 within ``key`` by ``time_col`` (NULL last), then ``tiebreak``.
 
     Equivalent to ``row_number()`` over ``partitionBy(key)``, but the window runs over

@@ -160,10 +160,10 @@ def _check_keys(df: DataFrame, table: str, column: str) -> None:
         raise AssertionError(f"{table}.{column} failed key tests: {bad}")
 
 
-def _build_one(spark: SparkSession, source_dir: str, table: str, key: str) -> DataFrame:
-    CFG.funnel.validate()
-    tables = build_tables(_src(spark, source_dir), CFG)
-    store = TableStore(spark, run_dir(spark, f"build_{table}"))
+def _build_one(spark: SparkSession, source_dir: str, table: str, key: str, cfg: JobConfig = CFG) -> DataFrame:
+    cfg.funnel.validate()
+    tables = build_tables(_src(spark, source_dir), cfg)
+    store = TableStore(spark, run_dir(spark, f"build_{cfg.mode}_{table}"))
     write_layout(store, table, getattr(tables, table))
     stored = store.read(table)
     _check_keys(stored, table, key)
@@ -182,6 +182,18 @@ def build_users_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     return _build_one(spark, source_dir, "users_dim", "user_id")
 
 
+def build_native_events_fct(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _build_one(spark, source_dir, "events_fct", "event_id", NATIVE_CFG)
+
+
+def build_native_sessions_fct(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _build_one(spark, source_dir, "sessions_fct", "session_id", NATIVE_CFG)
+
+
+def build_native_users_dim(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _build_one(spark, source_dir, "users_dim", "user_id", NATIVE_CFG)
+
+
 def build_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     store = TableStore(spark, run_dir(spark, "build_all_tables"))
     return build_all(_src(spark, source_dir), store, CFG)

@@ -134,14 +134,15 @@ NATIVE_EVENTS_SQL = """SELECT event_id, user_id, CAST(session_id AS VARCHAR) AS
 FROM (SELECT DISTINCT ON (event_id) * FROM all_events)"""
 NATIVE_SESSION_ENDS_SQL = """SELECT user_id, session_id, max(time) AS session_end_time,
   CAST(count(*) AS BIGINT) AS pageview_count FROM pageviews GROUP BY user_id, session_id"""
-NATIVE_SESSIONS_SQL = f"""WITH ends AS (SELECT user_id, session_id, max(time) AS end_time FROM pageviews
-  WHERE time IS NOT NULL AND user_id IS NOT NULL GROUP BY 1, 2)
-SELECT CAST(s.session_id AS VARCHAR) AS session_id, s.user_id,
+_NATIVE_ENDS = """ends AS (SELECT user_id, session_id, max(time) AS end_time FROM pageviews
+  WHERE time IS NOT NULL AND user_id IS NOT NULL GROUP BY 1, 2)"""
+_NATIVE_SESSIONS_SELECT = f"""SELECT CAST(s.session_id AS VARCHAR) AS session_id, s.user_id,
   CAST(row_number() OVER (PARTITION BY s.user_id ORDER BY s.time NULLS LAST, s.session_id) AS BIGINT) AS session_index,
   s.library AS session_source, s.time AS session_start_time, e.end_time AS session_end_time,
   e.end_time + to_microseconds(CASE WHEN s.library = 'web' THEN 1800 ELSE 300 END * 1000000) AS session_look_forward,
   {", ".join(f"s.{a} AS session_{a}" for a in _ATTRS)}
 FROM sessions s JOIN ends e ON s.user_id = e.user_id AND s.session_id = e.session_id"""
+NATIVE_SESSIONS_SQL = f"WITH {_NATIVE_ENDS}\n{_NATIVE_SESSIONS_SELECT}"
 SESSIONS_WITHOUT_PAGEVIEWS_SQL = """SELECT s.session_id, s.user_id, s.time, s.library FROM sessions s
 WHERE NOT EXISTS (SELECT 1 FROM pageviews p WHERE p.time IS NOT NULL AND p.user_id = s.user_id
                   AND p.session_id = s.session_id)"""
@@ -291,3 +292,47 @@ ACTIVE_USER_HISTORY_SQL = f"""SELECT * FROM all_events a WHERE EXISTS (
 UPSERT_BY_KEY_SQL = f"""WITH batch AS (WITH {_FULL} SELECT * FROM ef WHERE event_time >= TIMESTAMP '2026-03-16 00:00:00'),
 stored AS (WITH {_TRUNCATED} SELECT * FROM ef)
 SELECT * FROM batch UNION ALL SELECT * FROM stored WHERE event_id NOT IN (SELECT event_id FROM batch)"""
+
+
+def _native_tables() -> str:
+    """CTEs ns (native sessions), nef, nsf and nud: the three tables in native mode."""
+    lookup = " UNION ".join(f"SELECT DISTINCT '{n}' AS funnel_event_name, library AS event_source FROM {n}"
+                            for n, _, _ in _FUNNEL)
+    return f"""
+{_NATIVE_ENDS},
+ns AS ({_NATIVE_SESSIONS_SELECT}),
+lookup AS ({lookup}),
+nev AS (SELECT DISTINCT ON (event_id) * FROM all_events),
+nef AS (SELECT e.event_id, e.user_id, CAST(e.session_id AS VARCHAR) AS session_id, e.event_table_name AS event_name,
+               e.time AS event_time, l.event_source,
+               CAST(CASE {" ".join(f"WHEN e.event_table_name = '{n}' THEN {p}" for n, p, _ in _FUNNEL)} ELSE 0 END AS INTEGER)
+                 AS event_funnel_position,
+               e.event_table_name IN ({", ".join(f"'{n}'" for n, _, c in _FUNNEL if c)}) AS is_conversion_event
+        FROM nev e LEFT JOIN lookup l ON e.event_table_name = l.funnel_event_name AND e.library = l.event_source),
+npiv AS (SELECT user_id, session_id,
+                {", ".join(f"CAST(count(*) FILTER (WHERE event_funnel_position = {k}) AS BIGINT) AS step_{k}"
+                           for k in range(5))},
+                CAST(count(*) FILTER (WHERE is_conversion_event) AS BIGINT) AS session_conversion_cnt
+         FROM nef WHERE session_id IS NOT NULL GROUP BY user_id, session_id),
+nsf AS (SELECT s.session_id, s.user_id, s.session_index, s.session_start_time, s.session_end_time,
+               s.session_look_forward, s.session_source, p.step_0, p.step_1, p.step_2, p.step_3, p.step_4,
+               p.session_conversion_cnt,
+               CAST(CASE WHEN p.session_conversion_cnt > 0 THEN 1 ELSE 0 END AS INTEGER) AS session_conversion,
+               {", ".join(f"s.session_{a}" for a in _ATTRS)}
+        FROM ns s LEFT JOIN npiv p ON s.user_id = p.user_id AND s.session_id = p.session_id),
+nroll AS (SELECT user_id, {", ".join(f"CAST(sum(step_{k}) AS BIGINT) AS user_step_{k}" for k in range(1, 5))},
+                 CAST(sum(session_conversion) AS BIGINT) AS user_registration_cnt FROM nsf GROUP BY user_id),
+nud AS (SELECT u.user_id, u.joindate AS user_first_session_time, u.last_modified AS user_last_updated,
+               u.identity AS external_user_id, u.email AS user_email, u.bets_id, u.bets_approved, u.signup_type,
+               r.user_step_1, r.user_step_2, r.user_step_3, r.user_step_4, r.user_registration_cnt
+        FROM users u LEFT JOIN nroll r ON u.user_id = r.user_id
+        WHERE u.identity IS NOT NULL AND u.identity <> 'null')"""
+
+
+_NATIVE = _native_tables()
+NATIVE_EVENTS_FCT_SQL = _with("SELECT * FROM nef", _NATIVE)
+NATIVE_SESSIONS_FCT_SQL = _with("SELECT * FROM nsf", _NATIVE)
+NATIVE_USERS_DIM_SQL = _with("SELECT * FROM nud", _NATIVE)
+NATIVE_TABLE_COUNTS_SQL = _with("""SELECT 'events_fct' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM nef
+UNION ALL SELECT 'sessions_fct', CAST(count(*) AS BIGINT) FROM nsf
+UNION ALL SELECT 'users_dim', CAST(count(*) AS BIGINT) FROM nud""", _NATIVE)

@@ -137,6 +137,14 @@ def timeout_sensitivity(spark: SparkSession, source_dir: str,
                     F.coalesce("attributed_events", F.lit(0)).cast("long").alias("attributed_events")))
 
 
+def daily_funnel_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct funnel events and their distinct users per date and event name (batch)."""
+    ev = _src(spark, source_dir).raw("all_events")
+    rows = ev.where(F.col("time").isNotNull() & F.col("event_table_name").isin(CFG.funnel.names))
+    return (rows.groupBy(F.to_date("time").alias("event_date"), F.col("event_table_name").alias("event_name"))
+            .agg(F.countDistinct("event_id").alias("events"), F.countDistinct("user_id").alias("users")))
+
+
 def hourly_event_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.hourly_event_volume(dedupe_by_key(_src(spark, source_dir).raw("all_events"), "event_id"))
 

@@ -26,6 +26,10 @@ CASES = [
     (jobs.build_sessions_fct, sql.SESSIONS_FCT_SQL),
     (jobs.build_users_dim, sql.USERS_DIM_SQL),
     (jobs.build_all_tables, sql.TABLE_COUNTS_SQL),
+    (jobs.build_all_tables_native, sql.NATIVE_TABLE_COUNTS_SQL),
+    (jobs.build_native_events_fct, sql.NATIVE_EVENTS_FCT_SQL),
+    (jobs.build_native_sessions_fct, sql.NATIVE_SESSIONS_FCT_SQL),
+    (jobs.build_native_users_dim, sql.NATIVE_USERS_DIM_SQL),
     (jobs.funnel_event_sources_job, sql.FUNNEL_EVENT_SOURCES_SQL),
     (jobs.write_clustered, sql.EVENTS_FCT_SQL),
     (jobs.session_funnel_pivot, sql.SESSION_FUNNEL_PIVOT_SQL),
@@ -62,6 +66,7 @@ CASES = [
     (report_jobs.resolve_migration_chains_job, sql.RESOLVED_MIGRATION_CHAINS_SQL),
     (report_jobs.migrated_events, sql.MIGRATED_EVENTS_SQL),
     (report_jobs.orphan_references, sql.ORPHAN_REFERENCES_SQL),
+    (report_jobs.daily_funnel_counts, sql.DAILY_FUNNEL_COUNTS_SQL),
 ]
 ORDERED = [
     (jobs.ordered_pageviews, sql.ORDERED_PAGEVIEWS_SQL),
