@@ -19,14 +19,17 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
-def dedupe_by_key(df: DataFrame, key: str | list[str] = "event_id") -> DataFrame:
+def dedupe_by_key(df: DataFrame, key: str | list[str] = "event_id", exact_copies: bool = True) -> DataFrame:
     """Keep one row per key value; rows sharing a key are copies, so any one may be kept.
 
-    Planned as an aggregate with a map-side partial step, so even a key repeated in a large
-    share of the rows collapses before the shuffle.
+    With ``exact_copies`` (repeats are whole-row copies, as re-synced tracker rows are) this
+    is a whole-row ``distinct``: a hash aggregate on the row with a map-side partial step, so
+    even a row repeated in a large share of the input collapses before the shuffle.
+    Otherwise ``dropDuplicates`` on the key keeps an arbitrary row per key (a sort-based
+    aggregate when other columns are strings).
     """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    return df.distinct() if exact_copies else df.dropDuplicates(keys)
 
 
 # Largest user set broadcast when restricting a table to some users.

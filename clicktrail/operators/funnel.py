@@ -45,8 +45,13 @@ def event_sources(event_table: DataFrame) -> DataFrame:
 
 
 def funnel_event_sources(event_tables: dict[str, DataFrame]) -> DataFrame:
-    """Which sources emit each funnel event: the union of every table's distinct pairs."""
-    parts = [event_sources(t) for t in event_tables.values()]
+    """Which sources emit each funnel event: distinct (name, source) pairs over all tables.
+
+    The tables' two columns are unioned first, so one partially aggregated distinct (one
+    shuffle of at most a few rows per task) covers every table.
+    """
+    parts = [t.select(F.col("event_name").alias("funnel_event_name"), F.col("library").alias("event_source"))
+             for t in event_tables.values()]
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
