@@ -64,9 +64,15 @@ def resolve_migration_chains(migrations_raw: DataFrame, max_rounds: int = 64) ->
 
 
 def resolve_user_ids(events: DataFrame, chains: DataFrame, column: str = "user_id") -> DataFrame:
-    """Add ``resolved_user_id``: the final id of a legacy ``column`` value, else the value."""
+    """Add ``resolved_user_id``: the final id of a legacy ``column`` value, else the value.
+
+    The legacy-id table is broadcast when its size is checked to be bounded, so a heavy user
+    in ``events`` does not meet its (single) chain row in one shuffle partition.
+    """
+    from clicktrail.operators.common import broadcast_if_bounded
+
     c = chains.select(F.col("from_user_id").alias("_legacy"), F.col("final_user_id").alias("_final"))
-    j = events.join(c, events[column] == c["_legacy"], "left")
+    j = events.join(broadcast_if_bounded(c, 1_000_000), events[column] == c["_legacy"], "left")
     return (j.withColumn("resolved_user_id",
                          F.when(F.col("_legacy").isNotNull(), F.col("_final")).otherwise(F.col(column)))
             .drop("_legacy", "_final"))

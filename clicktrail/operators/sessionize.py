@@ -96,6 +96,7 @@ def sessionize(pageviews: DataFrame, gaps: Gaps = Gaps(),
     index = (F.col("_base") + F.col("_lcum")).cast("long")
     out = (out
            .withColumn("pageview_epoch_delta", (F.col("_us") - prev_us).cast("double") / F.lit(1_000_000.0))
+           .withColumn("previous_pageview_time", add_micros(F.col("pageview_time"), prev_us - F.col("_us")))
            .withColumn("session_start_flag",
                        F.when(F.col("_prev").isNull(), F.col("_cflag")).otherwise(F.col("_lflag")).cast("int"))
            .withColumn("session_index", index)

@@ -118,6 +118,9 @@ OUTPUT_KEY_TESTS_SQL = _with("""SELECT table_name, column_name, test, CAST(failu
   UNION ALL SELECT 'users_dim', 'user_id', 'not_null', count(*) FILTER (WHERE user_id IS NULL) FROM ud
   UNION ALL SELECT 'users_dim', 'user_id', 'unique', (SELECT count(*) FROM (SELECT user_id FROM ud WHERE user_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)))""")
 SESSION_FUNNEL_PIVOT_SQL = _with("SELECT * FROM piv")
+SESSION_CONVERSION_COUNTS_SQL = _with("SELECT user_id, session_id, session_conversion_cnt FROM piv")
+SESSION_CONVERSION_FLAGS_SQL = _with("SELECT session_id, session_conversion_cnt, session_conversion FROM sf")
+USER_CONVERSION_COUNTS_SQL = _with("SELECT user_id, user_registration_cnt FROM roll")
 USER_FUNNEL_ROLLUP_SQL = _with("SELECT * FROM roll")
 FUNNEL_POSITIONS_PRESENT_SQL = _with(
     "SELECT event_funnel_position, CAST(count(*) AS BIGINT) AS events FROM ef GROUP BY 1")

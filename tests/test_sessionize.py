@@ -103,3 +103,13 @@ def test_input_order_does_not_matter(spark):
     a = sorted(map(tuple, derived_sessions(conformed_pageviews(spark, rows)).collect()), key=str)
     b = sorted(map(tuple, derived_sessions(conformed_pageviews(spark, list(reversed(rows)))).collect()), key=str)
     assert a == b
+
+
+def test_previous_pageview_time(spark):
+    rows = sessionize(conformed_pageviews(spark, random_pageviews(21, 150)), chunk_seconds=60).collect()
+    for r in rows:
+        if r.pageview_epoch_delta is None:
+            assert r.previous_pageview_time is None
+        else:
+            gap = (r.pageview_time - r.previous_pageview_time).total_seconds()
+            assert abs(gap - r.pageview_epoch_delta) < 1e-6
