@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 def normalized_identity(identity):
     """Identity compared without surrounding white space and case; NULL for missing ones."""
-    key = F.lower(F.trim(identity))
+    key = F.lower(F.regexp_replace(identity, r"^\s+|\s+$", ""))
     return F.when(key.isNull() | (key == F.lit("null")), F.lit(None)).otherwise(key)
 
 

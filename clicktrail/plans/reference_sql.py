@@ -252,7 +252,7 @@ CLOCK_SKEW_EVENTS_SQL = """SELECT event_id, user_id, time, event_table_name, lib
 FROM (SELECT DISTINCT ON (event_id) * FROM all_events)
 WHERE time IS NULL OR time < TIMESTAMP '2026-03-02 00:00:00' OR time >= TIMESTAMP '2026-03-30 00:00:00'"""
 SHARED_IDENTITIES_SQL = """SELECT identity_key, CAST(count(*) AS BIGINT) AS user_count, list_sort(list(user_id)) AS user_ids
-FROM (SELECT lower(trim(identity)) AS identity_key, user_id FROM users)
+FROM (SELECT lower(regexp_replace(identity, '^\\s+|\\s+$', '', 'g')) AS identity_key, user_id FROM users)
 WHERE identity_key IS NOT NULL AND identity_key <> 'null' GROUP BY 1 HAVING count(*) >= 2"""
 ORPHAN_REFERENCES_SQL = """WITH refs AS (SELECT user_id, session_id FROM pageviews UNION ALL SELECT user_id, session_id FROM all_events)
 SELECT 'user' AS kind, user_id AS missing_id, CAST(count(*) AS BIGINT) AS row_count FROM refs

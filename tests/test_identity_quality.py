@@ -81,7 +81,7 @@ def test_identity_clusters_match_union_find(spark):
 
 
 def test_shared_identities(spark):
-    users = raw_frame(spark, "users", [{"user_id": 3, "identity": " RD9"}, {"user_id": 1, "identity": "rd9"},
+    users = raw_frame(spark, "users", [{"user_id": 3, "identity": " RD9"}, {"user_id": 1, "identity": "rd9\t"},
                                        {"user_id": 2, "identity": "null"}, {"user_id": 4, "identity": "NULL"},
                                        {"user_id": 5, "identity": None}, {"user_id": 6, "identity": "RD8"}])
     rows = [(r.identity_key, r.user_count, list(r.user_ids)) for r in shared_identities(users).collect()]
