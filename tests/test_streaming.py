@@ -1,7 +1,5 @@
 import os
 
-from pyspark.sql import functions as F
-
 from clicktrail.operators.sessionize import derived_sessions
 from clicktrail.plans.build import build_tables
 from clicktrail.sources.conform import conform

@@ -9,7 +9,7 @@ from clicktrail.plans.build import build_all, build_tables, distinct_events
 from clicktrail.sources.store import TableStore
 from tests import edge_fixture as E
 from tests.helpers import sources_of
-from tests.test_sessionize import conformed_pageviews, random_pageviews
+from tests.test_sessionize import random_pageviews
 
 
 def edge_sources(spark, pageviews=E.PAGEVIEWS):
