@@ -4,19 +4,20 @@ A pageview starts a session when it is the first of its user and source, or when
 the source's inactivity limit has passed since the previous pageview (order: time, then
 pageview id).  A gap exactly at the limit stays in the session.
 
-Scale.  The obvious plan, one window over ``(user, source)``, sends all pageviews of a user
-to one task; a crawler holding a large share of the rows would then stall the job.  Here the
+Scale.  One window over ``(user, source)`` sorts all pageviews of a user in one task; that
+is the cheapest plan for ordinary users, but a crawler holding a large share of the rows
+would stall the job.  So groups are first counted (a map-side-combined aggregate): groups up
+to a row threshold take the plain window, and heavy groups are split off.  For those the
 time axis is cut into fixed chunks and every row-level window runs over
-``(user, source, chunk)``.  A chunk summary (one row per user, source and chunk, built with
-a map-side-combined aggregate) is small; a window over it carries the previous chunk's last
-pageview, the running session count and the end of sessions that cross chunk boundaries.
-Joining the summary back on ``(user, source, chunk)`` reuses the rows' partitioning, so the
-pageviews are shuffled once.
+``(user, source, chunk)``.  A chunk summary (one row per user, source and chunk) is small; a
+window over it carries the previous chunk's last pageview, the running session count and the
+end of sessions that cross chunk boundaries.  Joining the summary back on
+``(user, source, chunk)`` reuses the rows' partitioning.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.config import Gaps
@@ -25,26 +26,16 @@ from clicktrail.functions.time import add_micros, floor_div, micros
 from clicktrail.sources.schemas import SESSION_ATTR_COLUMNS
 
 DEFAULT_CHUNK_SECONDS = 600
+# A user and source with more pageviews than this is split into time chunks; smaller groups
+# are sorted whole in one task, which is cheaper.
+HEAVY_GROUP_ROWS = 2_000_000
+# At most this many heavy groups are broadcast to split them off; there can be at most
+# (rows / HEAVY_GROUP_ROWS) of them, so the bound holds until about 10^11 pageviews per run.
+HEAVY_GROUP_LIMIT = 50_000
 
-def sessionize(pageviews: DataFrame, gaps: Gaps = Gaps(),
-               chunk_seconds: int = DEFAULT_CHUNK_SECONDS, keys: list[str] | None = None,
-               limit_micros=None) -> DataFrame:
-    """Annotate conformed pageviews with their derived session.
-
-    Pageviews without a user or a time are left out: they cannot be placed in a sequence.
-    The tracker's own session id is kept as ``tracker_session_id``; all other input columns
-    pass through.  Added columns: ``session_id, session_index, pageview_epoch_delta,
-    session_start_flag, session_end_time, session_end_epoch, session_look_forward,
-    session_last_pageview_id``.
 
-    ``keys`` adds grouping columns (for example a scenario id when several limit settings
-    are evaluated at once) and ``limit_micros`` overrides the per-row limit column.
-    """
-    extra = list(keys or [])
-    group_keys = ["user_id", "_src", *extra, "_chunk"]
-    limit = limit_micros if limit_micros is not None else gaps.limit_micros(F.col("pageview_source"))
-    chunk_us = chunk_seconds * 1_000_000
-    base = (pageviews
+def _prepared(pageviews: DataFrame, limit, chunk_us: int) -> DataFrame:
+    return (pageviews
             .where(F.col("user_id").isNotNull() & F.col("pageview_time").isNotNull())
             .withColumnRenamed("session_id", "tracker_session_id")
             .withColumn("_src", source_key(F.col("pageview_source")))
@@ -52,17 +43,37 @@ def sessionize(pageviews: DataFrame, gaps: Gaps = Gaps(),
             .withColumn("_limit", limit.cast("long"))
             .withColumn("_chunk", floor_div(F.col("_us"), chunk_us)))
 
+
+def _me() -> Column:
+    return F.struct(F.col("_us").alias("us"), F.col("pageview_id").alias("id"),
+                    F.col("pageview_time").alias("time"))
+
+
+def _whole_groups(base: DataFrame, extra: list[str]) -> DataFrame:
+    """Sessionize with one window per user and source (for groups of bounded size)."""
+    w = Window.partitionBy("user_id", "_src", *extra).orderBy("_us", "pageview_id")
+    flagged = (base.withColumn("_prev", F.lag("_us").over(w))
+               .withColumn("session_start_flag",
+                           F.when(F.col("_prev").isNull() | (F.col("_us") - F.col("_prev") > F.col("_limit")), 1)
+                           .otherwise(0).cast("int"))
+               .withColumn("session_index",
+                           F.sum("session_start_flag").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("long")))
+    ws = Window.partitionBy("user_id", "_src", *extra, "session_index")
+    return flagged.withColumn("_end", F.max(_me()).over(ws))
+
+
+def _chunked_groups(base: DataFrame, extra: list[str]) -> DataFrame:
+    """Sessionize with windows over (user, source, chunk), stitched through a chunk summary."""
+    group_keys = ["user_id", "_src", *extra, "_chunk"]
     w = Window.partitionBy(*group_keys).orderBy("_us", "pageview_id")
     to_here = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     from_here = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    me = F.struct(F.col("_us").alias("us"), F.col("pageview_id").alias("id"),
-                  F.col("pageview_time").alias("time"))
     rows = (base
-            .withColumn("_prev", F.lag("_us").over(w))
+            .withColumn("_lprev", F.lag("_us").over(w))
             # 1/0 for a gap inside the chunk; NULL for the chunk's first row (decided below)
-            .withColumn("_lflag", (F.col("_us") - F.col("_prev") > F.col("_limit")).cast("int"))
+            .withColumn("_lflag", (F.col("_us") - F.col("_lprev") > F.col("_limit")).cast("int"))
             .withColumn("_lcum", F.coalesce(F.sum("_lflag").over(to_here), F.lit(0)).cast("long"))
-            .withColumn("_me", me)
+            .withColumn("_me", _me())
             # the last row of each segment that a later in-chunk flag closes
             .withColumn("_close", F.when(F.lead("_lflag").over(w) == 1, F.col("_me")))
             .withColumn("_seg_last", F.first("_close", ignorenulls=True).over(from_here)))
@@ -72,12 +83,12 @@ def sessionize(pageviews: DataFrame, gaps: Gaps = Gaps(),
         F.max("_me").alias("_last"),
         F.sum(F.coalesce("_lflag", F.lit(0))).cast("long").alias("_nflags"),
         F.max(F.when(F.col("_lcum") == 0, F.col("_close"))).alias("_open_close"),
-        F.max("_limit").alias("_limit")))
+        F.max("_limit").alias("_glimit")))
     wc = Window.partitionBy("user_id", "_src", *extra).orderBy("_chunk")
     summary = (summary
                .withColumn("_prev_last", F.lag("_last").over(wc))
                .withColumn("_cflag", F.when(F.col("_prev_last").isNull(), 1)
-                           .when(F.col("_first.us") - F.col("_prev_last.us") > F.col("_limit"), 1)
+                           .when(F.col("_first.us") - F.col("_prev_last.us") > F.col("_glimit"), 1)
                            .otherwise(0).cast("long"))
                .withColumn("_base", F.sum(F.col("_cflag") + F.col("_nflags"))
                            .over(wc.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -90,18 +101,22 @@ def sessionize(pageviews: DataFrame, gaps: Gaps = Gaps(),
                    F.last("_last").over(wc.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))))
                .select(*group_keys, "_prev_last", "_cflag", "_base", "_nflags", "_trail_end"))
 
-    out = rows.join(summary.drop("_limit"), group_keys, "inner")
-    prev_us = F.coalesce(F.col("_prev"), F.col("_prev_last.us"))
-    end = F.when(F.col("_lcum") == F.col("_nflags"), F.col("_trail_end")).otherwise(F.col("_seg_last"))
-    index = (F.col("_base") + F.col("_lcum")).cast("long")
-    out = (out
-           .withColumn("pageview_epoch_delta", (F.col("_us") - prev_us).cast("double") / F.lit(1_000_000.0))
-           .withColumn("previous_pageview_time", add_micros(F.col("pageview_time"), prev_us - F.col("_us")))
-           .withColumn("session_start_flag",
-                       F.when(F.col("_prev").isNull(), F.col("_cflag")).otherwise(F.col("_lflag")).cast("int"))
-           .withColumn("session_index", index)
-           .withColumn("_end", end)
-           .withColumn("session_id", derived_session_id(F.col("user_id"), F.col("pageview_source"), index))
+    out = rows.join(summary, group_keys, "inner")
+    return (out
+            .withColumn("_prev", F.coalesce(F.col("_lprev"), F.col("_prev_last.us")))
+            .withColumn("session_start_flag",
+                        F.when(F.col("_lprev").isNull(), F.col("_cflag")).otherwise(F.col("_lflag")).cast("int"))
+            .withColumn("session_index", (F.col("_base") + F.col("_lcum")).cast("long"))
+            .withColumn("_end", F.when(F.col("_lcum") == F.col("_nflags"), F.col("_trail_end"))
+                        .otherwise(F.col("_seg_last"))))
+
+
+def _finish(df: DataFrame) -> DataFrame:
+    out = (df
+           .withColumn("pageview_epoch_delta", (F.col("_us") - F.col("_prev")).cast("double") / F.lit(1_000_000.0))
+           .withColumn("previous_pageview_time", add_micros(F.col("pageview_time"), F.col("_prev") - F.col("_us")))
+           .withColumn("session_id", derived_session_id(F.col("user_id"), F.col("pageview_source"),
+                                                        F.col("session_index")))
            .withColumn("session_end_time", F.col("_end.time"))
            .withColumn("session_end_epoch", F.col("_end.us").cast("double") / F.lit(1_000_000.0))
            .withColumn("session_look_forward", add_micros(F.col("_end.time"), F.col("_limit")))
@@ -109,6 +124,42 @@ def sessionize(pageviews: DataFrame, gaps: Gaps = Gaps(),
     return out.drop(*[c for c in out.columns if c.startswith("_")])
 
 
+def sessionize(pageviews: DataFrame, gaps: Gaps = Gaps(),
+               chunk_seconds: int = DEFAULT_CHUNK_SECONDS, keys: list[str] | None = None,
+               limit_micros=None, heavy_rows: int = HEAVY_GROUP_ROWS) -> DataFrame:
+    """Annotate conformed pageviews with their derived session.
+
+    Pageviews without a user or a time are left out: they cannot be placed in a sequence.
+    The tracker's own session id is kept as ``tracker_session_id``; all other input columns
+    pass through.  Added columns: ``session_id, session_index, previous_pageview_time,
+    pageview_epoch_delta, session_start_flag, session_end_time, session_end_epoch,
+    session_look_forward, session_last_pageview_id``.
+
+    ``keys`` adds grouping columns (for example a scenario id when several limit settings
+    are evaluated at once) and ``limit_micros`` overrides the per-row limit column.
+    A first, partially aggregated count finds user and source groups with more than
+    ``heavy_rows`` pageviews; only those take the chunked path (``heavy_rows=0`` sends every
+    group there).
+    """
+    extra = list(keys or [])
+    limit = limit_micros if limit_micros is not None else gaps.limit_micros(F.col("pageview_source"))
+    base = _prepared(pageviews, limit, chunk_seconds * 1_000_000)
+    group = ["user_id", "_src", *extra]
+    if heavy_rows <= 0:
+        return _finish(_chunked_groups(base, extra))
+    heavy = (base.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+             .where(F.col("_n") > F.lit(heavy_rows)).select(*group))
+    n_heavy = heavy.limit(HEAVY_GROUP_LIMIT + 1).count()
+    if n_heavy == 0:
+        return _finish(_whole_groups(base, extra))
+    if n_heavy > HEAVY_GROUP_LIMIT:
+        return _finish(_chunked_groups(base, extra))
+    hot = F.broadcast(heavy)
+    light = base.join(hot, group, "left_anti")
+    split = base.join(hot, group, "left_semi")
+    return _finish(_whole_groups(light, extra)).unionByName(_finish(_chunked_groups(split, extra)))
+
+
 SESSIONIZED_PAGEVIEW_COLUMNS = [
     "pageview_id", "user_id", "tracker_session_id", "session_id", "session_index",
     "pageview_source", "pageview_time", "pageview_epoch_delta", "session_start_flag",

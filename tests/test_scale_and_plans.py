@@ -29,6 +29,7 @@ def heavy_user_rows(n=3000):
 
 def test_heavy_user_sessions_match_plain_window(spark):
     check_against_window(spark, heavy_user_rows(), 60)
+    check_against_window(spark, heavy_user_rows(), 60, heavy_rows=1000)
 
 
 def test_heavy_user_attribution_matches_plain_join(spark):
@@ -73,11 +74,15 @@ def test_plans_stay_in_the_jvm_without_pair_joins(spark, data_dir, job):
         assert bad not in plan
 
 
-def test_pageview_windows_partition_by_time_chunk(spark, data_dir):
-    plan = jobs.sessionized_pageviews(spark, os.path.join(data_dir, "sf0.01"))._jdf.queryExecution() \
-        .executedPlan().toString()
-    row_windows = [line for line in plan.splitlines() if "Window [lag(_us" in line]
-    assert row_windows and all("_chunk" in line.split("], [")[-2] for line in row_windows)
+def test_heavy_groups_are_split_by_time_chunk(spark, data_dir):
+    from clicktrail.operators.sessionize import sessionize
+    from clicktrail.sources.conform import load_sources
+
+    pv = load_sources(spark, os.path.join(data_dir, "sf0.01")).pageviews
+    plan = sessionize(pv, heavy_rows=500)._jdf.queryExecution().executedPlan().toString()
+    lag_windows = [line for line in plan.splitlines() if "Window [lag(_us" in line]
+    chunked = ["_chunk" in line.split("], [")[-2] for line in lag_windows]
+    assert any(chunked) and not all(chunked)
 
 
 def test_attribution_joins_on_time_bucket(spark, data_dir):

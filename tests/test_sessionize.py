@@ -35,11 +35,12 @@ def window_sessionize(pv, gaps):
                     F.last("pageview_id").over(w2).alias("last_id"))
 
 
-def check_against_window(spark, rows, chunk_seconds, gaps=Gaps()):
+def check_against_window(spark, rows, chunk_seconds, gaps=Gaps(), heavy_rows=0):
+    """Compare with the plain window; ``heavy_rows=0`` sends every group down the chunked path."""
     pv = conformed_pageviews(spark, rows)
     got = {r.pageview_id: (r.session_start_flag, r.session_index, r.pageview_epoch_delta, r.session_end_time,
                            r.session_last_pageview_id)
-           for r in sessionize(pv, gaps, chunk_seconds=chunk_seconds).collect()}
+           for r in sessionize(pv, gaps, chunk_seconds=chunk_seconds, heavy_rows=heavy_rows).collect()}
     exp = {r.pageview_id: (r.flag, r.idx, r.delta, r.end, r.last_id) for r in window_sessionize(pv, gaps).collect()}
     assert got == exp
 
@@ -65,6 +66,12 @@ def test_chunk_boundaries_match_plain_window(spark):
         check_against_window(spark, E.PAGEVIEWS, chunk)
 
 
+def test_whole_and_split_groups_match_plain_window(spark):
+    rows = random_pageviews(17, 300)
+    check_against_window(spark, rows, 60, heavy_rows=10**9)
+    check_against_window(spark, rows, 60, heavy_rows=40)
+
+
 def random_pageviews(seed, n, users=4):
     rnd = random.Random(seed)
     t0 = dt.datetime(2026, 3, 2)
@@ -106,7 +113,8 @@ def test_input_order_does_not_matter(spark):
 
 
 def test_previous_pageview_time(spark):
-    rows = sessionize(conformed_pageviews(spark, random_pageviews(21, 150)), chunk_seconds=60).collect()
+    pv = conformed_pageviews(spark, random_pageviews(21, 150))
+    rows = sessionize(pv, chunk_seconds=60, heavy_rows=0).collect() + sessionize(pv).collect()
     for r in rows:
         if r.pageview_epoch_delta is None:
             assert r.previous_pageview_time is None
