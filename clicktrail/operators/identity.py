@@ -27,7 +27,7 @@ def shared_identities(users_raw: DataFrame) -> DataFrame:
             .where(F.col("user_count") >= 2))
 
 
-def resolve_migration_chains(migrations_raw: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_migration_chains(migrations_raw: DataFrame) -> DataFrame:
     """Follow identify merges from each legacy id to the id it finally belongs to.
 
     Pointer doubling: every round, a walk that stands on a legacy id jumps by that id's own
@@ -41,8 +41,7 @@ def resolve_migration_chains(migrations_raw: DataFrame, max_rounds: int = 64) ->
              .select("src", F.col("dst").alias("cur"), F.lit(1).alias("hops"),
                      F.col("_node").isNull().alias("done"))).checkpoint()
     pending = state.where(~F.col("done")).count()
-    rounds = 0
-    while pending > 0 and rounds < max_rounds:
+    while pending > 0:
         jump = state.select(F.col("src").alias("_via"), F.col("cur").alias("_next"),
                             F.col("hops").alias("_more"), F.col("done").alias("_next_done"))
         moved = (state.join(jump, (state["cur"] == jump["_via"]) & ~state["done"], "left")
@@ -54,7 +53,6 @@ def resolve_migration_chains(migrations_raw: DataFrame, max_rounds: int = 64) ->
         moved = moved.checkpoint()
         still = moved.where(~F.col("done")).count()
         state = moved
-        rounds += 1
         if still == pending:
             break
         pending = still
@@ -92,12 +90,14 @@ def identity_edges(users_raw: DataFrame, migrations_raw: DataFrame) -> DataFrame
     return one_way.unionByName(one_way.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
 
-def identity_clusters(users_raw: DataFrame, migrations_raw: DataFrame, max_rounds: int = 100) -> DataFrame:
+def identity_clusters(users_raw: DataFrame, migrations_raw: DataFrame) -> DataFrame:
     """Connected components of ids; each id gets the smallest id of its component.
 
     Minimum-label propagation: each round every id takes the smallest label among itself
     and its neighbours, until no label changes.  Neighbour minima are partially aggregated
-    before the shuffle, so a hub id with many links is not a hot group.
+    before the shuffle, so a hub id with many links is not a hot group.  Every round that
+    changes anything lowers some label, so the loop ends, after at most the component
+    diameter rounds.
     """
     edges = identity_edges(users_raw, migrations_raw).checkpoint()
     nodes = (users_raw.select(F.col("user_id").alias("node"))
@@ -105,7 +105,7 @@ def identity_clusters(users_raw: DataFrame, migrations_raw: DataFrame, max_round
              .unionByName(migrations_raw.select(F.col("to_user_id").alias("node")))
              .where(F.col("node").isNotNull()).distinct())
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = (edges.join(labels, edges["a"] == labels["node"])
                    .groupBy(F.col("b").alias("node")).agg(F.min("label").alias("offer")))
         new = (labels.join(offered, "node", "left")

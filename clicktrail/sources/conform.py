@@ -63,6 +63,7 @@ class Sources:
     spark: SparkSession
     source_dir: str
     overrides: dict[str, DataFrame] = field(default_factory=dict)
+    parent: "Sources | None" = None
 
     def raw(self, table: str) -> DataFrame:
         if table in self.overrides:
@@ -70,8 +71,12 @@ class Sources:
         return read_raw(self.spark, self.source_dir, table)
 
     def with_tables(self, **tables: DataFrame) -> "Sources":
-        """The same sources with some raw tables replaced, e.g. restricted to some users."""
-        return Sources(self.spark, self.source_dir, {**self.overrides, **tables})
+        """The same sources with some raw tables replaced, e.g. restricted to some users.
+
+        Per-event tables still come from these sources, so restricting the event log does
+        not narrow the funnel-source lookup built from them.
+        """
+        return Sources(self.spark, self.source_dir, {**self.overrides, **tables}, parent=self)
 
     @cached_property
     def users(self) -> DataFrame:
@@ -98,6 +103,8 @@ class Sources:
         key = f"event:{name}"
         if key in self.overrides:
             df = self.overrides[key]
+        elif self.parent is not None:
+            return self.parent.event_table(name)
         else:
             path = table_path(self.source_dir, name)
             if path_exists(self.spark, path):

@@ -64,3 +64,10 @@ def test_new_events_and_profiles_refresh(spark, scratch):
                      users=users)
     refresh_tables(new, store, E.CONFIG).collect()
     assert stored(store) == frames(build_tables(new, E.CONFIG))
+
+
+def test_restricted_sources_keep_whole_event_tables(spark):
+    src = edge_sources(spark)
+    narrowed = src.with_tables(all_events=src.raw("all_events").where("user_id = 2"))
+    assert narrowed.all_events.count() == 1
+    assert narrowed.event_table("view").count() == src.event_table("view").count() == 3
