@@ -78,9 +78,17 @@ def build_events(sources: Sources, sessions: DataFrame, cfg: JobConfig) -> DataF
     return events_fct(session_events(sources, sessions, cfg), lookup, cfg.funnel)
 
 
-def build_tables(sources: Sources, cfg: JobConfig, sessions: DataFrame | None = None) -> Tables:
-    """All three tables as lazy DataFrames."""
+def build_tables(sources: Sources, cfg: JobConfig, sessions: DataFrame | None = None,
+                 materialize_sessions: bool = False) -> Tables:
+    """All three tables as lazy DataFrames.
+
+    The sessions feed both the attribution of events and the session table; with
+    ``materialize_sessions`` they are computed once and kept in a reliable checkpoint (in
+    ``spark.checkpoint.dir``) instead of being sessionized twice by the plan.
+    """
     s = sessions if sessions is not None else sessions_for(sources, cfg)
+    if materialize_sessions and sessions is None:
+        s = s.checkpoint()
     ef = build_events(sources, s, cfg)
     sf = sessions_fct(s, ef, cfg.funnel)
     ud = users_dim(sources.users, sf, cfg.funnel)

@@ -60,9 +60,10 @@ def _sessions(src: Sources, cfg: JobConfig = CFG) -> DataFrame:
     return sessions_from_pageviews(_sessionized(src, cfg))
 
 
-def _attributed(src: Sources, until: str, cfg: JobConfig = CFG) -> DataFrame:
+def _attributed(src: Sources, until: str, cfg: JobConfig = CFG, sessions: DataFrame | None = None) -> DataFrame:
     ev = distinct_events(src).drop("session_id")
-    return attribute_events(ev, _sessions(src, cfg), until=until, gaps=cfg.gaps).select(
+    s = sessions if sessions is not None else _sessions(src, cfg)
+    return attribute_events(ev, s, until=until, gaps=cfg.gaps).select(
         "event_id", "user_id", "session_id", "event_name", "event_time", "event_source")
 
 
@@ -156,7 +157,7 @@ def _check_keys(df: DataFrame, table: str, column: str) -> None:
 
 def _build_one(spark: SparkSession, source_dir: str, table: str, key: str, cfg: JobConfig = CFG) -> DataFrame:
     cfg.funnel.validate()
-    tables = build_tables(_src(spark, source_dir), cfg)
+    tables = build_tables(_src(spark, source_dir), cfg, materialize_sessions=table != "events_fct")
     store = TableStore(spark, run_dir(spark, f"build_{cfg.mode}_{table}"))
     write_layout(store, table, getattr(tables, table))
     stored = store.read(table)

@@ -115,7 +115,7 @@ def conversion_event_flag(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def session_conversion_flag(spark: SparkSession, source_dir: str) -> DataFrame:
-    sf = build_tables(_src(spark, source_dir), CFG).sessions_fct
+    sf = build_tables(_src(spark, source_dir), CFG, materialize_sessions=True).sessions_fct
     return sf.select("session_id", "session_conversion_cnt", "session_conversion")
 
 
@@ -154,7 +154,7 @@ def session_conversion_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def user_conversion_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    sf = build_tables(_src(spark, source_dir), CFG).sessions_fct
+    sf = build_tables(_src(spark, source_dir), CFG, materialize_sessions=True).sessions_fct
     return user_funnel(sf, CFG.funnel).select("user_id", "user_registration_cnt")
 
 
@@ -163,8 +163,8 @@ def events_fct(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sessions_fct(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_tables(_src(spark, source_dir), CFG).sessions_fct
+    return build_tables(_src(spark, source_dir), CFG, materialize_sessions=True).sessions_fct
 
 
 def users_dim(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_tables(_src(spark, source_dir), CFG).users_dim
+    return build_tables(_src(spark, source_dir), CFG, materialize_sessions=True).users_dim

@@ -25,7 +25,7 @@ from clicktrail.sources.store import TableStore
 
 
 def _tables(spark: SparkSession, source_dir: str):
-    return build_tables(_src(spark, source_dir), CFG)
+    return build_tables(_src(spark, source_dir), CFG, materialize_sessions=True)
 
 
 def funnel_step_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -51,12 +51,12 @@ def daily_conversions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_sessions_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
-    sp = _sessionized(_src(spark, source_dir))
+    sp = _sessionized(_src(spark, source_dir)).checkpoint()
     return reports.daily_sessions_by_source(sessions_from_pageviews(sp), sp)
 
 
 def session_duration_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
-    sp = _sessionized(_src(spark, source_dir))
+    sp = _sessionized(_src(spark, source_dir)).checkpoint()
     return reports.session_duration_by_source(sessions_from_pageviews(sp), sp)
 
 
@@ -82,13 +82,16 @@ def time_to_first_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.time_to_first_conversion(build_tables(src, CFG).events_fct, src.pageviews)
 
 
+
 def user_funnel_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.user_funnel_totals(_tables(spark, source_dir).users_dim, CFG.funnel)
 
 
 def unattributed_events(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _src(spark, source_dir)
-    return reports.unattributed_events(_attributed(src, "end"), _attributed(src, "look_forward"))
+    sessions = _sessions(src).checkpoint()
+    return reports.unattributed_events(_attributed(src, "end", sessions=sessions),
+                                       _attributed(src, "look_forward", sessions=sessions))
 
 
 def derived_vs_native_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
