@@ -1,4 +1,5 @@
-"""Command line: ``spark-submit --py-files clicktrail.zip -m clicktrail <command> ...``.
+"""Command line: ``spark-submit --py-files clicktrail.zip clicktrail/__main__.py <command> ...``
+(or ``python -m clicktrail <command> ...`` locally).
 
 Commands:
   build     write events_fct, sessions_fct and users_dim from raw exports
