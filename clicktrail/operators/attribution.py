@@ -36,7 +36,7 @@ def attribute_events(events: DataFrame, sessions: DataFrame, until: str = "end",
                      gaps: Gaps = Gaps(), bucket_seconds: int | None = None,
                      time_col: str = "event_time", source_col: str = "event_source",
                      out_col: str = "session_id", keys: list[str] | None = None) -> DataFrame:
-    """Add ``out_col``, the id of the session holding each event, or NULL.
+    """Set ``out_col`` to the id of the session holding each event, or NULL.
 
     ``events`` needs ``user_id``, ``time_col`` and ``source_col``; ``sessions`` needs
     ``session_id, user_id, session_source, session_start_time`` and the bound column.
@@ -52,15 +52,12 @@ def attribute_events(events: DataFrame, sessions: DataFrame, until: str = "end",
                  micros("_start").alias("_sus"), micros("_bound").alias("_bus"))
          .withColumn("_bucket", F.explode(F.sequence(floor_div(F.col("_sus"), bucket_us),
                                                      floor_div(F.col("_bus"), bucket_us)))))
-    e = (events.withColumn("_eus", micros(time_col))
+    e = (events.drop(out_col).withColumn("_eus", micros(time_col))
          .withColumn("_ebucket", floor_div(F.col("_eus"), bucket_us)))
     cond = ((e["user_id"] == s["_suser"]) & (e[source_col] == s["_ssrc"])
             & (e["_ebucket"] == s["_bucket"])
             & (e["_eus"] >= s["_sus"]) & (e["_eus"] <= s["_bus"]))
     for k in extra:
         cond = cond & (e[k] == s[f"_sk_{k}"])
-    out = e.join(s, cond, "left")
-    if out_col in events.columns:
-        out = out.drop(events[out_col])
-    return (out.withColumnRenamed("_sid", out_col)
+    return (e.join(s, cond, "left").withColumnRenamed("_sid", out_col)
             .drop("_eus", "_ebucket", "_suser", "_ssrc", "_sus", "_bus", "_bucket", *[f"_sk_{k}" for k in extra]))
