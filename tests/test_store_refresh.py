@@ -71,3 +71,26 @@ def test_restricted_sources_keep_whole_event_tables(spark):
     narrowed = src.with_tables(all_events=src.raw("all_events").where("user_id = 2"))
     assert narrowed.all_events.count() == 1
     assert narrowed.event_table("view").count() == src.event_table("view").count() == 3
+
+
+def test_native_refresh_equals_rebuild(spark, scratch):
+    from clicktrail.config import JobConfig
+
+    cfg = JobConfig(funnel=E.FUNNEL, mode="native")
+    tracker = [{"session_id": 900 + p["event_id"], "user_id": p["user_id"], "time": p["time"],
+                "library": p["library"], "country": f"c{p['event_id']}"} for p in E.PAGEVIEWS]
+    tracker.append({"session_id": 999, "user_id": 1, "time": at("13:00:00"), "library": "web"})
+    events = [dict(e, session_id=900 + (e["event_id"] - 100)) for e in E.EVENTS]
+    store = TableStore(spark, scratch)
+    build_all(sources_of(spark, pageviews=E.PAGEVIEWS, all_events=events, users=E.USERS, sessions=tracker),
+              store, cfg)
+    late_pv = E.pv(11, 1, "web", "12:30:00")
+    late_pv["session_id"] = 999
+    late_ev = E.ev(109, 1, "web", "12:31:00", "signup")
+    late_ev["session_id"] = 999
+    new = sources_of(spark, pageviews=E.PAGEVIEWS + [late_pv], all_events=events + [late_ev], users=E.USERS,
+                     sessions=tracker)
+    refresh_tables(new, store, cfg).collect()
+    assert stored(store) == frames(build_tables(new, cfg))
+    s999 = [r for r in store.read("sessions_fct").collect() if r.session_id == "999"][0]
+    assert (s999.session_index, s999.step_3, s999.session_conversion) == (7, 1, 1)
