@@ -40,7 +40,6 @@ from clicktrail.operators.sessionize import (
 from clicktrail.plans.build import build_all, build_tables, distinct_events, write_layout
 from clicktrail.plans.workspace import run_dir
 from clicktrail.sources.conform import Sources, conform, load_sources
-from clicktrail.sources.schemas import RAW_SCHEMAS
 from clicktrail.sources.store import TableStore
 
 CFG = DEFAULT_CONFIG
@@ -48,21 +47,21 @@ NATIVE_CFG = JobConfig(funnel=CFG.funnel, gaps=CFG.gaps, mode="native")
 SOURCE_TABLES = ("users", "user_migrations", "sessions", "pageviews", "all_events")
 
 
-def _src(spark: SparkSession, source_dir: str) -> Sources:
+def open_sources(spark: SparkSession, source_dir: str) -> Sources:
     return load_sources(spark, source_dir)
 
 
-def _sessionized(src: Sources, cfg: JobConfig = CFG) -> DataFrame:
+def sessionized_of(src: Sources, cfg: JobConfig = CFG) -> DataFrame:
     return sessionize(src.pageviews, cfg.gaps)
 
 
-def _sessions(src: Sources, cfg: JobConfig = CFG) -> DataFrame:
-    return sessions_from_pageviews(_sessionized(src, cfg))
+def sessions_of(src: Sources, cfg: JobConfig = CFG) -> DataFrame:
+    return sessions_from_pageviews(sessionized_of(src, cfg))
 
 
-def _attributed(src: Sources, until: str, cfg: JobConfig = CFG, sessions: DataFrame | None = None) -> DataFrame:
+def attributed_of(src: Sources, until: str, cfg: JobConfig = CFG, sessions: DataFrame | None = None) -> DataFrame:
     ev = distinct_events(src).drop("session_id")
-    s = sessions if sessions is not None else _sessions(src, cfg)
+    s = sessions if sessions is not None else sessions_of(src, cfg)
     return attribute_events(ev, s, until=until, gaps=cfg.gaps).select(
         "event_id", "user_id", "session_id", "event_name", "event_time", "event_source")
 
@@ -71,13 +70,13 @@ def _attributed(src: Sources, until: str, cfg: JobConfig = CFG, sessions: DataFr
 
 def conform_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the five raw sources under conformed names; report rows and columns stored."""
-    src = _src(spark, source_dir)
+    src = open_sources(spark, source_dir)
     store = TableStore(spark, run_dir(spark, "conform_sources"))
     for t in SOURCE_TABLES:
         store.write(t, conform(src.raw(t), t))
     parts = [store.read(t).groupBy().agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(t).alias("source_table"), "row_count",
-                     F.lit(len(RAW_SCHEMAS[t].fields)).cast("int").alias("column_count"))
+                     F.lit(len(store.read(t).columns)).cast("int").alias("column_count"))
              for t in SOURCE_TABLES]
     out = parts[0]
     for p in parts[1:]:
@@ -88,62 +87,62 @@ def conform_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 def dedupe_all_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the event log with each event id once and return the stored rows."""
     store = TableStore(spark, run_dir(spark, "dedupe_all_events"))
-    store.write("all_events_distinct", dedupe_by_key(_src(spark, source_dir).raw("all_events"), "event_id"),
+    store.write("all_events_distinct", dedupe_by_key(open_sources(spark, source_dir).raw("all_events"), "event_id"),
                 spread_by=["event_id"], sort_by=["time"])
     return store.read("all_events_distinct")
 
 
 def identified_users_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return identified_users(_src(spark, source_dir).raw("users"), identity_col="identity")
+    return identified_users(open_sources(spark, source_dir).raw("users"), identity_col="identity")
 
 
 # ---- sessions and events ---------------------------------------------------------------
 
 def sessionized_pageviews(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _sessionized(_src(spark, source_dir)).select(*SESSIONIZED_PAGEVIEW_COLUMNS)
+    return sessionized_of(open_sources(spark, source_dir)).select(*SESSIONIZED_PAGEVIEW_COLUMNS)
 
 
 def derived_sessions_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _sessions(_src(spark, source_dir))
+    return sessions_of(open_sources(spark, source_dir))
 
 
 def sessionized_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _attributed(_src(spark, source_dir), "end")
+    return attributed_of(open_sources(spark, source_dir), "end")
 
 
 def sessionized_events_look_forward(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _attributed(_src(spark, source_dir), "look_forward")
+    return attributed_of(open_sources(spark, source_dir), "look_forward")
 
 
 def ordered_pageviews(spark: SparkSession, source_dir: str) -> DataFrame:
-    return in_visit_order(_sessionized(_src(spark, source_dir))).select(
+    return in_visit_order(sessionized_of(open_sources(spark, source_dir))).select(
         "pageview_id", "user_id", "pageview_source", "pageview_time", "session_id")
 
 
 def ordered_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return in_session_order(_sessions(_src(spark, source_dir))).select(
+    return in_session_order(sessions_of(open_sources(spark, source_dir))).select(
         "session_id", "user_id", "session_index", "session_source", "session_start_time")
 
 
 def native_pageviews_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return native_pageviews(_src(spark, source_dir).pageviews)
+    return native_pageviews(open_sources(spark, source_dir).pageviews)
 
 
 def native_events_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return native_events(_src(spark, source_dir).all_events)
+    return native_events(open_sources(spark, source_dir).all_events)
 
 
 def native_session_ends_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return native_session_ends(_src(spark, source_dir).pageviews)
+    return native_session_ends(open_sources(spark, source_dir).pageviews)
 
 
 def native_sessions_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = _src(spark, source_dir)
+    src = open_sources(spark, source_dir)
     return native_sessions(src.sessions, src.pageviews, CFG.gaps)
 
 
 def sessions_without_pageviews_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = _src(spark, source_dir)
+    src = open_sources(spark, source_dir)
     return sessions_without_pageviews(src.raw("sessions"), src.raw("pageviews"))
 
 
@@ -157,7 +156,7 @@ def _check_keys(df: DataFrame, table: str, column: str) -> None:
 
 def _build_one(spark: SparkSession, source_dir: str, table: str, key: str, cfg: JobConfig = CFG) -> DataFrame:
     cfg.funnel.validate()
-    tables = build_tables(_src(spark, source_dir), cfg, materialize_sessions=table != "events_fct")
+    tables = build_tables(open_sources(spark, source_dir), cfg, materialize_sessions=table != "events_fct")
     store = TableStore(spark, run_dir(spark, f"build_{cfg.mode}_{table}"))
     write_layout(store, table, getattr(tables, table))
     stored = store.read(table)
@@ -191,46 +190,46 @@ def build_native_users_dim(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     store = TableStore(spark, run_dir(spark, "build_all_tables"))
-    return build_all(_src(spark, source_dir), store, CFG)
+    return build_all(open_sources(spark, source_dir), store, CFG)
 
 
 def build_all_tables_native(spark: SparkSession, source_dir: str) -> DataFrame:
     store = TableStore(spark, run_dir(spark, "build_all_tables_native"))
-    return build_all(_src(spark, source_dir), store, NATIVE_CFG)
+    return build_all(open_sources(spark, source_dir), store, NATIVE_CFG)
 
 
 def write_clustered(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store events_fct spread by event_id and sorted by event_time in each file; read back."""
     store = TableStore(spark, run_dir(spark, "write_clustered"))
-    tables = build_tables(_src(spark, source_dir), CFG)
+    tables = build_tables(open_sources(spark, source_dir), CFG)
     store.write("events_fct", tables.events_fct, spread_by=["event_id"], sort_by=["event_time"])
     return store.read("events_fct")
 
 
 def funnel_event_sources_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return funnel_event_sources(_src(spark, source_dir).event_tables(CFG.funnel))
+    return funnel_event_sources(open_sources(spark, source_dir).event_tables(CFG.funnel))
 
 
 def session_funnel_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
-    return session_funnel(build_tables(_src(spark, source_dir), CFG).events_fct, CFG.funnel)
+    return session_funnel(build_tables(open_sources(spark, source_dir), CFG).events_fct, CFG.funnel)
 
 
 def user_funnel_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    return user_funnel(build_tables(_src(spark, source_dir), CFG).sessions_fct, CFG.funnel)
+    return user_funnel(build_tables(open_sources(spark, source_dir), CFG).sessions_fct, CFG.funnel)
 
 
 def funnel_positions_present_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return funnel_positions_present(build_tables(_src(spark, source_dir), CFG).events_fct)
+    return funnel_positions_present(build_tables(open_sources(spark, source_dir), CFG).events_fct)
 
 
 # ---- checks ------------------------------------------------------------------------------
 
 def null_key_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.null_rows(_src(spark, source_dir).raw("all_events"), "user_id")
+    return quality.null_rows(open_sources(spark, source_dir).raw("all_events"), "user_id")
 
 
 def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.duplicates(_src(spark, source_dir).raw("all_events"), "event_id")
+    return quality.duplicates(open_sources(spark, source_dir).raw("all_events"), "event_id")
 
 
 # The declared tests on the raw sources: (table, column, tests).
@@ -248,13 +247,13 @@ FRESHNESS_COLUMNS = {"user_migrations": "time", "users": "last_modified", "sessi
 
 
 def check_declared_tests(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = _src(spark, source_dir)
+    src = open_sources(spark, source_dir)
     return quality.run_tests([(src.raw(t), t, c, tests) for t, c, tests in DECLARED_TESTS])
 
 
 def check_output_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     store = TableStore(spark, run_dir(spark, "check_output_keys"))
-    build_all(_src(spark, source_dir), store, CFG)
+    build_all(open_sources(spark, source_dir), store, CFG)
     return quality.run_tests([
         (store.read("events_fct"), "events_fct", "event_id", ("not_null", "unique")),
         (store.read("sessions_fct"), "sessions_fct", "session_id", ("not_null", "unique")),
@@ -264,7 +263,7 @@ def check_output_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_source_freshness(spark: SparkSession, source_dir: str,
                            as_of: datetime = datetime(2026, 3, 30, 12, 0, 0)) -> DataFrame:
-    src = _src(spark, source_dir)
+    src = open_sources(spark, source_dir)
     parts = [quality.freshness(src.raw(t), t, c, as_of) for t, c in FRESHNESS_COLUMNS.items()]
     out = parts[0]
     for p in parts[1:]:

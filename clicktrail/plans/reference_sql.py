@@ -23,7 +23,7 @@ _SESSION_ATTRS = ", ".join(f"session_{a}" for a in _ATTRS)
 _PV_ATTRS = ", ".join(f"{a} AS session_{a}" for a in _ATTRS)
 
 
-def _tables(events: str = "all_events", pageviews: str = "pageviews", web: int = 1800, app: int = 300) -> str:
+def tables_of(events: str = "all_events", pageviews: str = "pageviews", web: int = 1800, app: int = 300) -> str:
     """CTEs sp (sessionized pageviews), ds (derived sessions), att (attributed events, to the
     session end), att_lf (to look-forward), lookup, ef (events_fct), sf (sessions_fct) and
     ud (users_dim), over the given event and pageview relations."""
@@ -87,7 +87,7 @@ ud AS (SELECT u.user_id, u.joindate AS user_first_session_time, u.last_modified
        WHERE u.identity IS NOT NULL AND u.identity <> 'null')"""
 
 
-_FULL = _tables()
+_FULL = tables_of()
 _CUT_EVENTS = f"(SELECT * FROM all_events WHERE time IS NULL OR time < {_CUT})"
 _CUT_PAGEVIEWS = f"(SELECT * FROM pageviews WHERE time IS NULL OR time < {_CUT})"
 _MARK = f"(SELECT max(time) FROM all_events WHERE time < {_CUT})"
@@ -280,14 +280,14 @@ FROM all_events WHERE time IS NOT NULL
   AND event_table_name IN ('view_signup_page', 'start_signup', 'complete_signup', 'first_deposit') GROUP BY 1, 2"""
 
 TIMEOUT_SENSITIVITY_SQL = " UNION ALL ".join(
-    f"""SELECT * FROM (WITH {_tables(web=w, app=a)}
+    f"""SELECT * FROM (WITH {tables_of(web=w, app=a)}
 SELECT CAST({w} AS INTEGER) AS web_limit_seconds, CAST({a} AS INTEGER) AS app_limit_seconds,
   (SELECT CAST(count(*) AS BIGINT) FROM ds) AS sessions,
   (SELECT CAST(count(*) AS BIGINT) FROM att WHERE session_id IS NOT NULL) AS attributed_events)"""
     for w in (600, 1200, 1800, 3600) for a in (120, 300, 600))
 
 # Incremental states: tables built from rows before the cut, refreshed against everything.
-_TRUNCATED = _tables(events=_CUT_EVENTS, pageviews=_CUT_PAGEVIEWS)
+_TRUNCATED = tables_of(events=_CUT_EVENTS, pageviews=_CUT_PAGEVIEWS)
 HIGH_WATER_MARK_SQL = f"SELECT {_MARK} AS mark"
 ACTIVE_USERS_SQL = f"SELECT DISTINCT user_id FROM all_events WHERE time > {_MARK}"
 ACTIVE_USER_HISTORY_SQL = f"""SELECT * FROM all_events a WHERE EXISTS (

@@ -19,84 +19,84 @@ from clicktrail.operators.identity import (
 )
 from clicktrail.operators.sessionize import sessionize, sessions_from_pageviews
 from clicktrail.plans.build import build_tables
-from clicktrail.plans.jobs import CFG, _attributed, _sessionized, _sessions, _src
+from clicktrail.plans.jobs import CFG, attributed_of, sessionized_of, sessions_of, open_sources
 from clicktrail.plans.workspace import run_dir
 from clicktrail.sources.store import TableStore
 
 
-def _tables(spark: SparkSession, source_dir: str):
-    return build_tables(_src(spark, source_dir), CFG, materialize_sessions=True)
+def tables_of(spark: SparkSession, source_dir: str):
+    return build_tables(open_sources(spark, source_dir), CFG, materialize_sessions=True)
 
 
 def funnel_step_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.funnel_step_totals(_tables(spark, source_dir).sessions_fct, CFG.funnel)
+    return reports.funnel_step_totals(tables_of(spark, source_dir).sessions_fct, CFG.funnel)
 
 
 def conversion_by_campaign(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.conversion_by(_tables(spark, source_dir).sessions_fct,
+    return reports.conversion_by(tables_of(spark, source_dir).sessions_fct,
                                  "session_utm_source", "session_utm_medium", "session_utm_campaign")
 
 
 def conversion_by_landing_page(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.conversion_by(_tables(spark, source_dir).sessions_fct, "session_landing_page",
+    return reports.conversion_by(tables_of(spark, source_dir).sessions_fct, "session_landing_page",
                                  with_users=True)
 
 
 def conversion_by_geo(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.conversion_by(_tables(spark, source_dir).sessions_fct, "session_country", "session_region")
+    return reports.conversion_by(tables_of(spark, source_dir).sessions_fct, "session_country", "session_region")
 
 
 def daily_conversions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.daily_conversions(_tables(spark, source_dir).sessions_fct)
+    return reports.daily_conversions(tables_of(spark, source_dir).sessions_fct)
 
 
 def daily_sessions_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
-    sp = _sessionized(_src(spark, source_dir)).checkpoint()
+    sp = sessionized_of(open_sources(spark, source_dir)).checkpoint()
     return reports.daily_sessions_by_source(sessions_from_pageviews(sp), sp)
 
 
 def session_duration_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
-    sp = _sessionized(_src(spark, source_dir)).checkpoint()
+    sp = sessionized_of(open_sources(spark, source_dir)).checkpoint()
     return reports.session_duration_by_source(sessions_from_pageviews(sp), sp)
 
 
 def pageviews_per_session_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.pageviews_per_session_histogram(_sessionized(_src(spark, source_dir)))
+    return reports.pageviews_per_session_histogram(sessionized_of(open_sources(spark, source_dir)))
 
 
 def user_sessions_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.user_sessions_summary(_sessions(_src(spark, source_dir)))
+    return reports.user_sessions_summary(sessions_of(open_sources(spark, source_dir)))
 
 
 def cross_platform_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.cross_platform_users(_sessions(_src(spark, source_dir)))
+    return reports.cross_platform_users(sessions_of(open_sources(spark, source_dir)))
 
 
 def first_touch_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = _tables(spark, source_dir)
+    t = tables_of(spark, source_dir)
     return reports.first_touch_sessions(t.users_dim, t.sessions_fct)
 
 
 def time_to_first_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = _src(spark, source_dir)
+    src = open_sources(spark, source_dir)
     return reports.time_to_first_conversion(build_tables(src, CFG).events_fct, src.pageviews)
 
 
 
 def user_funnel_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.user_funnel_totals(_tables(spark, source_dir).users_dim, CFG.funnel)
+    return reports.user_funnel_totals(tables_of(spark, source_dir).users_dim, CFG.funnel)
 
 
 def unattributed_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = _src(spark, source_dir)
-    sessions = _sessions(src).checkpoint()
-    return reports.unattributed_events(_attributed(src, "end", sessions=sessions),
-                                       _attributed(src, "look_forward", sessions=sessions))
+    src = open_sources(spark, source_dir)
+    sessions = sessions_of(src).checkpoint()
+    return reports.unattributed_events(attributed_of(src, "end", sessions=sessions),
+                                       attributed_of(src, "look_forward", sessions=sessions))
 
 
 def derived_vs_native_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = _src(spark, source_dir)
-    return reports.derived_vs_native_sessions(src.pageviews, _sessions(src))
+    src = open_sources(spark, source_dir)
+    return reports.derived_vs_native_sessions(src.pageviews, sessions_of(src))
 
 
 # Inactivity limits swept by the sensitivity report, in seconds.
@@ -112,7 +112,7 @@ def timeout_sensitivity(spark: SparkSession, source_dir: str,
     (a generator, not a join) and the setting id is one more grouping key, so the sweep
     costs one sessionization and one attribution over the repeated rows.
     """
-    src = _src(spark, source_dir)
+    src = open_sources(spark, source_dir)
     pairs = [(w, a) for w in web_limits for a in app_limits]
     scenario = F.explode(F.array(*[F.struct(F.lit(w).cast("int").alias("web_limit_seconds"),
                                             F.lit(a).cast("int").alias("app_limit_seconds"))
@@ -142,34 +142,34 @@ def timeout_sensitivity(spark: SparkSession, source_dir: str,
 
 def daily_funnel_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct funnel events and their distinct users per date and event name (batch)."""
-    ev = _src(spark, source_dir).raw("all_events")
+    ev = open_sources(spark, source_dir).raw("all_events")
     rows = ev.where(F.col("time").isNotNull() & F.col("event_table_name").isin(CFG.funnel.names))
     return (rows.groupBy(F.to_date("time").alias("event_date"), F.col("event_table_name").alias("event_name"))
             .agg(F.countDistinct("event_id").alias("events"), F.countDistinct("user_id").alias("users")))
 
 
 def hourly_event_volume(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.hourly_event_volume(dedupe_by_key(_src(spark, source_dir).raw("all_events"), "event_id"))
+    return reports.hourly_event_volume(dedupe_by_key(open_sources(spark, source_dir).raw("all_events"), "event_id"))
 
 
 def top_users_by_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_users_by_events(dedupe_by_key(_src(spark, source_dir).raw("all_events"), "event_id"))
+    return reports.top_users_by_events(dedupe_by_key(open_sources(spark, source_dir).raw("all_events"), "event_id"))
 
 
 def approx_daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.daily_active_users_approx(_src(spark, source_dir).raw("all_events"))
+    return reports.daily_active_users_approx(open_sources(spark, source_dir).raw("all_events"))
 
 
 def approx_event_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.event_users_approx(_src(spark, source_dir).raw("all_events"))
+    return reports.event_users_approx(open_sources(spark, source_dir).raw("all_events"))
 
 
 def approx_session_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.session_duration_quantiles(_sessions(_src(spark, source_dir)))
+    return reports.session_duration_quantiles(sessions_of(open_sources(spark, source_dir)))
 
 
 def late_arrivals_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return late_arrivals(_src(spark, source_dir).raw("all_events"))
+    return late_arrivals(open_sources(spark, source_dir).raw("all_events"))
 
 
 # The expected collection window of the export.
@@ -180,7 +180,7 @@ COLLECTION_END = datetime(2026, 3, 30)
 def clock_skew_events(spark: SparkSession, source_dir: str,
                       start: datetime = COLLECTION_START, end: datetime = COLLECTION_END) -> DataFrame:
     """Store events outside the collection window apart from the clean ones; return the former."""
-    ev = dedupe_by_key(_src(spark, source_dir).raw("all_events"), "event_id")
+    ev = dedupe_by_key(open_sources(spark, source_dir).raw("all_events"), "event_id")
     tagged = classify_collection_window(ev, start, end).drop("session_id")
     store = TableStore(spark, run_dir(spark, "clock_skew_events"))
     store.write("quarantine", tagged.where(F.col("reason").isNotNull()), spread_by=["event_id"])
@@ -190,27 +190,27 @@ def clock_skew_events(spark: SparkSession, source_dir: str,
 
 
 def shared_identities_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return shared_identities(_src(spark, source_dir).raw("users"))
+    return shared_identities(open_sources(spark, source_dir).raw("users"))
 
 
 def resolve_migration_chains_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return resolve_migration_chains(_src(spark, source_dir).raw("user_migrations"))
+    return resolve_migration_chains(open_sources(spark, source_dir).raw("user_migrations"))
 
 
 def migrated_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = _src(spark, source_dir)
+    src = open_sources(spark, source_dir)
     ev = dedupe_by_key(src.raw("all_events"), "event_id").select("event_id", "user_id")
     return resolve_user_ids(ev, resolve_migration_chains(src.raw("user_migrations")))
 
 
 def identity_clusters_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = _src(spark, source_dir)
+    src = open_sources(spark, source_dir)
     return identity_clusters(src.raw("users"), src.raw("user_migrations"))
 
 
 def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ids used by pageviews and events with no row behind them in users or sessions."""
-    src = _src(spark, source_dir)
+    src = open_sources(spark, source_dir)
     refs = (src.raw("pageviews").select("user_id", "session_id")
             .unionByName(src.raw("all_events").select("user_id", "session_id")))
     users = src.raw("users").select(F.col("user_id").alias("_id"))
@@ -233,5 +233,5 @@ def session_conversion_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Conversion probability of every session from a model trained on earlier sessions."""
     from clicktrail.operators.model import conversion_model
 
-    t = _tables(spark, source_dir)
+    t = tables_of(spark, source_dir)
     return conversion_model(t.sessions_fct, t.events_fct, CFG.funnel, MODEL_TRAIN_BEFORE).drop("rawPrediction")
