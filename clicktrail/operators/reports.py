@@ -207,3 +207,23 @@ def session_duration_quantiles(sessions: DataFrame, accuracy: int = 10_000) -> D
             .agg(F.count(F.lit(1)).alias("sessions"), q.alias("_q"))
             .select("session_source", "sessions", F.col("_q")[0].alias("p50_seconds"),
                     F.col("_q")[1].alias("p90_seconds"), F.col("_q")[2].alias("p99_seconds")))
+
+
+def trailing_active_users(raw_events: DataFrame, days: int = 7, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct users per date and source over the trailing ``days`` days.
+
+    One HyperLogLog sketch is built per date and source (a partially aggregated group-by);
+    each sketch is then repeated for the ``days`` window-end dates it belongs to (a
+    generator, not a join) and the sketches of each window are merged.  Nothing is re-read
+    per window, and a window's cost does not depend on how many events a user has.
+    """
+    e = raw_events.where(F.col("time").isNotNull() & F.col("user_id").isNotNull())
+    daily = (e.groupBy(F.to_date("time").alias("day"), "library")
+             .agg(F.hll_sketch_agg("user_id", lg_config_k).alias("_sketch")))
+    fanned = daily.select("library", "_sketch",
+                          F.explode(F.sequence(F.col("day"), F.date_add("day", days - 1))).alias("window_end"))
+    merged = fanned.groupBy("window_end", "library").agg(F.hll_union_agg("_sketch").alias("_u"))
+    last_day = daily.agg(F.max("day")).scalar()
+    return (merged.where(F.col("window_end") <= last_day)
+            .select("window_end", "library", F.lit(days).alias("window_days"),
+                    F.hll_sketch_estimate("_u").cast("double").alias("approx_users")))

@@ -235,3 +235,8 @@ def session_conversion_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
     t = tables_of(spark, source_dir)
     return conversion_model(t.sessions_fct, t.events_fct, CFG.funnel, MODEL_TRAIN_BEFORE).drop("rawPrediction")
+
+
+def rolling_weekly_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct users per source over the seven days ending on each date."""
+    return reports.trailing_active_users(open_sources(spark, source_dir).raw("all_events"), days=7)

@@ -36,3 +36,22 @@ def test_duration_quantiles_have_bounded_rank_error(spark, data_dir):
         for q, est in ((0.5, r.p50_seconds), (0.9, r.p90_seconds), (0.99, r.p99_seconds)):
             ranks = [i + 1 for i, v in enumerate(values) if v == est]
             assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_trailing_active_users_match_exact_windows(spark, data_dir):
+    import datetime as dt
+
+    folder = os.path.join(data_dir, "sf0.01")
+    ev = spark.read.parquet(f"{folder}/all_events.parquet").where("time is not null and user_id is not null")
+    per_day = {}
+    for r in ev.select(F.to_date("time").alias("d"), "library", "user_id").distinct().collect():
+        per_day.setdefault((r.d, r.library), set()).add(r.user_id)
+    got = report_jobs.rolling_weekly_active_users(spark, folder).collect()
+    assert got
+    last = max(d for d, _ in per_day)
+    for r in got:
+        users = set()
+        for i in range(7):
+            users |= per_day.get((r.window_end - dt.timedelta(days=i), r.library), set())
+        assert r.window_end <= last and r.window_days == 7
+        assert abs(r.approx_users - len(users)) <= max(0.05 * len(users), 1)
