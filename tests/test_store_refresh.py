@@ -94,3 +94,26 @@ def test_native_refresh_equals_rebuild(spark, scratch):
     assert stored(store) == frames(build_tables(new, cfg))
     s999 = [r for r in store.read("sessions_fct").collect() if r.session_id == "999"][0]
     assert (s999.session_index, s999.step_3, s999.session_conversion) == (7, 1, 1)
+
+
+def test_clustered_layout_sorted_within_files(spark, scratch):
+    import random
+
+    from pyspark.sql import functions as F
+
+    rnd = random.Random(2)
+    base = dt.datetime(2026, 3, 5)
+    rows = [(rnd.randrange(50), None if i % 17 == 0 else base + dt.timedelta(seconds=rnd.randrange(10**6)))
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "event_id long, event_time timestamp_ntz").repartition(7)
+    store = TableStore(spark, scratch)
+    store.write("t", df, spread_by=["event_id"], sort_by=["event_time"])
+    back = store.read("t").withColumn("f", F.input_file_name())
+    assert back.count() == 3000
+    assert back.groupBy("event_id").agg(F.countDistinct("f").alias("n")).where("n > 1").count() == 0
+    by_file = {}
+    for r in back.select("f", "event_time").collect():
+        by_file.setdefault(r.f, []).append(r.event_time)
+    for times in by_file.values():
+        key = [(t is not None, t or dt.datetime.min) for t in times]
+        assert key == sorted(key)
