@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,13 +54,16 @@ def _numeric(features: DataFrame) -> list[str]:
         c for c in features.columns if c.startswith("early_step_")]
 
 
-def fit_conversion_model(train: DataFrame, reg: float = 0.01) -> PipelineModel:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
-    ohe = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL],
-                        handleInvalid="keep")
-    vec = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + _numeric(train), outputCol="features")
+def fit_conversion_model(train: DataFrame, reg: float = 0.01, hashed_features: int = 1 << 12) -> PipelineModel:
+    """Hash categories and numbers into one sparse vector and fit a logistic regression.
+
+    Feature hashing needs no vocabulary, so campaign fields with many distinct values are
+    never collected to the driver; the fit aggregates gradients across the cluster.
+    """
+    vec = FeatureHasher(inputCols=CATEGORICAL + _numeric(train), categoricalCols=CATEGORICAL,
+                        outputCol="features", numFeatures=hashed_features)
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50)
-    return Pipeline(stages=[*idx, ohe, vec, lr]).fit(train)
+    return Pipeline(stages=[vec, lr]).fit(train)
 
 
 def score_sessions(model: PipelineModel, features: DataFrame) -> DataFrame:
