@@ -28,7 +28,7 @@ def _start(stream: DataFrame, handler, checkpoint: str) -> StreamingQuery:
             .trigger(availableNow=True).start())
 
 
-def _batch_users(store: TableStore, batch: DataFrame, batch_id: int) -> DataFrame:
+def _batch_users(store: TableStore, batch: DataFrame) -> DataFrame:
     store.write("batch_users_stage", batch.select("user_id").distinct())
     return store.read("batch_users_stage")
 
@@ -45,7 +45,7 @@ def refresh_on_arrival(events: DataFrame, sources: Sources, store: TableStore, c
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.append_batch("received_all_events", batch, batch_id)
         received = store.read_batches("received_all_events", ALL_EVENTS)
-        users = _batch_users(store, batch, batch_id)
+        users = _batch_users(store, batch)
         replace_users(sources.with_tables(all_events=received), store, users, users, cfg)
 
     return _start(events, handle, checkpoint)
@@ -61,7 +61,7 @@ def sessionize_on_arrival(pageviews: DataFrame, store: TableStore, cfg: JobConfi
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.append_batch("received_pageviews", batch, batch_id)
         received = store.read_batches("received_pageviews", PAGEVIEWS)
-        users = _batch_users(store, batch, batch_id)
+        users = _batch_users(store, batch)
         fresh = derived_sessions(conform(for_users(received, users), "pageviews"), cfg.gaps)
         if store.exists("derived_sessions"):
             fresh = without_users(store.read("derived_sessions"), users).unionByName(fresh)
@@ -94,7 +94,7 @@ def events_fct_on_arrival(events: DataFrame, pageviews: DataFrame, sources: Sour
         store.append_batch("received_pageviews", pv, batch_id)
         received = sources.with_tables(all_events=store.read_batches("received_all_events", ALL_EVENTS),
                                        pageviews=store.read_batches("received_pageviews", PAGEVIEWS))
-        users = _batch_users(store, batch, batch_id)
+        users = _batch_users(store, batch)
         replace_users(received, store, users, users, cfg)
 
     return _start(combine_streams(events, pageviews), handle, checkpoint)
