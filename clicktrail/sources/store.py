@@ -29,21 +29,24 @@ class TableStore:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def versions(self, name: str) -> list[str]:
-        """Committed versions of a table, oldest first."""
+    def _candidates(self, name: str) -> list:
         d = self._Path(self.table_dir(name))
         if not self._fs.exists(d):
             return []
-        out = []
-        for st in self._fs.listStatus(d):
-            p = st.getPath()
-            if st.isDirectory() and p.getName().startswith("v") and self._fs.exists(self._Path(p, _MARKER)):
-                out.append(p.toString())
-        return sorted(out, key=lambda s: s.rsplit("/", 1)[-1])
+        dirs = [st.getPath() for st in self._fs.listStatus(d)
+                if st.isDirectory() and st.getPath().getName().startswith("v")]
+        return sorted(dirs, key=lambda p: p.getName())
+
+    def versions(self, name: str) -> list[str]:
+        """Committed versions of a table, oldest first."""
+        return [p.toString() for p in self._candidates(name) if self._fs.exists(self._Path(p, _MARKER))]
 
     def current_path(self, name: str) -> str | None:
-        v = self.versions(name)
-        return v[-1] if v else None
+        """The newest committed version: one listing, then markers checked newest first."""
+        for p in reversed(self._candidates(name)):
+            if self._fs.exists(self._Path(p, _MARKER)):
+                return p.toString()
+        return None
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
