@@ -29,20 +29,31 @@ def late_arrivals(raw_events: DataFrame, block_rows: int = ARRIVAL_BLOCK_ROWS) -
 
     For each row, ``latest_time_before`` is the latest time among all rows delivered before
     it; a row is late when its own time is earlier, and ``seconds_late`` is the difference.
-    The running maximum is computed per block of rows (a window over one block at a time),
-    and blocks are chained through a small per-block summary, so no single task has to
-    see the whole log.
+
+    The running maximum is carried in three levels so that no task sees the whole log: rows
+    within a block of ``block_rows`` (a window per block), blocks within a file (a window per
+    file over one summary row per block), and files across the log (one ordered window over
+    one summary row per file).
     """
     a = with_arrival(raw_events)
     a = a.withColumn("_block", F.floor(F.col("arrival_row") / F.lit(block_rows)).cast("long"))
-    order = ["arrival_file_time", "arrival_file", "_block"]
-    w = (Window.partitionBy(*order).orderBy("arrival_row")
+    file_key = ["arrival_file_time", "arrival_file"]
+    block_key = file_key + ["_block"]
+    w = (Window.partitionBy(*block_key).orderBy("arrival_row")
          .rowsBetween(Window.unboundedPreceding, -1))
     a = a.withColumn("_local_max", F.max("time").over(w))
-    blocks = a.groupBy(*order).agg(F.max("time").alias("_block_max"))
-    wb = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_before_block", F.max("_block_max").over(wb)).drop("_block_max")
-    j = a.join(blocks, order, "inner")
+
+    blocks = a.groupBy(*block_key).agg(F.max("time").alias("_block_max"))
+    in_file = Window.partitionBy(*file_key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before_in_file", F.max("_block_max").over(in_file))
+
+    files = blocks.groupBy(*file_key).agg(F.max("_block_max").alias("_file_max"))
+    across = Window.orderBy(*file_key).rowsBetween(Window.unboundedPreceding, -1)
+    files = files.select(*file_key, F.max("_file_max").over(across).alias("_before_file"))
+
+    blocks = (blocks.join(files, file_key, "inner")
+              .select(*block_key, F.greatest("_before_in_file", "_before_file").alias("_before_block")))
+    j = a.join(blocks, block_key, "inner")
     latest = F.greatest(F.col("_local_max"), F.col("_before_block"))
     return (j.withColumn("latest_time_before", latest)
             .where(F.col("time") < F.col("latest_time_before"))

@@ -1,9 +1,10 @@
 import datetime as dt
 import os
+import time
 
 from pyspark.sql import functions as F
 
-from clicktrail.operators.arrivals import late_arrivals
+from clicktrail.operators.arrivals import late_arrivals, with_arrival
 from clicktrail.operators.model import conversion_model, held_out_auc
 from clicktrail.plans.build import build_tables
 from clicktrail.plans.report_jobs import MODEL_TRAIN_BEFORE
@@ -38,3 +39,30 @@ def test_late_arrivals_against_running_maximum(spark, scratch):
         if o is not None:
             latest = o if latest is None else max(latest, o)
     assert got == expected
+
+
+def test_late_arrivals_across_files(spark, scratch):
+    base = dt.datetime(2026, 3, 10)
+    offsets = [None if i % 11 == 7 else (i * 37) % 53 for i in range(60)]
+    rows = [{"event_id": i, "user_id": i % 4, "event_table_name": "x",
+             "time": None if o is None else base + dt.timedelta(minutes=o)} for i, o in enumerate(offsets)]
+    path = os.path.join(scratch, "events")
+    raw_frame(spark, "all_events", rows[:35]).repartition(3).write.parquet(path)
+    time.sleep(1.1)
+    raw_frame(spark, "all_events", rows[35:]).repartition(2).write.mode("append").parquet(path)
+    raw = spark.read.parquet(path)
+    got = {r.event_id: (r.seconds_late, r.latest_time_before)
+           for r in late_arrivals(raw, block_rows=4).collect()}
+
+    delivered = sorted(with_arrival(raw).select("event_id", "time", "arrival_file_time",
+                                                "arrival_file", "arrival_row").collect(),
+                       key=lambda r: (r.arrival_file_time, r.arrival_file, r.arrival_row))
+    assert len({r.arrival_file for r in delivered}) > 2
+    expected, latest = {}, None
+    for r in delivered:
+        if r.time is not None and latest is not None and r.time < latest:
+            expected[r.event_id] = ((latest - r.time).total_seconds(), latest)
+        if r.time is not None:
+            latest = r.time if latest is None else max(latest, r.time)
+    assert expected
+    assert got == expected
