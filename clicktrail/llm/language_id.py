@@ -9,7 +9,7 @@ pass with a penalty for switching labels the words.  The language that holds mos
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -164,31 +164,41 @@ def label_words(scores: np.ndarray, counts: np.ndarray, penalty: float = SWITCH_
     return labels
 
 
-def _predict(batches, model: Model):
-    for batch in small_batches(batches):
-        scores, sizes, counts = _word_scores(batch.column(1), model)
-        labels = label_words(scores, counts)
-        text = np.repeat(np.arange(len(counts)), counts)
-        share = np.zeros((len(counts), len(model.languages)))
-        np.add.at(share, (text, labels), sizes)
-        total = share.sum(1)
-        best = share.argmax(1)
-        some = total > 0
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([model.languages[b] if s else UNKNOWN for b, s in zip(best.tolist(), some.tolist())]),
-             pa.array(np.where(some, share[np.arange(len(best)), best] / np.maximum(total, 1), 0.0)),
-             pa.array((share > 0).sum(1))], names=["doc_id", "lang_pred", "score", "n_languages"])
+def _labelled(texts: pa.Array, model: Model) -> np.ndarray:
+    """Letters of each text by language."""
+    scores, sizes, counts = _word_scores(texts, model)
+    share = np.zeros((len(counts), len(model.languages)))
+    np.add.at(share, (np.repeat(np.arange(len(counts)), counts), label_words(scores, counts)), sizes)
+    return share
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:
     """Per document: the language with most letters, its share of the letters (0 to 1) and how
     many languages hold words.  A null text and one without letters get ``und`` with score 0, and
     so does every text if nothing was learned."""
+    def predict(batches):
+        for batch in small_batches(batches):
+            share = _labelled(batch.column(1), model)
+            total, best = share.sum(1), share.argmax(1)
+            names = [model.languages[b] if t else UNKNOWN for b, t in zip(best.tolist(), total.tolist())]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(names, pa.string()), pa.array(share.max(1) / np.maximum(total, 1)),
+                 pa.array((share > 0).sum(1))], names=["doc_id", "lang_pred", "score", "n_languages"])
+
     if not model.languages:
         return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
                            F.lit(0).cast("long").alias("n_languages"))
-    return docs.select("doc_id", "text").mapInArrow(
-        partial(_predict, model=model), "doc_id long, lang_pred string, score double, n_languages long")
+    return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double, n_languages long")
+
+
+def recognized(docs: DataFrame, model: Model) -> DataFrame:
+    """The documents, whole rows, whose language can be told."""
+    def keep(batches):
+        for batch in small_batches(batches):
+            known = _labelled(batch.column(batch.schema.get_field_index("text")), model).sum(1) > 0
+            yield batch.filter(pa.array(known))
+
+    return docs.mapInArrow(keep, docs.schema) if model.languages else docs.limit(0)
 
 
 def held_out() -> Column:
