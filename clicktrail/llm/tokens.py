@@ -7,13 +7,14 @@ distinct word of a batch is encoded once, and frequent words once per Python wor
 from __future__ import annotations
 
 import os
+from array import array
 
 import numpy as np
 import pyarrow as pa
 
 from clicktrail.llm.text_arrays import concatenated, utf8, word_spans
 
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_200_000
 PUNCTUATION = ".,;:!?"
 
 
@@ -25,7 +26,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str | bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = utf8(texts)
@@ -37,29 +38,38 @@ class WordTokenizer:
         words = pa.Array.from_buffers(pa.large_binary(), len(starts),
                                       [None, pa.py_buffer(borders), pa.py_buffer(data)])
         coded = words.dictionary_encode()
-        ids = self._ids_of_words([w.decode() for w in coded.dictionary.to_pylist()])
+        ids = self._ids_of_words(coded.dictionary.to_pylist())
         which = coded.indices.to_numpy()
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         at = np.cumsum(lengths) - lengths
         word_lengths = lengths[which]
-        flat = np.concatenate(ids)[concatenated(at[which], word_lengths)]
+        flat = np.frombuffer(b"".join(ids), np.uint32)[concatenated(at[which], word_lengths)]
         return flat, np.append(0, np.cumsum(word_lengths))[first_word]
 
-    def _ids_of_words(self, words: list[str]) -> list[np.ndarray]:
-        """Closing punctuation after letters is a token run of its own, so words are looked up
-        without it."""
-        words = [w.strip(" \t\n\v\f\r") for w in words]
-        stems = [w.rstrip(PUNCTUATION) for w in words]
-        parts = [(s.lower() if s.isascii() else s, w[len(s):]) if s.isalpha() else (w, "")
-                 for s, w in zip(stems, words)]
-        missing = list({p for pair in parts for p in pair if p not in self.known})
-        new = dict(zip(missing, (np.array(e.ids, np.uint32) for e in
-                                 self.tokenizer.encode_batch(missing, add_special_tokens=False))))
+    def _ids_of_words(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word as packed 32-bit numbers.  Closing punctuation after letters is a
+        token run of its own, so a new word is looked up without it."""
         known = self.known
-        found = [np.concatenate([known[s] if s in known else new[s], known[p] if p in known else new[p]])
-                 if p else known[s] if s in known else new[s] for s, p in parts]
-        if len(known) + len(new) <= REMEMBERED_WORDS:
-            known.update(new)
+        found = [known.get(w) for w in words]
+        new = [i for i, ids in enumerate(found) if ids is None]
+        parts = []
+        for i in new:
+            word = words[i].decode().strip(" \t\n\v\f\r")
+            stem = word.rstrip(PUNCTUATION)
+            parts.append((stem.lower() if stem.isascii() else stem, word[len(stem):]) if stem.isalpha() else (word, ""))
+        missing = list({p for pair in parts for p in pair if p not in known})
+        encoded = self.tokenizer.encode_batch(missing, add_special_tokens=False)
+        fresh = dict(zip(missing, (array("I", e.ids).tobytes() for e in encoded)))
+        room = len(known) + len(fresh) + len(new) <= REMEMBERED_WORDS
+        for i, (stem, rest) in zip(new, parts):
+            ids = known[stem] if stem in known else fresh[stem]
+            if rest:
+                ids += known[rest] if rest in known else fresh[rest]
+            found[i] = ids
+            if room:
+                known[words[i]] = ids
+        if room:
+            known.update(fresh)
         return found
 
 
