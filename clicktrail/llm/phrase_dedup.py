@@ -22,6 +22,7 @@ from clicktrail.sources.conform import table_path
 
 WINDOW_BYTES = 200
 ANCHOR_BYTES = 100
+BUCKET_BYTES = 1 << 20  # every byte is an item here, so buckets are smaller
 TRIGGER_BYTES = 8
 TRIGGER_EVERY = 32
 
@@ -140,7 +141,7 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     What is kept may end inside a character.
     """
     return find_repeats(docs, byte_items, WINDOW_BYTES, ANCHOR_BYTES, repeated_strings, "uint8", _without_repeats,
-                        "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+                        "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary", BUCKET_BYTES)
 
 
 def remove_repeated_bytes(spark: SparkSession, source: str) -> DataFrame:

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from clicktrail.llm.shared_keys import among, in_buckets, part_of, received, shared_keys, short_keys
+from clicktrail.llm.shared_keys import BUCKET_BYTES, among, in_buckets, part_of, received, shared_keys, short_keys
 from clicktrail.llm.text_arrays import RangeHashes, concatenated
 
 
@@ -82,14 +82,15 @@ Resolver = Callable[[pa.Table], list[bytes | None]]
 
 
 def find_repeats(docs: DataFrame, items_of: Callable[[pa.Array], Items], length: int, gram: int, resolve: Resolver,
-                 dtype: str, finish: Callable[[pa.Table, Items, np.ndarray, np.ndarray], pa.Table], schema: str) -> DataFrame:
+                 dtype: str, finish: Callable[[pa.Table, Items, np.ndarray, np.ndarray], pa.Table], schema: str,
+                 bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Resolve all windows that may repeat and finish every bucket with what was found.
 
     ``resolve`` gets segments (doc_id: the smallest in the bucket, copies, content) and answers each
     with one value of ``dtype`` per window, or nothing.  ``finish`` gets a bucket's rows, its items,
     and the windows that have an answer with their values.
     """
-    buckets, bits = in_buckets(docs)
+    buckets, bits = in_buckets(docs, bucket_bytes)
 
     def anchors(table: pa.Table) -> np.ndarray:
         return segments(items_of(table["text"].combine_chunks()), length, gram).anchor

@@ -19,12 +19,12 @@ BUCKET_BYTES = 3 << 20
 PART_BYTES = 1 << 25
 
 
-def in_buckets(docs: DataFrame) -> tuple[DataFrame, int]:
+def in_buckets(docs: DataFrame, size: int = BUCKET_BYTES) -> tuple[DataFrame, int]:
     """``bucket``, ``doc_id`` and ``text``; and how many bits name the part of a key.  Rows without
     a doc_id are left out, since nothing could be said of them."""
     docs = docs.where("doc_id is not null")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(total // BUCKET_BYTES + 1))
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(total // size + 1))
     return docs.select(bucket.alias("bucket"), "doc_id", "text"), 4 + (total // PART_BYTES).bit_length()
 
 
