@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from clicktrail.llm.shared_keys import BUCKET_BYTES, among, in_buckets, part_of, received, shared_keys, short_keys
-from clicktrail.llm.text_arrays import RangeHashes, concatenated
+from clicktrail.llm.text_arrays import RangeHashes, concatenated, mixed
 
 
 @dataclass
@@ -75,7 +75,8 @@ def segments(items: Items, length: int, gram: int) -> Segments:
     stop = np.minimum(np.append(start[1:], len(anchors)), 1 << 62)
     text = np.searchsorted(items.first, start, "right") - 1
     windows = np.minimum(stop, items.first[text + 1] - length + 1) - start
-    return Segments(start, windows, keys[anchors[start]], ranges.of(start, start + windows + length - 1), text)
+    # the least hashes all begin alike, so they are spread again
+    return Segments(start, windows, mixed(keys[anchors[start]]), ranges.of(start, start + windows + length - 1), text)
 
 
 Resolver = Callable[[pa.Table], list[bytes | None]]
