@@ -130,8 +130,8 @@ class JobConfig:
         self.funnel.validate()
 
 
-# The signup funnel of the racing-news and wagering site: the four per-event tables
-# in order, the last two counting as conversions.
+# The default signup funnel: the four per-event tables in order, the last two counting as
+# conversions.
 SIGNUP_FUNNEL = Funnel(steps=(
     Step("view_signup_page", 1),
     Step("start_signup", 2),

@@ -6,21 +6,34 @@ limit compares as equal; they are converted to seconds only for output.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
+def ntz(value: datetime) -> Column:
+    """A zone-less literal.  Spark would turn a datetime into an instant first and move it by the
+    difference of the session's and the driver's time zones."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def epoch() -> Column:
     """1970-01-01 00:00:00 as a zone-less timestamp."""
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def micros(ts: Column | str) -> Column:
-    """Microseconds since 1970-01-01 00:00:00 of a zone-less timestamp."""
-    return F.timestamp_diff("MICROSECOND", epoch(), _c(ts))
+    """Microseconds since 1970-01-01 00:00:00 of a zone-less timestamp, from its parts, so that
+    hours which a time zone skips or repeats count like any other."""
+    t = _c(ts)
+    days = F.datediff(t.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    minutes = (days * 24 + F.hour(t)) * 60 + F.minute(t)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
-    return F.timestamp_diff("MICROSECOND", _c(start), _c(end))
+    return micros(end) - micros(start)
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktrail.functions.time import seconds_between
+from clicktrail.functions.time import ntz, seconds_between
 
 # Rows per block when carrying the running maximum across a file.
 ARRIVAL_BLOCK_ROWS = 100_000
@@ -66,7 +66,7 @@ def classify_collection_window(raw_events: DataFrame, start: datetime, end: date
     """Add ``reason``: 'missing' for no time, 'early' before ``start``, 'late' at or after
     ``end``, NULL inside the window."""
     t = F.col("time")
-    lo = F.lit(start).cast("timestamp_ntz")
-    hi = F.lit(end).cast("timestamp_ntz")
+    lo = ntz(start)
+    hi = ntz(end)
     return raw_events.withColumn(
         "reason", F.when(t.isNull(), F.lit("missing")).when(t < lo, F.lit("early")).when(t >= hi, F.lit("late")))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktrail.operators.components import connected_components
+
 
 def normalized_identity(identity):
     """Identity compared without surrounding white space and case; NULL for missing ones."""
@@ -77,7 +79,7 @@ def resolve_user_ids(events: DataFrame, chains: DataFrame, column: str = "user_i
 
 
 def identity_edges(users_raw: DataFrame, migrations_raw: DataFrame) -> DataFrame:
-    """Undirected links between ids of one person, as (a, b) pairs in both directions.
+    """Undirected links between ids of one person, as (a, b) pairs.
 
     Users sharing an identity are linked to the smallest user id holding it (a star), so a
     widely shared identity adds one edge per user, never one per pair.
@@ -86,35 +88,20 @@ def identity_edges(users_raw: DataFrame, migrations_raw: DataFrame) -> DataFrame
     keyed = users_raw.select(normalized_identity(F.col("identity")).alias("k"), "user_id").where(F.col("k").isNotNull())
     hub = keyed.groupBy("k").agg(F.min("user_id").alias("hub"))
     star = keyed.join(hub, "k").select(F.col("user_id").alias("a"), F.col("hub").alias("b"))
-    one_way = mig.unionByName(star).where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
-    return one_way.unionByName(one_way.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    return mig.unionByName(star).where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
 
 
 def identity_clusters(users_raw: DataFrame, migrations_raw: DataFrame) -> DataFrame:
     """Connected components of ids; each id gets the smallest id of its component.
 
-    Minimum-label propagation: each round every id takes the smallest label among itself
-    and its neighbours, until no label changes.  Neighbour minima are partially aggregated
-    before the shuffle, so a hub id with many links is not a hot group.  Every round that
-    changes anything lowers some label, so the loop ends, after at most the component
-    diameter rounds.
+    Ids without a link form a cluster of their own.
     """
-    edges = identity_edges(users_raw, migrations_raw).checkpoint()
     nodes = (users_raw.select(F.col("user_id").alias("node"))
              .unionByName(migrations_raw.select(F.col("from_user_id").alias("node")))
              .unionByName(migrations_raw.select(F.col("to_user_id").alias("node")))
              .where(F.col("node").isNotNull()).distinct())
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    while True:
-        offered = (edges.join(labels, edges["a"] == labels["node"])
-                   .groupBy(F.col("b").alias("node")).agg(F.min("label").alias("offer")))
-        new = (labels.join(offered, "node", "left")
-               .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                       (F.coalesce("offer", "label") < F.col("label")).alias("_changed"))).checkpoint()
-        changed = new.where("_changed").count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            break
+    labels = (nodes.join(connected_components(identity_edges(users_raw, migrations_raw)), "node", "left")
+              .select("node", F.coalesce("component", "node").alias("label")).checkpoint())
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(F.col("node").alias("user_id"), F.col("label").alias("cluster_id"),
                                               "cluster_size")

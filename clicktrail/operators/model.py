@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.config import Funnel
-from clicktrail.functions.time import add_micros
+from clicktrail.functions.time import add_micros, ntz
 
 CATEGORICAL = ["source", "utm_medium", "utm_source"]
 
@@ -83,7 +83,7 @@ def conversion_model(sessions_fct: DataFrame, events_fct: DataFrame, funnel: Fun
     Returns ``session_id, user_id, session_source, session_start_time, label,
     conversion_probability, in_training``.
     """
-    cut = F.lit(train_before).cast("timestamp_ntz")
+    cut = ntz(train_before)
     # The fit passes over its input several times; a checkpoint in the shared checkpoint
     # folder keeps them from recomputing the sessions and events each time.
     feats = (session_features(sessions_fct, events_fct, funnel)

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.functions.time import seconds_between
+from clicktrail.functions.time import ntz, seconds_between
 
 
 def null_rows(df: DataFrame, column: str) -> DataFrame:
@@ -54,7 +54,7 @@ def freshness(df: DataFrame, table: str, time_col: str, as_of: datetime,
 
     A table without any time warns; times after ``as_of`` give negative ages and pass.
     """
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = ntz(as_of)
     limit = warn_after.total_seconds()
     newest = df.agg(F.max(time_col).alias("newest_time"))
     age = seconds_between("newest_time", as_of_col)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.config import Funnel
-from clicktrail.functions.time import floor_time, seconds_between
+from clicktrail.functions.time import floor_time, micros_between, seconds_between
 
 
 def _conversion_aggs() -> list:
@@ -71,11 +71,11 @@ def daily_sessions_by_source(sessions: DataFrame, sessionized: DataFrame) -> Dat
 
 
 def session_duration_by_source(sessions: DataFrame, sessionized: DataFrame) -> DataFrame:
-    dur = seconds_between("session_start_time", "session_end_time")
+    us = micros_between("session_start_time", "session_end_time")
     s = sessions.join(session_pageview_counts(sessionized), "session_id", "left")
     return (s.groupBy("session_source")
-            .agg(F.count(F.lit(1)).alias("sessions"), F.avg(dur).alias("mean_seconds"),
-                 F.max(dur).alias("max_seconds"),
+            .agg(F.count(F.lit(1)).alias("sessions"), (F.sum(us) / F.count(us) / 1e6).alias("mean_seconds"),
+                 (F.max(us) / 1e6).alias("max_seconds"),
                  F.count_if(F.col("pageview_count") == 1).alias("single_pageview_sessions")))
 
 
@@ -91,7 +91,7 @@ def user_sessions_summary(sessions: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("sessions"),
                  F.min("session_start_time").alias("first_session_start"),
                  F.max("session_start_time").alias("last_session_start"),
-                 F.sum(seconds_between("session_start_time", "session_end_time")).alias("total_session_seconds")))
+                 (F.sum(micros_between("session_start_time", "session_end_time")) / 1e6).alias("total_session_seconds")))
 
 
 def cross_platform_users(sessions: DataFrame) -> DataFrame:
@@ -183,10 +183,15 @@ def user_funnel_totals(users_dim: DataFrame, funnel: Funnel) -> DataFrame:
 
 
 def daily_active_users_approx(raw_events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact distinct events and approximately distinct users per day and source (HyperLogLog++)."""
-    e = raw_events.where(F.col("time").isNotNull())
-    return (e.groupBy(F.to_date("time").alias("event_date"), "library")
-            .agg(F.countDistinct("event_id").alias("events"),
+    """Exact distinct events and approximately distinct users per day and source (HyperLogLog++).
+
+    Repeated rows of an event go first; an exact distinct count beside the sketch would build one
+    sketch per event.
+    """
+    e = (raw_events.where(F.col("time").isNotNull())
+         .select(F.to_date("time").alias("event_date"), "library", "event_id", "user_id").distinct())
+    return (e.groupBy("event_date", "library")
+            .agg(F.count("event_id").alias("events"),
                  F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users")))
 
 

@@ -215,7 +215,7 @@ def session_funnel_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def user_funnel_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    return user_funnel(build_tables(open_sources(spark, source_dir), CFG).sessions_fct, CFG.funnel)
+    return user_funnel(build_tables(open_sources(spark, source_dir), CFG, materialize_sessions=True).sessions_fct, CFG.funnel)
 
 
 def funnel_positions_present_job(spark: SparkSession, source_dir: str) -> DataFrame:

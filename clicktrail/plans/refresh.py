@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from clicktrail.config import JobConfig
 from clicktrail.operators.common import for_users, without_users
 from clicktrail.operators.funnel import sessions_fct, users_dim
+from clicktrail.functions.time import ntz
 from clicktrail.plans.build import build_events, sessions_for, table_counts, write_layout
 from clicktrail.sources.conform import Sources
 from clicktrail.sources.store import TableStore
@@ -43,7 +44,7 @@ def active_users(events: DataFrame, mark: datetime | None, lookback: timedelta =
     if mark is None:
         recent = events
     else:
-        since = F.lit(mark - lookback).cast("timestamp_ntz")
+        since = ntz(mark - lookback)
         recent = events.where(F.col(time_col) > since)
     return recent.select("user_id").distinct()
 
@@ -118,7 +119,7 @@ def refresh_tables(sources: Sources, store: TableStore, cfg: JobConfig,
     active = store.read("active_users_stage")
     changed = sources.users.select("user_id")
     if profile_mark is not None:
-        changed = sources.users.where(F.col("user_last_updated") > F.lit(profile_mark)).select("user_id")
+        changed = sources.users.where(F.col("user_last_updated") > ntz(profile_mark)).select("user_id")
     store.write("refreshed_users_stage", active.unionByName(changed).distinct())
     replace_users(sources, store, active, store.read("refreshed_users_stage"), cfg)
     return table_counts(store)

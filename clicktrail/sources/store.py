@@ -102,7 +102,8 @@ class TableStore:
         return out
 
     def batch_committed(self, name: str, batch_id: int) -> bool:
-        return batch_id in self._batch_dirs(name)
+        found = self._fs.globStatus(self._Path(f"{self.table_dir(name)}/b{batch_id:012d}-*/{_MARKER}"))
+        return found is not None and len(found) > 0
 
     def read_batches(self, name: str, schema) -> DataFrame:
         """All committed batches of an append-only table (empty with ``schema`` if none)."""
