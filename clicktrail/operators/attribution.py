@@ -23,32 +23,31 @@ from clicktrail.config import Gaps
 from clicktrail.functions.time import floor_div, micros
 
 
-def session_bounds(sessions: DataFrame, until: str = "end", extra: list[str] = ()) -> DataFrame:
+def session_bounds(sessions: DataFrame, until: str = "end", carry: tuple[str, ...] = ()) -> DataFrame:
     """The time interval of each session used for attribution."""
     if until not in ("end", "look_forward"):
         raise ValueError("until must be 'end' or 'look_forward'")
     bound = "session_end_time" if until == "end" else "session_look_forward"
-    return sessions.select("session_id", "user_id", "session_source", *extra,
+    return sessions.select("session_id", "user_id", "session_source", *carry,
                            F.col("session_start_time").alias("_start"), F.col(bound).alias("_bound"))
 
 
 def attribute_events(events: DataFrame, sessions: DataFrame, until: str = "end",
                      gaps: Gaps = Gaps(), bucket_seconds: int | None = None,
                      time_col: str = "event_time", source_col: str = "event_source",
-                     out_col: str = "session_id", keys: list[str] | None = None) -> DataFrame:
+                     out_col: str = "session_id", carry: tuple[str, ...] = ()) -> DataFrame:
     """Set ``out_col`` to the id of the session holding each event, or NULL.
 
     ``events`` needs ``user_id``, ``time_col`` and ``source_col``; ``sessions`` needs
     ``session_id, user_id, session_source, session_start_time`` and the bound column.
-    ``keys`` are further columns both sides must share (for example a scenario id).
+    ``carry`` names further session columns to add to the events (NULL without a session).
     """
-    extra = list(keys or [])
     bucket_us = (bucket_seconds * 1_000_000) if bucket_seconds else gaps.smallest_micros
-    s = (session_bounds(sessions, until, extra)
+    s = (session_bounds(sessions, until, carry)
          .where(F.col("user_id").isNotNull() & F.col("session_source").isNotNull()
                 & F.col("_start").isNotNull() & F.col("_bound").isNotNull())
          .select(F.col("session_id").alias("_sid"), F.col("user_id").alias("_suser"),
-                 F.col("session_source").alias("_ssrc"), *[F.col(k).alias(f"_sk_{k}") for k in extra],
+                 F.col("session_source").alias("_ssrc"), *carry,
                  micros("_start").alias("_sus"), micros("_bound").alias("_bus"))
          .withColumn("_bucket", F.explode(F.sequence(floor_div(F.col("_sus"), bucket_us),
                                                      floor_div(F.col("_bus"), bucket_us)))))
@@ -57,7 +56,5 @@ def attribute_events(events: DataFrame, sessions: DataFrame, until: str = "end",
     cond = ((e["user_id"] == s["_suser"]) & (e[source_col] == s["_ssrc"])
             & (e["_ebucket"] == s["_bucket"])
             & (e["_eus"] >= s["_sus"]) & (e["_eus"] <= s["_bus"]))
-    for k in extra:
-        cond = cond & (e[k] == s[f"_sk_{k}"])
     return (e.join(s, cond, "left").withColumnRenamed("_sid", out_col)
-            .drop("_eus", "_ebucket", "_suser", "_ssrc", "_sus", "_bus", "_bucket", *[f"_sk_{k}" for k in extra]))
+            .drop("_eus", "_ebucket", "_suser", "_ssrc", "_sus", "_bus", "_bucket"))

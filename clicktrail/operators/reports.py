@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.config import Funnel
-from clicktrail.functions.time import floor_time, micros_between, seconds_between
+from clicktrail.functions.time import add_micros, floor_time, micros_between, seconds_between
+from clicktrail.operators.attribution import attribute_events
 
 
 def _conversion_aggs() -> list:
@@ -54,26 +55,27 @@ def daily_conversions(sessions_fct: DataFrame) -> DataFrame:
             .withColumn("conversion_rate", (F.col("converting_sessions") / F.col("sessions")).cast("double")))
 
 
-def session_pageview_counts(sessionized: DataFrame) -> DataFrame:
-    """Pageviews per derived session."""
-    return sessionized.groupBy("session_id").agg(F.count(F.lit(1)).alias("pageview_count"))
+def session_totals(sessionized: DataFrame) -> DataFrame:
+    """User, source (of the first pageview), start, end and pageviews of each derived session, in one
+    partially aggregated pass over its pageviews."""
+    return (sessionized.groupBy("session_id", "user_id", "session_end_time")
+            .agg(F.max(F.when(F.col("session_start_flag") == 1, F.col("pageview_source"))).alias("session_source"),
+                 F.min("pageview_time").alias("session_start_time"), F.count(F.lit(1)).alias("pageview_count")))
 
 
-def daily_sessions_by_source(sessions: DataFrame, sessionized: DataFrame) -> DataFrame:
+def daily_sessions_by_source(sessionized: DataFrame) -> DataFrame:
     """Sessions, users and pageviews per start date and source.
 
     Pageviews count toward their session's start date, even past midnight.
     """
-    s = sessions.join(session_pageview_counts(sessionized), "session_id", "left")
-    return (s.groupBy(F.to_date("session_start_time").alias("session_date"), "session_source")
+    return (session_totals(sessionized).groupBy(F.to_date("session_start_time").alias("session_date"), "session_source")
             .agg(F.count(F.lit(1)).alias("sessions"), F.countDistinct("user_id").alias("users"),
-                 F.coalesce(F.sum("pageview_count"), F.lit(0)).cast("long").alias("pageviews")))
+                 F.sum("pageview_count").alias("pageviews")))
 
 
-def session_duration_by_source(sessions: DataFrame, sessionized: DataFrame) -> DataFrame:
+def session_duration_by_source(sessionized: DataFrame) -> DataFrame:
     us = micros_between("session_start_time", "session_end_time")
-    s = sessions.join(session_pageview_counts(sessionized), "session_id", "left")
-    return (s.groupBy("session_source")
+    return (session_totals(sessionized).groupBy("session_source")
             .agg(F.count(F.lit(1)).alias("sessions"), (F.sum(us) / F.count(us) / 1e6).alias("mean_seconds"),
                  (F.max(us) / 1e6).alias("max_seconds"),
                  F.count_if(F.col("pageview_count") == 1).alias("single_pageview_sessions")))
@@ -128,16 +130,52 @@ def time_to_first_conversion(events_fct: DataFrame, pageviews: DataFrame) -> Dat
                     seconds_between("first_pageview_time", "first_conversion_time").alias("seconds_to_convert")))
 
 
-def unattributed_events(by_end: DataFrame, by_look_forward: DataFrame) -> DataFrame:
+def unattributed_events(attributed: DataFrame) -> DataFrame:
     """Per event name and source: events, events with no session, and events only the
-    look-forward bound attributes."""
-    lf = by_look_forward.select("event_id", F.col("session_id").alias("_lf_session"))
-    j = by_end.join(lf, "event_id", "left")
-    return (j.groupBy("event_name", "event_source")
-            .agg(F.count(F.lit(1)).alias("events"),
-                 F.count_if(F.col("session_id").isNull()).alias("unattributed"),
-                 F.count_if(F.col("session_id").isNull() & F.col("_lf_session").isNotNull())
-                 .alias("attributed_by_look_forward")))
+    look-forward bound attributes.
+
+    ``attributed`` holds events attributed up to the look-forward bound, with their session's
+    ``session_end_time``; sessions are disjoint, so an event past that end is in no other one.
+    """
+    inside = F.coalesce(F.col("event_time") <= F.col("session_end_time"), F.lit(False))
+    return (attributed.groupBy("event_name", "event_source")
+            .agg(F.count(F.lit(1)).alias("events"), F.count_if(~inside).alias("unattributed"),
+                 F.count_if(~inside & F.col("session_id").isNotNull()).alias("attributed_by_look_forward")))
+
+
+def sessions_by_limit(sessions: DataFrame, events: DataFrame, web_limits: tuple[int, ...],
+                      app_limits: tuple[int, ...]) -> DataFrame:
+    """Sessions and attributed events for every pair of web and app inactivity limits (seconds).
+
+    ``sessions`` are derived with the smallest limits, and carry ``gap_micros``: the time since the
+    session before, NULL for the first.  A longer limit joins a session to the one before when the
+    gap is within it.  So each session counts under the limits below its gap, and an event under
+    those from the gap that it falls into (0 inside a session).  One attribution finds that gap.
+    """
+    widest = F.when(F.col("session_source") == "web", max(web_limits) * 1_000_000).otherwise(max(app_limits) * 1_000_000)
+    reached = sessions.select(
+        "session_id", "user_id", "session_source", "session_end_time", "gap_micros",
+        F.col("session_start_time").alias("first_time"),
+        F.when(F.col("gap_micros") <= widest, add_micros("session_start_time", 1 - F.col("gap_micros")))
+        .otherwise(F.col("session_start_time")).alias("session_start_time"))
+    placed = attribute_events(events, reached, bucket_seconds=min(*web_limits, *app_limits),
+                              carry=("gap_micros", "first_time")).where(F.col("session_id").isNotNull())
+    needed = F.when(F.col("event_time") >= F.col("first_time"), F.lit(0)).otherwise(F.col("gap_micros"))
+    rows = (sessions.select(F.lit(True).alias("is_session"), F.col("session_source").alias("source"), "gap_micros")
+            .unionByName(placed.select(F.lit(False).alias("is_session"), F.col("event_source").alias("source"),
+                                       needed.alias("gap_micros"))))
+    web = F.coalesce(F.col("source") == "web", F.lit(False))
+    aggs = []
+    for name, kind, limits in (("web", web, web_limits), ("app", ~web, app_limits)):
+        for limit in limits:
+            within = F.coalesce(F.col("gap_micros") <= limit * 1_000_000, F.lit(False))
+            aggs += [F.count_if(kind & F.col("is_session") & ~within).alias(f"{name}_sessions_{limit}"),
+                     F.count_if(kind & ~F.col("is_session") & within).alias(f"{name}_events_{limit}")]
+    pairs = [F.struct(F.lit(w).cast("int").alias("web_limit_seconds"), F.lit(a).cast("int").alias("app_limit_seconds"),
+                      (F.col(f"web_sessions_{w}") + F.col(f"app_sessions_{a}")).alias("sessions"),
+                      (F.col(f"web_events_{w}") + F.col(f"app_events_{a}")).alias("attributed_events"))
+             for w in web_limits for a in app_limits]
+    return rows.agg(*aggs).select(F.inline(F.array(*pairs)))
 
 
 def derived_vs_native_sessions(pageviews: DataFrame, sessions: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ HEAVY_GROUP_ROWS = 2_000_000
 HEAVY_GROUP_LIMIT = 50_000
 
 
-def _prepared(pageviews: DataFrame, limit, chunk_us: int) -> DataFrame:
+def _prepared(pageviews: DataFrame, limit: Column, chunk_us: int) -> DataFrame:
     return (pageviews
             .where(F.col("user_id").isNotNull() & F.col("pageview_time").isNotNull())
             .withColumnRenamed("session_id", "tracker_session_id")
@@ -49,22 +49,22 @@ def _me() -> Column:
                     F.col("pageview_time").alias("time"))
 
 
-def _whole_groups(base: DataFrame, extra: list[str]) -> DataFrame:
+def _whole_groups(base: DataFrame) -> DataFrame:
     """Sessionize with one window per user and source (for groups of bounded size)."""
-    w = Window.partitionBy("user_id", "_src", *extra).orderBy("_us", "pageview_id")
+    w = Window.partitionBy("user_id", "_src").orderBy("_us", "pageview_id")
     flagged = (base.withColumn("_prev", F.lag("_us").over(w))
                .withColumn("session_start_flag",
                            F.when(F.col("_prev").isNull() | (F.col("_us") - F.col("_prev") > F.col("_limit")), 1)
                            .otherwise(0).cast("int"))
                .withColumn("session_index",
                            F.sum("session_start_flag").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("long")))
-    ws = Window.partitionBy("user_id", "_src", *extra, "session_index")
+    ws = Window.partitionBy("user_id", "_src", "session_index")
     return flagged.withColumn("_end", F.max(_me()).over(ws))
 
 
-def _chunked_groups(base: DataFrame, extra: list[str]) -> DataFrame:
+def _chunked_groups(base: DataFrame) -> DataFrame:
     """Sessionize with windows over (user, source, chunk), stitched through a chunk summary."""
-    group_keys = ["user_id", "_src", *extra, "_chunk"]
+    group_keys = ["user_id", "_src", "_chunk"]
     w = Window.partitionBy(*group_keys).orderBy("_us", "pageview_id")
     to_here = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     from_here = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
@@ -84,7 +84,7 @@ def _chunked_groups(base: DataFrame, extra: list[str]) -> DataFrame:
         F.sum(F.coalesce("_lflag", F.lit(0))).cast("long").alias("_nflags"),
         F.max(F.when(F.col("_lcum") == 0, F.col("_close"))).alias("_open_close"),
         F.max("_limit").alias("_glimit")))
-    wc = Window.partitionBy("user_id", "_src", *extra).orderBy("_chunk")
+    wc = Window.partitionBy("user_id", "_src").orderBy("_chunk")
     summary = (summary
                .withColumn("_prev_last", F.lag("_last").over(wc))
                .withColumn("_cflag", F.when(F.col("_prev_last").isNull(), 1)
@@ -125,8 +125,7 @@ def _finish(df: DataFrame) -> DataFrame:
 
 
 def sessionize(pageviews: DataFrame, gaps: Gaps = Gaps(),
-               chunk_seconds: int = DEFAULT_CHUNK_SECONDS, keys: list[str] | None = None,
-               limit_micros=None, heavy_rows: int = HEAVY_GROUP_ROWS) -> DataFrame:
+               chunk_seconds: int = DEFAULT_CHUNK_SECONDS, heavy_rows: int = HEAVY_GROUP_ROWS) -> DataFrame:
     """Annotate conformed pageviews with their derived session.
 
     Pageviews without a user or a time are left out: they cannot be placed in a sequence.
@@ -135,29 +134,25 @@ def sessionize(pageviews: DataFrame, gaps: Gaps = Gaps(),
     pageview_epoch_delta, session_start_flag, session_end_time, session_end_epoch,
     session_look_forward, session_last_pageview_id``.
 
-    ``keys`` adds grouping columns (for example a scenario id when several limit settings
-    are evaluated at once) and ``limit_micros`` overrides the per-row limit column.
     A first, partially aggregated count finds user and source groups with more than
     ``heavy_rows`` pageviews; only those take the chunked path (``heavy_rows=0`` sends every
     group there).
     """
-    extra = list(keys or [])
-    limit = limit_micros if limit_micros is not None else gaps.limit_micros(F.col("pageview_source"))
-    base = _prepared(pageviews, limit, chunk_seconds * 1_000_000)
-    group = ["user_id", "_src", *extra]
+    base = _prepared(pageviews, gaps.limit_micros(F.col("pageview_source")), chunk_seconds * 1_000_000)
+    group = ["user_id", "_src"]
     if heavy_rows <= 0:
-        return _finish(_chunked_groups(base, extra))
+        return _finish(_chunked_groups(base))
     heavy = (base.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
              .where(F.col("_n") > F.lit(heavy_rows)).select(*group))
     n_heavy = heavy.limit(HEAVY_GROUP_LIMIT + 1).count()
     if n_heavy == 0:
-        return _finish(_whole_groups(base, extra))
+        return _finish(_whole_groups(base))
     if n_heavy > HEAVY_GROUP_LIMIT:
-        return _finish(_chunked_groups(base, extra))
+        return _finish(_chunked_groups(base))
     hot = F.broadcast(heavy)
     light = base.join(hot, group, "left_anti")
     split = base.join(hot, group, "left_semi")
-    return _finish(_whole_groups(light, extra)).unionByName(_finish(_chunked_groups(split, extra)))
+    return _finish(_whole_groups(light)).unionByName(_finish(_chunked_groups(split)))
 
 
 SESSIONIZED_PAGEVIEW_COLUMNS = [

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicktrail.config import Gaps
+from clicktrail.functions.time import micros_between
 from clicktrail.operators import reports
 from clicktrail.operators.arrivals import classify_collection_window, late_arrivals
 from clicktrail.operators.attribution import attribute_events
@@ -17,9 +19,9 @@ from clicktrail.operators.identity import (
     resolve_user_ids,
     shared_identities,
 )
-from clicktrail.operators.sessionize import sessionize, sessions_from_pageviews
-from clicktrail.plans.build import build_tables
-from clicktrail.plans.jobs import CFG, attributed_of, sessionized_of, sessions_of, open_sources
+from clicktrail.operators.sessionize import session_starts, sessionize
+from clicktrail.plans.build import build_tables, distinct_events
+from clicktrail.plans.jobs import CFG, sessionized_of, sessions_of, open_sources
 from clicktrail.plans.workspace import run_dir
 from clicktrail.sources.store import TableStore
 
@@ -51,13 +53,11 @@ def daily_conversions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_sessions_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
-    sp = sessionized_of(open_sources(spark, source_dir)).checkpoint()
-    return reports.daily_sessions_by_source(sessions_from_pageviews(sp), sp)
+    return reports.daily_sessions_by_source(sessionized_of(open_sources(spark, source_dir)))
 
 
 def session_duration_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
-    sp = sessionized_of(open_sources(spark, source_dir)).checkpoint()
-    return reports.session_duration_by_source(sessions_from_pageviews(sp), sp)
+    return reports.session_duration_by_source(sessionized_of(open_sources(spark, source_dir)))
 
 
 def pageviews_per_session_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,16 +82,14 @@ def time_to_first_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.time_to_first_conversion(build_tables(src, CFG).events_fct, src.pageviews)
 
 
-
 def user_funnel_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.user_funnel_totals(tables_of(spark, source_dir).users_dim, CFG.funnel)
 
 
 def unattributed_events(spark: SparkSession, source_dir: str) -> DataFrame:
     src = open_sources(spark, source_dir)
-    sessions = sessions_of(src).checkpoint()
-    return reports.unattributed_events(attributed_of(src, "end", sessions=sessions),
-                                       attributed_of(src, "look_forward", sessions=sessions))
+    return reports.unattributed_events(attribute_events(
+        distinct_events(src), sessions_of(src), until="look_forward", gaps=CFG.gaps, carry=("session_end_time",)))
 
 
 def derived_vs_native_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -106,38 +104,14 @@ APP_LIMITS = (120, 300, 600)
 
 def timeout_sensitivity(spark: SparkSession, source_dir: str,
                         web_limits=WEB_LIMITS, app_limits=APP_LIMITS) -> DataFrame:
-    """Sessions and attributed events for every pair of web and app inactivity limits.
-
-    All settings run in one plan: each pageview and event is repeated once per setting
-    (a generator, not a join) and the setting id is one more grouping key, so the sweep
-    costs one sessionization and one attribution over the repeated rows.
-    """
+    """Sessions and attributed events for every pair of web and app inactivity limits."""
     src = open_sources(spark, source_dir)
-    pairs = [(w, a) for w in web_limits for a in app_limits]
-    scenario = F.explode(F.array(*[F.struct(F.lit(w).cast("int").alias("web_limit_seconds"),
-                                            F.lit(a).cast("int").alias("app_limit_seconds"))
-                                   for w, a in pairs]))
-
-    def limit_us(source):
-        return (F.when(source == F.lit("web"), F.col("web_limit_seconds"))
-                .otherwise(F.col("app_limit_seconds")).cast("long") * F.lit(1_000_000))
-
-    keys = ["web_limit_seconds", "app_limit_seconds"]
-    pv = src.pageviews.select("*", scenario.alias("_s")).select("*", "_s.*").drop("_s")
-    sp = sessionize(pv, CFG.gaps, keys=keys, limit_micros=limit_us(F.col("pageview_source")))
-    sessions = (sp.where(F.col("session_start_flag") == 1)
-                .select("session_id", "user_id", F.col("pageview_source").alias("session_source"),
-                        F.col("pageview_time").alias("session_start_time"), "session_end_time", *keys))
-    ev = (dedupe_by_key(src.all_events, "event_id").select("event_id", "user_id", "event_time", "event_source")
-          .select("*", scenario.alias("_s")).select("*", "_s.*").drop("_s"))
-    smallest = min(min(web_limits), min(app_limits))
-    att = attribute_events(ev, sessions, until="end", bucket_seconds=smallest, keys=keys)
-    n_sessions = sessions.groupBy(*keys).agg(F.count(F.lit(1)).alias("sessions"))
-    n_events = att.groupBy(*keys).agg(F.count_if(F.col("session_id").isNotNull()).alias("attributed_events"))
-    grid = spark.createDataFrame(pairs, "web_limit_seconds int, app_limit_seconds int")
-    return (grid.join(n_sessions, keys, "left").join(n_events, keys, "left")
-            .select(*keys, F.coalesce("sessions", F.lit(0)).cast("long").alias("sessions"),
-                    F.coalesce("attributed_events", F.lit(0)).cast("long").alias("attributed_events")))
+    smallest = Gaps({"web": timedelta(seconds=min(web_limits))}, timedelta(seconds=min(app_limits)))
+    sessions = session_starts(sessionize(src.pageviews, smallest)).select(
+        "session_id", "user_id", F.col("pageview_source").alias("session_source"),
+        F.col("pageview_time").alias("session_start_time"), "session_end_time",
+        micros_between("previous_pageview_time", "pageview_time").alias("gap_micros"))
+    return reports.sessions_by_limit(sessions.checkpoint(), distinct_events(src), web_limits, app_limits)
 
 
 def daily_funnel_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -183,10 +157,9 @@ def clock_skew_events(spark: SparkSession, source_dir: str,
     ev = dedupe_by_key(open_sources(spark, source_dir).raw("all_events"), "event_id")
     tagged = classify_collection_window(ev, start, end).drop("session_id")
     store = TableStore(spark, run_dir(spark, "clock_skew_events"))
-    store.write("quarantine", tagged.where(F.col("reason").isNotNull()), spread_by=["event_id"])
-    store.write("clean", tagged.where(F.col("reason").isNull()).drop("reason"), spread_by=["event_id"],
-                sort_by=["time"])
-    return store.read("quarantine")
+    store.write("checked_events", tagged.withColumn("quarantined", F.col("reason").isNotNull()),
+                spread_by=["event_id"], sort_by=["quarantined", "time"], folders_by=["quarantined"])
+    return store.read("checked_events").where("quarantined = 'true'").drop("quarantined")
 
 
 def shared_identities_job(spark: SparkSession, source_dir: str) -> DataFrame:

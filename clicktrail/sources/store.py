@@ -61,12 +61,13 @@ class TableStore:
         return f"{self.table_dir(name)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
     def write(self, name: str, df: DataFrame, spread_by: list[str] | None = None,
-              sort_by: list[str] | None = None) -> str:
+              sort_by: list[str] | None = None, folders_by: list[str] | None = None) -> str:
         """Write ``df`` as the next version of ``name`` and return its folder.
 
         ``spread_by`` hash-distributes rows so all rows of a key land in one file;
         ``sort_by`` orders rows inside each file (NULLs first), which keeps Parquet row-group
-        statistics tight for data skipping on those columns.
+        statistics tight for data skipping on those columns; ``folders_by`` keeps rows apart in
+        one folder per value.
         """
         path = self._new_version(name)
         out = df
@@ -74,7 +75,7 @@ class TableStore:
             out = out.repartition(*[F.col(c) for c in spread_by])
         if sort_by:
             out = out.sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in sort_by])
-        out.write.mode("errorifexists").parquet(path)
+        out.write.mode("errorifexists").partitionBy(*(folders_by or [])).parquet(path)
         return path
 
     def append_batch(self, name: str, df: DataFrame, batch_id: int) -> bool:
