@@ -4,21 +4,22 @@
 Commands:
   build     write events_fct, sessions_fct and users_dim from raw exports
   refresh   incremental run against tables written by ``build``
-  check     declared tests on the raw sources and key tests on the stored tables
+  check     declared tests and freshness of the raw sources, key tests on the stored tables
 """
 
 from __future__ import annotations
 
 import argparse
-from datetime import timedelta
+from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 
-from clicktrail.config import DEFAULT_CONFIG, JobConfig
+from clicktrail.config import DEFAULT_CONFIG, load_config
 from clicktrail.operators import quality
 from clicktrail.plans.build import build_all
-from clicktrail.plans.jobs import DECLARED_TESTS
+from clicktrail.plans.jobs import DECLARED_TESTS, source_freshness
 from clicktrail.plans.refresh import refresh_tables
 from clicktrail.session import get_session
-from clicktrail.sources.conform import load_sources
+from clicktrail.sources.conform import catalog_sources, load_sources
 from clicktrail.sources.store import TableStore
 
 
@@ -28,11 +29,17 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     sub = p.add_subparsers(dest="command", required=True)
     for name in ("build", "refresh", "check"):
         c = sub.add_parser(name)
-        c.add_argument("--source", required=True, help="folder holding one Parquet table per raw source")
+        raw = c.add_mutually_exclusive_group(required=True)
+        raw.add_argument("--source", help="folder holding one Parquet table per raw source")
+        raw.add_argument("--source-schema", help="catalog schema holding one table per raw source")
         c.add_argument("--target", required=True, help="folder of the stored tables")
         if name != "check":
-            c.add_argument("--mode", choices=["derived", "native"], default="derived")
-            c.add_argument("--until", choices=["end", "look_forward"], default="end")
+            c.add_argument("--config", help="JSON file with the funnel, limits and mode (see clicktrail.config.load_config)")
+            c.add_argument("--mode", choices=["derived", "native"], help="overrides the configuration")
+            c.add_argument("--until", choices=["end", "look_forward"], help="overrides the configuration")
+        else:
+            c.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC).replace(tzinfo=None),
+                           help="time at which to judge freshness, in the exports' zone (default: now, UTC)")
         if name == "refresh":
             c.add_argument("--lookback-minutes", type=float, default=0.0)
     return p.parse_args(argv)
@@ -40,8 +47,12 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
 
 def main(argv: list[str] | None = None) -> None:
     args = parse_args(argv)
+    cfg = DEFAULT_CONFIG
+    if args.command != "check":
+        cfg = load_config(args.config) if args.config else cfg
+        cfg = replace(cfg, mode=args.mode or cfg.mode, until=args.until or cfg.until)
     spark = get_session(f"clicktrail-{args.command}")
-    sources = load_sources(spark, args.source)
+    sources = load_sources(spark, args.source) if args.source else catalog_sources(spark, args.source_schema, cfg.funnel)
     store = TableStore(spark, args.target)
     if args.command == "check":
         specs = [(sources.raw(t), t, c, tests) for t, c, tests in DECLARED_TESTS]
@@ -49,8 +60,8 @@ def main(argv: list[str] | None = None) -> None:
                   (("events_fct", "event_id"), ("sessions_fct", "session_id"), ("users_dim", "user_id"))
                   if store.exists(t)]
         quality.run_tests(specs).show(truncate=False)
+        source_freshness(sources, args.as_of).show(truncate=False)
         return
-    cfg = JobConfig(funnel=DEFAULT_CONFIG.funnel, gaps=DEFAULT_CONFIG.gaps, mode=args.mode, until=args.until)
     if args.command == "build":
         build_all(sources, store, cfg).show()
     else:

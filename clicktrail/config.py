@@ -7,6 +7,7 @@ event a conversion event.  Several names may share a position.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 from datetime import timedelta
 
@@ -140,3 +141,29 @@ SIGNUP_FUNNEL = Funnel(steps=(
 ))
 
 DEFAULT_CONFIG = JobConfig(funnel=SIGNUP_FUNNEL)
+
+
+def load_config(path: str) -> JobConfig:
+    """Read a configuration from a JSON file; what it leaves out keeps its default.
+
+    ``{"funnel": {"prefix": "step_", "steps": [{"name": "view", "position": 1, "is_conversion": false}]},
+    "inactivity_seconds": {"web": 1800}, "default_inactivity_seconds": 300, "mode": "derived", "until": "end"}``
+    """
+    try:
+        with open(path, encoding="utf-8") as f:
+            given = json.load(f)
+        if not isinstance(given, dict):
+            raise ConfigError(f"{path} must hold one JSON object")
+        unknown = set(given) - {"funnel", "inactivity_seconds", "default_inactivity_seconds", "mode", "until"}
+        if unknown:
+            raise ConfigError(f"{path} has unknown settings {sorted(unknown)}")
+        funnel, gaps = SIGNUP_FUNNEL, {}
+        if "funnel" in given:
+            funnel = Funnel(**{**given["funnel"], "steps": tuple(Step(**s) for s in given["funnel"]["steps"])})
+        if "inactivity_seconds" in given:
+            gaps["by_source"] = {k: timedelta(seconds=v) for k, v in given["inactivity_seconds"].items()}
+        if "default_inactivity_seconds" in given:
+            gaps["default"] = timedelta(seconds=given["default_inactivity_seconds"])
+        return JobConfig(funnel, Gaps(**gaps), **{k: given[k] for k in ("mode", "until") if k in given})
+    except (AttributeError, KeyError, TypeError, json.JSONDecodeError) as e:
+        raise ConfigError(f"{path} is not a valid configuration: {e}") from e

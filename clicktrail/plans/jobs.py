@@ -263,7 +263,11 @@ def check_output_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_source_freshness(spark: SparkSession, source_dir: str,
                            as_of: datetime = datetime(2026, 3, 30, 12, 0, 0)) -> DataFrame:
-    src = open_sources(spark, source_dir)
+    return source_freshness(open_sources(spark, source_dir), as_of)
+
+
+def source_freshness(src: Sources, as_of: datetime) -> DataFrame:
+    """Newest time and age of every raw source."""
     parts = [quality.freshness(src.raw(t), t, c, as_of) for t, c in FRESHNESS_COLUMNS.items()]
     out = parts[0]
     for p in parts[1:]:

@@ -7,6 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clicktrail.config import Funnel
 from clicktrail.sources.schemas import EVENT_TABLE, OPTIONAL_COLUMNS, RAW_SCHEMAS, RENAMES
@@ -26,16 +27,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _check_columns(name: str, present: list[str], schema: StructType, optional: set[str]) -> None:
+    missing = [f.name for f in schema.fields if f.name not in present and f.name not in optional]
+    if missing:
+        raise SourceError(f"{name} lacks declared columns {missing}")
+
+
 def read_declared(spark: SparkSession, path: str, schema, optional: set[str] = frozenset()) -> DataFrame:
     """Read Parquet with an explicit schema, failing when a declared column is absent.
 
     Only the file footers are consulted for the check; the data is read lazily with the
     declared schema, so column pruning and filter pushdown still reach the scan.
     """
-    present = set(spark.read.parquet(path).columns)
-    missing = [f.name for f in schema.fields if f.name not in present and f.name not in optional]
-    if missing:
-        raise SourceError(f"{path} lacks declared columns {missing}")
+    _check_columns(path, spark.read.parquet(path).columns, schema, optional)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -120,3 +124,24 @@ class Sources:
 
 def load_sources(spark: SparkSession, source_dir: str) -> Sources:
     return Sources(spark, source_dir)
+
+
+def read_catalog_table(spark: SparkSession, name: str, schema: StructType, optional: set[str] = frozenset()) -> DataFrame:
+    """A catalog table with its declared columns and types; absent optional columns are NULL."""
+    df = spark.table(name)
+    _check_columns(name, df.columns, schema, optional)
+    return df.select([(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                      for f in schema.fields])
+
+
+def catalog_sources(spark: SparkSession, schema: str, funnel: Funnel) -> Sources:
+    """The raw tables of a catalog schema.  A funnel event without a table of its own is taken from
+    the event log."""
+    tables = {t: read_catalog_table(spark, f"{schema}.{t}", RAW_SCHEMAS[t], OPTIONAL_COLUMNS.get(t, set()))
+              for t in RAW_SCHEMAS}
+    for name in funnel.names:
+        own = spark.catalog.tableExists(f"{schema}.{name}")
+        tables[f"event:{name}"] = (read_catalog_table(spark, f"{schema}.{name}", EVENT_TABLE) if own else
+                                   tables["all_events"].where(F.col("event_table_name") == name)
+                                   .select(EVENT_TABLE.fieldNames()))
+    return Sources(spark, schema, tables)
