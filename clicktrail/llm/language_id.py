@@ -23,7 +23,7 @@ UNKNOWN = "und"
 SAMPLE_PER_LANGUAGE = 1_500
 SWITCH_PENALTY = 6.0
 FEATURES = 1 << 16
-PART_BYTES = 4 << 20
+PART_BYTES = 1 << 20
 
 # first code point of each script range that matters here; 0 stands for all other letters
 SCRIPT_STARTS = (0x0000, 0x0041, 0x0370, 0x0400, 0x0530, 0x0590, 0x0600, 0x0700, 0x0900, 0x0980, 0x0E00,

@@ -54,6 +54,7 @@ def _cut(batches, tokenizer: str, size: int):
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
             names=["doc_id", "piece", "start", "length", "ids_crc32"])
+    encoder.forget()
 
 
 def pack(pieces: DataFrame, size: int = SEQUENCE_LENGTH) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 BATCH_BYTES = 4 << 20
+REMEMBERED_POWERS = 1 << 20
 
 BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(BASE, -1, 1 << 64)
@@ -103,7 +104,7 @@ def _powers(base: int, n: int) -> np.ndarray:
         known = np.full(max(n + 1, 1 << 16), base, np.uint64)
         known[0] = 1
         known = np.cumprod(known, dtype=np.uint64)
-        if n <= 2 * BATCH_BYTES:
+        if n <= REMEMBERED_POWERS:
             _known[base] = known
     return known[:n + 1]
 

@@ -1,7 +1,7 @@
 """Token ids of whole batches of texts.
 
 A tokenizer that never joins across white space gives a text the ids of its words, so each
-distinct word of a batch is encoded once, and frequent words once per Python worker.
+distinct word of a batch is encoded once, and frequent words once until they are forgotten.
 """
 
 from __future__ import annotations
@@ -46,6 +46,10 @@ class WordTokenizer:
         flat = np.frombuffer(b"".join(ids), np.uint32)[concatenated(at[which], word_lengths)]
         return flat, np.append(0, np.cumsum(word_lengths))[first_word]
 
+    def forget(self) -> None:
+        """Free the words remembered so far: a Python worker outlives its tasks."""
+        self.known = {}
+
     def _ids_of_words(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word as packed 32-bit numbers.  Closing punctuation after letters is a
         token run of its own, so a new word is looked up without it."""
