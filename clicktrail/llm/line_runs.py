@@ -2,10 +2,11 @@
 
 Every line of a text starts a suffix of the text's line sequence.  Prefix doubling names the
 suffixes' first 1, 2, 4, ... lines: the name of a longer block joins the names of its two
-halves, so equal blocks of lines get equal names wherever they stand.  A suffix is compared on
-its first lines up to ``min_words`` words.  Suffixes with the same name there form an interval
-whose longest common prefix has at least that many words; the first of them stays, and the
-lines that the others share with it go.  Neighbouring matches join into maximal runs.
+halves, so equal blocks of lines get equal names wherever they stand.  Two kinds of blocks are
+compared: the shortest with ``min_words`` words that starts at a line, and the shortest that ends
+at one.  The first of equal blocks stays and the others go.  In a repeated run, every line with
+enough words from there to the run's end starts a block inside the run, and the block that ends
+with the run holds the rest; so neighbouring matches join into maximal runs.
 """
 
 from __future__ import annotations
@@ -45,9 +46,10 @@ def _named_blocks(levels: int) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(levels - 2)), F.array(lines), doubled)
 
 
-def _suffixes(docs: DataFrame, min_words: int) -> DataFrame:
-    """One row per line that starts a block of at least ``min_words`` words: doc_id, line (from
-    0), n_lines of the shortest such block, and the block's name.  A blank line counts as a word."""
+def _shortest_blocks(docs: DataFrame, min_words: int) -> DataFrame:
+    """The blocks of at least ``min_words`` words that are the shortest to start at their first line
+    or to end at their last: doc_id, line (the first, from 0), n_lines, and the block's name.  A
+    blank line counts as a word."""
     levels = max(1, min_words).bit_length()
     blocks = F.col("blocks")
 
@@ -59,25 +61,33 @@ def _suffixes(docs: DataFrame, min_words: int) -> DataFrame:
         return F.aggregate(F.sequence(F.lit(levels - 1), F.lit(0), F.lit(-1)),
                            F.struct(F.lit(0).alias("n"), F.lit(0).alias("words")), step)["n"] + 1
 
+    def from_line(n: Column, i: Column) -> Column:
+        """The shortest block from this line, and those up to where the next line's shortest block
+        ends: at these ends no later line starts a block that is long enough."""
+        following = F.coalesce(F.get("lengths", i + 1), n)
+        return F.transform(F.sequence(n, F.greatest(n, following)), lambda m: named(i, m))
+
+    def named(i: Column, n: Column) -> Column:
+        level = F.length(F.bin(n)) - 1
+        return F.struct(i.alias("line"), n.alias("n_lines"), F.get(F.get(blocks, level), i).alias("first"),
+                        F.get(F.get(blocks, level), i + n - _power_of_two(level)).alias("last"))
+
     df = (docs.where("text is not null").select("doc_id", _named_blocks(levels).alias("blocks"))
           .select("doc_id", "blocks", F.transform(F.get(blocks, F.lit(0)), lambda _, i: lengthened(i)).alias("lengths"))
-          .select("doc_id", F.transform("lengths", lambda n, i: F.struct(
-              n.alias("n_lines"), F.get(F.get(blocks, F.length(F.bin(n)) - 1), i).alias("first"),
-              F.get(F.get(blocks, F.length(F.bin(n)) - 1), i + n - _power_of_two(F.length(F.bin(n)) - 1)).alias("last")))
-                  .alias("suffixes"))
-          .select("doc_id", F.posexplode_outer("suffixes").alias("line", "s")))
+          .select("doc_id", F.flatten(F.transform("lengths", from_line)).alias("shortest"))
+          .select("doc_id", F.explode_outer("shortest").alias("s")))
     # where the text ends too early, the last part of the block is missing
     return (df.where("s.last is not null")
-            .select("doc_id", "line", "s.n_lines", F.xxhash64("s.first.a", "s.last.a", "s.n_lines").alias("name_a"),
+            .select("doc_id", "s.line", "s.n_lines", F.xxhash64("s.first.a", "s.last.a", "s.n_lines").alias("name_a"),
                     F.xxhash64("s.first.b", "s.last.b", "s.n_lines").alias("name_b")))
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Maximal runs of lines to delete: doc_id, first and last line (from 0)."""
-    suffixes = _suffixes(docs, min_words)
-    firsts = (suffixes.groupBy("name_a", "name_b")
+    blocks = _shortest_blocks(docs, min_words)
+    firsts = (blocks.groupBy("name_a", "name_b")
               .agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    later = (suffixes.join(firsts, ["name_a", "name_b"])
+    later = (blocks.join(firsts, ["name_a", "name_b"])
              # a copy that overlaps the first one in the same text is part of it
              .where("doc_id > first.doc_id or doc_id = first.doc_id and line >= first.line + n_lines")
              .select("doc_id", "line", (F.col("line") + F.col("n_lines") - 1).alias("last")))

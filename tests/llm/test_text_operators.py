@@ -108,6 +108,27 @@ def test_later_line_runs_go(spark):
     assert [found[i].n_lines for i in range(7)] == [4, 4, 3, 0, 1, 9, 4]
 
 
+def test_whole_line_runs_go(spark):
+    """Made-up lines of unequal length, against every repeated block of lines of 50 words or more."""
+    rng = random.Random(11)
+    lines = [" ".join(f"{c}{i}" for i in range(n)) for c, n in zip("abcdefghijkl", (60, 10, 1, 49, 30, 25, 5, 50, 120, 20, 3, 0))]
+    passages = [[rng.choice(lines) for _ in range(rng.randint(2, 9))] for _ in range(6)]
+    rows = [[lines[0], lines[1]], [lines[0], lines[1]], [lines[4], lines[1], lines[4]], [lines[1], lines[4], lines[1], lines[4]]]
+    rows += [[x for _ in range(rng.randint(1, 3)) for x in rng.choice(passages) + [rng.choice(lines)]] for _ in range(40)]
+    first, gone = {}, {i: set() for i in range(len(rows))}
+    for i, row in enumerate(rows):
+        for a in range(len(row)):
+            for b in range(a + 1, len(row) + 1):
+                if sum(max(1, len(WORD.findall(x))) for x in row[a:b]) >= 50:
+                    j, at = first.setdefault(tuple(row[a:b]), (i, a))
+                    if j < i or a >= at + b - a:
+                        gone[i].update(range(a, b))
+    docs = spark.createDataFrame([(i, "\n".join(row)) for i, row in enumerate(rows)], "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.n_removed_lines) for r in line_runs.delete_repeated_runs(docs).collect()}
+    assert found == {i: ("\n".join(x for k, x in enumerate(row) if k not in gone[i]), len(gone[i])) for i, row in enumerate(rows)}
+    assert found[1] == ("", 2)
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     for result in (word_repeats.remove_earlier_passages(none), phrase_dedup.remove_repeated_strings(none),
