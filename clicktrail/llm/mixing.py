@@ -77,7 +77,14 @@ def mix(docs: DataFrame, max_repeats: float | None = MAX_REPEATS, target_entropy
     the last epoch of a source may be partial.  Sort by block to read the mix.  Documents without
     a source form a source of their own.  An empty table gives an empty mix.
     """
-    sized = docs.select("doc_id", "source", token_count().alias("tokens"))
+    return mix_documents(docs, max_repeats, target_entropy, block_tokens, seed).drop("order", "document")
+
+
+def mix_documents(docs: DataFrame, max_repeats: float | None = MAX_REPEATS, target_entropy: float | None = None,
+                  block_tokens: int = BLOCK_TOKENS, seed: int = 0) -> DataFrame:
+    """The rows of ``mix`` with two more columns: order, a number that shuffles the documents of an
+    epoch, and document, the whole row of ``docs``.  So rows that share a doc_id keep their own places."""
+    sized = docs.select("doc_id", "source", token_count().alias("tokens"), F.struct(*docs.columns).alias("document"))
     totals = {r["source"]: (r["tokens"], r["n"]) for r in
               sized.groupBy("source").agg(F.sum("tokens").alias("tokens"), F.count("*").alias("n")).collect()}
     all_tokens = sum(t for t, _ in totals.values()) or 1
@@ -85,25 +92,25 @@ def mix(docs: DataFrame, max_repeats: float | None = MAX_REPEATS, target_entropy
     weights = tempered(shares, find_exponent(shares, max_repeats, target_entropy)) if shares else {}
     times = repeats(shares, weights) if shares else {}
     plan = docs.sparkSession.createDataFrame(
-        [(k, float(times[k]), int(round(times[k] * t)), float(weights[k] * block_tokens), max(1, n // ORDERED_TOGETHER))
-         for k, (t, n) in totals.items()],
-        "of string, times double, budget long, per_block double, parts long")
+        [(k, i, float(times[k]), int(round(times[k] * t)), float(weights[k] * block_tokens), max(1, n // ORDERED_TOGETHER))
+         for i, (k, (t, n)) in enumerate(totals.items())],
+        "of string, number int, times double, budget long, per_block double, parts long")
     dealt = (sized.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of"))).drop("of")
              .withColumn("epoch", F.explode(F.sequence(F.lit(0), (F.ceil(F.col("times") - 1e-9) - 1).cast("int"))))
              .withColumn("order", F.xxhash64("doc_id", "epoch", F.lit(seed)))
              .withColumn("part", F.pmod("order", "parts")))
     # tokens before a document: those of earlier parts of the permutation, then those within its part
-    key = ["source", "epoch", "part"]
+    key = ["number", "epoch", "part"]
     before = (dealt.groupBy(*key).agg(F.sum("tokens").alias("here"))
-              .withColumn("before", F.sum("here").over(Window.partitionBy("source").orderBy("epoch", "part")) - F.col("here"))
-              .select(*(F.col(c).alias(f"_{c}") for c in key), "before"))
+              .withColumn("before", F.sum("here").over(Window.partitionBy("number").orderBy("epoch", "part")) - F.col("here"))
+              .select(*key, "before"))
     within = Window.partitionBy(*key).orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = (dealt.withColumn("upto", F.sum("tokens").over(within) - F.col("tokens"))
-              .join(before, F.col("source").eqNullSafe(F.col("_source")) & (F.col("epoch") == F.col("_epoch"))
-                    & (F.col("part") == F.col("_part")))
+              .join(before, key)
               .withColumn("at", F.col("before") + F.col("upto"))
               .where((F.col("epoch") == 0) | (F.col("at") < F.col("budget"))))
-    return placed.select("doc_id", "source", "epoch", F.floor(F.col("at") / F.col("per_block")).alias("block"), "tokens")
+    return placed.select("doc_id", "source", "epoch", F.floor(F.col("at") / F.col("per_block")).alias("block"), "tokens",
+                         "order", "document")
 
 
 def mix_sources(spark: SparkSession, source: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.llm.language_id import recognized, train
 from clicktrail.llm.line_runs import delete_repeated_runs
-from clicktrail.llm.mixing import mix
+from clicktrail.llm.mixing import mix_documents
 from clicktrail.llm.packing import packed_documents
 from clicktrail.llm.similarity_join import similar_groups
 from clicktrail.plans.workspace import run_dir
@@ -32,16 +32,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones."""
+    """Keep the document with the smallest id of each group of similar ones, and one of repeated
+    rows: those with the same doc_id and text."""
     kept = similar_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def mix_by_temperature(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Lay the documents out in mixed blocks; those of small sources come up to twice."""
-    places = mix(docs, max_repeats=MAX_REPEATS).select("doc_id", "epoch", "block")
-    return (docs.join(places, "doc_id").repartitionByRange("block", F.xxhash64("doc_id", "epoch"))
-            .sortWithinPartitions("block", F.xxhash64("doc_id", "epoch")).select(*docs.columns))
+    mixed = mix_documents(docs, max_repeats=MAX_REPEATS)
+    return (mixed.repartitionByRange("block", F.xxhash64("doc_id", "epoch"))
+            .sortWithinPartitions("block", F.xxhash64("doc_id", "epoch")).select("document.*"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
