@@ -191,14 +191,24 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double, n_languages long")
 
 
+def _with_letters(texts: pa.Array) -> np.ndarray:
+    """Whether each text has a letter."""
+    found = [np.zeros(0, bool)]
+    for _, letters, _, starts in _parts(texts):
+        found.append(np.diff(np.append(0, np.cumsum(letters > 0))[starts]) > 0)
+    return np.concatenate(found)
+
+
 def recognized(docs: DataFrame, model: Model) -> DataFrame:
-    """The documents, whole rows, whose language can be told."""
+    """The documents, whole rows, that can be in a language.  Only texts without letters are rejected
+    (null texts too): any text with letters gets some label, and is kept if nothing was learned."""
     def keep(batches):
         for batch in small_batches(batches):
-            known = _labelled(batch.column(batch.schema.get_field_index("text")), model).sum(1) > 0
+            texts = batch.column(batch.schema.get_field_index("text"))
+            known = _labelled(texts, model).sum(1) > 0 if model.languages else _with_letters(texts)
             yield batch.filter(pa.array(known))
 
-    return docs.mapInArrow(keep, docs.schema) if model.languages else docs.limit(0)
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def held_out() -> Column:

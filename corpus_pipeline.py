@@ -21,7 +21,7 @@ MAX_REPEATS = 2.0
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Drop documents in no known language: those without text or letters."""
+    """Drop documents in no language: those without text or letters."""
     return recognized(docs, train(docs))
 
 

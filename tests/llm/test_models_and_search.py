@@ -30,6 +30,8 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert (found[103].lang_pred, found[103].n_languages) == ("aa", 2) and 0.6 < found[103].score < 0.8
     assert {r.doc_id for r in language_id.recognized(docs, model).collect()} == {*range(30), 103}
     assert language_id.identify(docs.limit(0), model).count() == 0
+    unlabelled = language_id.train(docs)
+    assert {r.doc_id for r in language_id.recognized(docs, unlabelled).collect()} == {*range(30), 103}
 
 
 def test_switching_costs():
