@@ -72,7 +72,7 @@ def _shortest_blocks(docs: DataFrame, min_words: int) -> DataFrame:
         return F.struct(i.alias("line"), n.alias("n_lines"), F.get(F.get(blocks, level), i).alias("first"),
                         F.get(F.get(blocks, level), i + n - _power_of_two(level)).alias("last"))
 
-    df = (docs.where("text is not null").select("doc_id", _named_blocks(levels).alias("blocks"))
+    df = (docs.where("doc_id is not null and text is not null").select("doc_id", _named_blocks(levels).alias("blocks"))
           .select("doc_id", "blocks", F.transform(F.get(blocks, F.lit(0)), lambda _, i: lengthened(i)).alias("lengths"))
           .select("doc_id", F.flatten(F.transform("lengths", from_line)).alias("shortest"))
           .select("doc_id", F.explode_outer("shortest").alias("s")))
@@ -104,7 +104,8 @@ def delete_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
 
     Copies are found in the order of doc_id, then line; lines are equal if all their characters
     are.  A null text stays null with no lines, an empty text is one empty line.  Repeated rows
-    with one doc_id count as one document.
+    with one doc_id count as one document.  Rows without a doc_id have no place in that order: they
+    stay as they are, and nothing counts as a copy of them.
     """
     runs = (repeated_runs(docs, min_words).groupBy("doc_id")
             .agg(F.sort_array(F.collect_list(F.struct("first_line", "last_line"))).alias("_runs")))

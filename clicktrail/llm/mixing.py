@@ -75,7 +75,7 @@ def mix(docs: DataFrame, max_repeats: float | None = MAX_REPEATS, target_entropy
 
     Every document appears in epoch 0, and again in each later epoch that its source reaches;
     the last epoch of a source may be partial.  Sort by block to read the mix.  Documents without
-    a source form a source of their own.  An empty table gives an empty mix.
+    a source form a source of their own; those without a doc_id take part like all others.  An empty table gives an empty mix.
     """
     return mix_documents(docs, max_repeats, target_entropy, block_tokens, seed).drop("order", "document")
 
@@ -97,7 +97,8 @@ def mix_documents(docs: DataFrame, max_repeats: float | None = MAX_REPEATS, targ
         "of string, number int, times double, budget long, per_block double, parts long")
     dealt = (sized.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of"))).drop("of")
              .withColumn("epoch", F.explode(F.sequence(F.lit(0), (F.ceil(F.col("times") - 1e-9) - 1).cast("int"))))
-             .withColumn("order", F.xxhash64("doc_id", "epoch", F.lit(seed)))
+             # documents without an id are told apart by their text
+             .withColumn("order", F.xxhash64(F.coalesce("doc_id", F.xxhash64("document.text")), "epoch", F.lit(seed)))
              .withColumn("part", F.pmod("order", "parts")))
     # tokens before a document: those of earlier parts of the permutation, then those within its part
     key = ["number", "epoch", "part"]

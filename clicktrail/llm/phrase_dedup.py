@@ -138,7 +138,7 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
 
     A byte goes if it lies in 200 bytes of one document that also start anywhere else, in the same
     document too, as the documents were before any removal.  A null or empty text has no bytes.
-    What is kept may end inside a character.
+    What is kept may end inside a character.  Rows without a doc_id are left out and count as no copy.
     """
     return find_repeats(docs, byte_items, WINDOW_BYTES, ANCHOR_BYTES, repeated_strings, "uint8", _without_repeats,
                         "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary", BUCKET_BYTES)

@@ -117,6 +117,7 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
 
     A word goes if it lies in 13 consecutive words that also stand in a document with a smaller
     doc_id, as the documents were before any removal.  A null or empty text has no words.
+    Rows without a doc_id come before or after no other: they are left out and count as no copy.
     """
     return find_repeats(docs, word_items, WINDOW_WORDS, ANCHOR_WORDS, smallest_owners, "int64", _without_repeats,
                         "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string")

@@ -33,16 +33,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Keep the document with the smallest id of each group of similar ones, and one of repeated
-    rows: those with the same doc_id and text."""
+    rows: those with the same doc_id and text.  Rows without a doc_id are compared with nothing and stay."""
     kept = similar_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    known = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    return known.unionByName(docs.where("doc_id is null"))
 
 
 def mix_by_temperature(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Lay the documents out in mixed blocks; those of small sources come up to twice."""
     mixed = mix_documents(docs, max_repeats=MAX_REPEATS)
-    return (mixed.repartitionByRange("block", F.xxhash64("doc_id", "epoch"))
-            .sortWithinPartitions("block", F.xxhash64("doc_id", "epoch")).select("document.*"))
+    return (mixed.repartitionByRange("block", F.xxhash64("order"))
+            .sortWithinPartitions("block", F.xxhash64("order")).select("document.*"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:

@@ -27,3 +27,10 @@ def test_mixing_places_each_row_once_an_epoch(spark):
     mixed = corpus_pipeline.mix_by_temperature(spark, docs, "")
     assert mixed.columns == docs.columns
     assert Counter(mixed.collect()) == Counter(docs.collect())
+
+
+def test_rows_without_an_id_stay(spark):
+    rows = [(i, made_up(i, 60), "web") for i in range(4)] + [(None, made_up(i, 60), "web") for i in (1, 1, 7)]
+    docs = documents(spark, rows)
+    for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.drop_near_copies, corpus_pipeline.mix_by_temperature):
+        assert Counter(stage(spark, docs, "").collect()) == Counter(docs.collect())

@@ -129,6 +129,18 @@ def test_whole_line_runs_go(spark):
     assert found[1] == ("", 2)
 
 
+def test_rows_without_an_id(spark, docs, texts):
+    """Made-up rows whose texts also stand in rows with an id.  Operators that answer by doc_id leave them
+    out; line runs keeps them whole.  The other rows' results stay the same."""
+    nameless = docs.where("doc_id in (0, 2)").selectExpr("cast(null as long) as doc_id", "text", "bucket", "part")
+    for operator in (word_repeats.remove_earlier_passages, phrase_dedup.remove_repeated_strings, similarity_join.similar_groups):
+        assert sorted(operator(docs.unionByName(nameless)).collect()) == sorted(operator(docs).collect())
+    found = line_runs.delete_repeated_runs(docs.unionByName(nameless)).select("doc_id", "text", "n_removed_lines")
+    assert Counter(found.where("doc_id is null").collect()) == Counter({(None, texts[0], 0): 1, (None, texts[2], 0): 1})
+    alone = line_runs.delete_repeated_runs(docs).select("doc_id", "text", "n_removed_lines")
+    assert Counter(found.where("doc_id is not null").collect()) == Counter(alone.collect())
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     for result in (word_repeats.remove_earlier_passages(none), phrase_dedup.remove_repeated_strings(none),
