@@ -1,9 +1,8 @@
-"""Remove passages that an earlier document already has, with suffix trees over words.
+"""Remove passages that an earlier document already has, by sorting windows of words.
 
-All suffixes of a task's segments form one suffix tree, built in pieces: suffixes are split by
-their first words, and a prefix is made longer only where too many suffixes share it, so every
-piece fits in memory.  The internal nodes of a piece that lie at least a window deep are the
-repeated passages; each knows the smallest doc_id below it.
+The windows of a task's segments are split by their first words, and a prefix is made longer only
+where too many windows share it, so every group fits in memory.  A group is sorted by whole
+windows; equal ones are a repeated passage, which knows the smallest doc_id that has it.
 """
 
 from __future__ import annotations
@@ -57,7 +56,7 @@ def subtrees(words: np.ndarray, suffixes: np.ndarray, depth: int, limit: int = S
 
 
 def deep_nodes(words: np.ndarray, suffixes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes in order, and where each node at this depth begins among them."""
+    """The suffixes ordered by their first ``depth`` words, and where each run of equal ones begins."""
     columns = [words[suffixes + i].astype(np.uint64) for i in range(depth)]
     if depth % 2:
         columns.append(np.zeros(len(suffixes), np.uint64))
