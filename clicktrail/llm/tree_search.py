@@ -3,7 +3,8 @@
 A sample of the vectors shapes the tree: k-means splits it into branches, and each branch again
 until a leaf holds few.  Every vector then goes down to its leaf.  A query walks the tree with a
 priority queue, always opening the branch whose centre is nearest.  How many leaves it visits is
-calibrated: queries with known neighbours raise the number until they find enough of them.
+calibrated: queries with known neighbours raise the number until they find enough of them.  A
+query whose leaves hold too few rows goes on to further ones.
 """
 
 from __future__ import annotations
@@ -81,13 +82,15 @@ def leaf_of(tree: Node, rows: np.ndarray) -> np.ndarray:
     return found
 
 
-def best_leaves(tree: Node, query: np.ndarray, n: int) -> list[int]:
-    """The first n leaves that a best-bin-first walk reaches."""
-    queue, count, found = [(0.0, 0, tree)], 1, []
-    while queue and len(found) < n:
+def best_leaves(tree: Node, query: np.ndarray, n: int, held: np.ndarray | None = None, least: int = 0) -> list[int]:
+    """The first n leaves that a best-bin-first walk reaches, and more until they hold ``least`` rows;
+    ``held`` has the rows of every leaf."""
+    queue, count, found, rows = [(0.0, 0, tree)], 1, [], 0
+    while queue and (len(found) < n or rows < least):
         _, _, node = heapq.heappop(queue)
         if node.leaf >= 0:
             found.append(node.leaf)
+            rows += int(held[node.leaf]) if held is not None else 0
             continue
         for child, score in zip(node.children, (node.centres @ query).tolist()):
             heapq.heappush(queue, (-score, count, child))
@@ -140,7 +143,7 @@ def calibrate(tree: Node, leaves: int, indexed: DataFrame, queries: pa.Table, k:
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, target: float = TARGET_RECALL,
             sample: int = SAMPLE) -> DataFrame:
     """For each query about its k rows with the largest inner product, other than itself:
-    query_id, rank (from 1), vec_id, score.
+    query_id, rank (from 1), vec_id, score.  Fewer than k only if there are no more rows.
 
     Scores are exact, ties go to the smaller vec_id.  Vectors that are null, zero or hold null or
     non-finite components take no part; all others must have one length.  The tree is shaped by at
@@ -169,9 +172,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, target:
     step = max(1, sampled.num_rows // CALIBRATION)
     visits = calibrate(tree, leaves, indexed, sampled.take(np.arange(0, sampled.num_rows, step)[:CALIBRATION]), k, target)
 
+    held = np.zeros(leaves, np.int64)
+    for row in indexed.groupBy("leaf").count().collect():
+        held[row["leaf"]] = row["count"]
+
     def route(batches):
         for batch in batches:
-            found = [best_leaves(tree, v, visits) for v in matrix(batch.column(1))]
+            # one row more than asked for, since a query is not its own neighbour
+            found = [best_leaves(tree, v, visits, held, k + 1) for v in matrix(batch.column(1))]
             at = np.repeat(np.arange(len(found)), [len(f) for f in found])
             yield pa.RecordBatch.from_arrays(
                 [*(c.take(pa.array(at)) for c in batch.columns), pa.array(np.concatenate(found).astype(np.int64))],

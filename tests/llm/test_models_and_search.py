@@ -158,3 +158,13 @@ def test_tree_search_finds_most_neighbours(spark):
         hits += len(set(np.lexsort((np.arange(3000), -scores))[:10]) & set(found.vec_id[found.query_id == q]))
     assert hits >= 0.9 * 10 * 150
     assert tree_search.nearest(frame.limit(0), frame.limit(0)).count() == 0
+
+
+def test_queries_in_small_clusters_get_all_neighbours(spark):
+    """Made-up tight clusters, one of them with fewer rows than neighbours are asked for."""
+    sizes = [40] * 7 + [5]
+    rng = np.random.default_rng(0)
+    rows = np.concatenate([10 * np.eye(8)[i] + rng.normal(size=(n, 8)) / 100 for i, n in enumerate(sizes)])
+    frame = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<float>")
+    found = tree_search.nearest(frame, frame.where("vec_id % 20 = 0 or vec_id >= 280"), k=20).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in found} == {q: 20 for q in [*range(0, 280, 20), *range(280, 285)]}
