@@ -20,6 +20,7 @@ from clicktrail.sources.conform import table_path
 SEQUENCE_LENGTH = 4096
 END_ID = 1
 RANKED_TOGETHER = 5_000
+BATCH_BYTES = 1 << 20
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -41,7 +42,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_LENGT
 
 def _cut(batches, tokenizer: str, size: int):
     encoder = word_tokenizer(tokenizer)
-    for batch in small_batches(batches):
+    for batch in small_batches(batches, limit=BATCH_BYTES):
         ids, first = encoder.encode(batch.column(1))
         ids = ids.astype("<u4")
         rows = []

@@ -14,7 +14,7 @@ import pyarrow as pa
 
 from clicktrail.llm.text_arrays import concatenated, utf8, word_spans
 
-REMEMBERED_WORDS = 1_200_000
+REMEMBERED_WORDS = 300_000
 PUNCTUATION = ".,;:!?"
 
 
