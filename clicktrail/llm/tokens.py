@@ -52,7 +52,8 @@ class WordTokenizer:
 
     def _ids_of_words(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word as packed 32-bit numbers.  Closing punctuation after letters is a
-        token run of its own, so a new word is looked up without it."""
+        token run of its own, so a new word is looked up without it.  That does not hold where a
+        letter's lower case ends in a mark that joins the punctuation, as with a dotted capital I."""
         known = self.known
         found = [known.get(w) for w in words]
         new = [i for i, ids in enumerate(found) if ids is None]
@@ -60,7 +61,8 @@ class WordTokenizer:
         for i in new:
             word = words[i].decode().strip(" \t\n\v\f\r")
             stem = word.rstrip(PUNCTUATION)
-            parts.append((stem.lower() if stem.isascii() else stem, word[len(stem):]) if stem.isalpha() else (word, ""))
+            apart = stem.isalpha() and stem.lower().isalpha()
+            parts.append((stem.lower() if stem.isascii() else stem, word[len(stem):]) if apart else (word, ""))
         missing = list({p for pair in parts for p in pair if p not in known})
         encoded = self.tokenizer.encode_batch(missing, add_special_tokens=False)
         fresh = dict(zip(missing, (array("I", e.ids).tobytes() for e in encoded)))

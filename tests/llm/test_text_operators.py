@@ -4,8 +4,10 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -96,6 +98,22 @@ def test_packed_pieces_hold_the_tokens(docs, texts):
     assert len(ends) <= -(-sum(length.values()) // 256) + 2
 
 
+def test_token_ids_and_cuts_are_the_tokenizers_own(spark, texts):
+    """Made-up words of letters that change length in lower case, marks and punctuation."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    rng = random.Random(5)
+    odd = {100 + i: " ".join("".join(rng.choice("İIıßẞéE\u0301\u0307Σaz9.,;:!?-'") for _ in range(rng.randint(1, 5))) for _ in range(40))
+           for i in range(200)}
+    expected = set()
+    for i, t in {**texts, **odd}.items():
+        ids = np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [1], "<u4")
+        expected |= {(i, k, at, len(ids[at:at + 64]), zlib.crc32(ids[at:at + 64].tobytes())) for k, at in enumerate(range(0, len(ids), 64))}
+    rows = spark.createDataFrame(list({**texts, **odd}.items()), "doc_id long, text string")
+    found = packing.tokenized_pieces(rows, path, 64).collect()
+    assert {tuple(r) for r in found} == expected and len(found) == len(expected)
+
+
 def test_later_line_runs_go(spark):
     """Made-up lines of twenty words."""
     line = {c: " ".join(f"{c}{i}" for i in range(20)) for c in "abcdefgh"}
