@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.llm.vectors import best_rows, is_finite_vector, matrix, top_of
+from clicktrail.llm.vectors import best_rows, matrix, of_usual_length, top_of
 from clicktrail.plans.workspace import run_dir
 from clicktrail.sources.conform import table_path
 
@@ -99,20 +99,28 @@ def best_leaves(tree: Node, query: np.ndarray, n: int, held: np.ndarray | None =
 
 
 def _score(rows: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    """The k best rows of each query among these rows."""
+    """The k best rows of each query among these rows, with the place of each (``at``)."""
     ids, asked = rows["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
     vectors, wanted = matrix(rows["embedding"]), matrix(queries["embedding"])
     out: list[tuple[np.ndarray, ...]] = []
+    if len(ids) and len(asked):
+        _, alike = np.unique(vectors, axis=0, return_inverse=True)
+        longest = np.sqrt((vectors ** 2).sum(1).max())
+        # products are summed in an order that depends on the block; this is more than they can differ by
+        slack = 1e-15 * vectors.shape[1] * longest * np.sqrt((wanted ** 2).sum(1))
     for start in range(0, len(asked) if len(ids) else 0, 512):
-        # one sum per pair in a fixed order, so a pair scores the same in any block
         for q, scores in zip(range(start, len(asked)), wanted[start:start + 512] @ vectors.T):
-            scores[ids == asked[q]] = -np.inf
-            best = top_of(scores, ids, k)
-            best = best[scores[best] > -np.inf]
-            exact = np.array([math.fsum(x) for x in vectors[best] * wanted[q]])
-            out.append((np.full(len(best), asked[q]), ids[best], exact))
-    columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
-    return pa.table(columns, names=["query_id", "vec_id", "score"])
+            others = np.flatnonzero(ids != asked[q])
+            scores = scores[others]
+            if len(scores) > k:
+                others = others[scores >= np.partition(scores, len(scores) - k)[len(scores) - k] - 2 * slack[q]]
+            _, one, which = np.unique(alike[others], return_index=True, return_inverse=True)
+            exact = np.array([math.fsum(x) for x in vectors[others[one]] * wanted[q]])[which]
+            best = top_of(exact, ids[others], k)
+            out.append((np.full(len(best), asked[q]), ids[others[best]], exact[best], others[best]))
+    empty = np.zeros(0, np.int64)
+    columns = [np.concatenate(c) for c in zip(*out)] if out else [empty, empty, np.zeros(0), empty]
+    return pa.table(columns, names=["query_id", "vec_id", "score", "at"])
 
 
 SCORED = "query_id long, vec_id long, score double"
@@ -122,13 +130,12 @@ def _true_neighbours(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame
     """The exact neighbours of a few queries, with their leaves."""
     def search(batches):
         for batch in batches:
-            table = pa.Table.from_batches([batch])
-            found = _score(table, queries, k)
-            leaves = dict(zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()))
-            yield from found.append_column("leaf", pa.array([leaves[i] for i in found["vec_id"].to_pylist()], pa.int64())).to_batches()
+            found = _score(pa.Table.from_batches([batch]), queries, k)
+            leaves = batch.column(2).take(found["at"].combine_chunks())
+            yield from found.drop_columns("at").append_column("leaf", leaves).to_batches()
 
     found = vectors.select("vec_id", "embedding", "leaf").mapInArrow(search, SCORED + ", leaf long")
-    return best_rows(found, k).join(found.select("query_id", "vec_id", "leaf"), ["query_id", "vec_id"])
+    return best_rows(found, k, "leaf")
 
 
 def calibrate(tree: Node, leaves: int, indexed: DataFrame, queries: pa.Table, k: int, target: float) -> int:
@@ -145,15 +152,17 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, target:
     """For each query about its k rows with the largest inner product, other than itself:
     query_id, rank (from 1), vec_id, score.  Fewer than k only if there are no more rows.
 
-    Scores are exact, ties go to the smaller vec_id.  Vectors that are null, zero or hold null or
-    non-finite components take no part; all others must have one length.  The tree is shaped by at
-    most about ``sample`` vectors and calibrated on 200 of them; every row is indexed.
+    Scores are exact, ties go to the smaller vec_id.  Vectors that are null, zero, hold null or
+    non-finite components or have an unusual length take no part, nor do rows without a vec_id.
+    Repeated rows are all found, but asked for once, and a query never finds rows of its own vec_id.
+    The tree is shaped by at most about ``sample`` vectors and calibrated on 200 of them; every row
+    is indexed.
     """
     spark = vectors.sparkSession
-    def usable(table: DataFrame) -> DataFrame:
-        return (table.select("vec_id", "embedding").where(is_finite_vector("embedding"))
-                .where(F.exists("embedding", lambda x: x != 0)))
-    rows, asked = usable(vectors), usable(queries)
+    some = [table.select("vec_id", "embedding").where("vec_id is not null").where(F.exists("embedding", lambda x: x != 0))
+            for table in (vectors, queries)]
+    rows, asked = of_usual_length(*some)
+    asked = asked.dropDuplicates(["vec_id"])
     total = rows.count()
     drawn = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < F.lit(1_000_000.0 * sample / max(1, total))
     sampled = rows.where(drawn).toArrow().sort_by("vec_id")
@@ -191,7 +200,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, target:
     routed = (asked.mapInArrow(route, "vec_id long, embedding array<float>, leaf long").join(F.broadcast(sizes), "leaf")
               .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1))))
     found = (grouped.drop("groups").groupBy("leaf", "part").cogroup(routed.drop("groups").groupBy("leaf", "part"))
-             .applyInArrow(lambda here, wanted: _score(here, wanted, k), SCORED))
+             .applyInArrow(lambda here, wanted: _score(here, wanted, k).drop_columns("at"), SCORED))
     return best_rows(found, k)
 
 

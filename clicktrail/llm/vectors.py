@@ -15,6 +15,14 @@ def is_finite_vector(column: str) -> Column:
     return x.isNotNull() & (F.size(x) > 0) & ~F.coalesce(bad, F.lit(True))
 
 
+def of_usual_length(vectors: DataFrame, *others: DataFrame) -> list[DataFrame]:
+    """The tables without unusable vectors and without those of another length than most of the
+    first table's (the shorter of equally frequent lengths), since no inner product joins the two."""
+    usable = [table.where(is_finite_vector("embedding")) for table in (vectors, *others)]
+    length = usable[0].agg(F.mode(F.size("embedding"), True)).first()[0] or 0
+    return [table.where(F.size("embedding") == length) for table in usable]
+
+
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The rows as doubles; all must be as long as the first."""
     if isinstance(column, pa.ChunkedArray):
@@ -23,12 +31,12 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(column), -1) if len(column) else np.zeros((0, 0))
 
 
-def best_rows(scored: DataFrame, k: int) -> DataFrame:
+def best_rows(scored: DataFrame, k: int, *more: str) -> DataFrame:
     """The k best of the scored pairs (query_id, vec_id, score) of each query, with their rank; ties
-    go to the smaller vec_id."""
+    go to the smaller vec_id.  ``more`` names further columns to keep."""
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+            .select("query_id", "rank", "vec_id", "score", *more))
 
 
 def top_of(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:

@@ -1,9 +1,11 @@
 """Language labels, mixing, chat format, packing plans and vector search on small, made-up data."""
 
 import hashlib
+import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -148,6 +150,48 @@ def test_exact_search(spark):
     assert not found
 
 
+def test_scores_beyond_doubles_and_longs(spark):
+    """Made-up vectors with components too large for exact doubles, repeated rows and other lengths."""
+    rng = random.Random(8)
+    rows = [(i, [float(np.float32(rng.choice([1.0, 2.5, 1e9, 1e9 + 64, -3e4, 1e20]) * rng.choice([1, 1, -1]))) for _ in range(20)])
+            for i in range(60)] + [(60, [1.0] * 20), (60, [1.0] * 20), (None, [1.0] * 20), (61, [1.0] * 19), (62, [1.0] * 21)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    whole = [(i, [math.floor(x * 256) for x in v]) for i, v in rows if i is not None and len(v) == 20]
+    found = {}
+    for r in exact_search.top_inner_products(frame, frame.where("vec_id % 5 = 0 or vec_id > 60")).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    for q in range(0, 61, 5):
+        query = dict(whole)[q]
+        scores = [(i, min(max(sum(a * b for a, b in zip(query, v)), 1 - 2 ** 63), 2 ** 63 - 1)) for i, v in whole if i != q]
+        assert found.pop(q) == sorted(scores, key=lambda x: (-x[1], x[0]))[:5]
+    assert not found
+    assert exact_search.top_inner_products(frame.limit(0), frame.limit(0)).count() == 0
+
+
+def test_equal_vectors_tie_by_id(spark):
+    """Made-up vectors, 25 of them equal, so that the last ranks are ties."""
+    for seed in range(4):
+        rng = np.random.default_rng(seed)
+        rows = rng.normal(size=(300, 24))
+        rows[rng.choice(300, 25, replace=False)] = 3 * rows[0]
+        rows = rows.astype(np.float32)
+        table = pa.table([np.arange(300), pa.array(rows.tolist(), pa.list_(pa.float32()))], names=["vec_id", "embedding"])
+        found = tree_search._score(table, table, 20).to_pandas()
+        wide = rows.astype(float)
+        for q in range(300):
+            scores = np.array([math.fsum(x) for x in wide * wide[q]])
+            scores[q] = -np.inf
+            assert found.vec_id[found.query_id == q].tolist() == np.lexsort((np.arange(300), -scores))[:20].tolist()
+
+
+def test_tree_search_skips_other_lengths(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(30)] + [(30, [1.0]), (31, [1.0, 2.0, 3.0]), (None, [9.0, 9.0]), (3, [3.0, 1.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = tree_search.nearest(frame, frame, k=3).orderBy("query_id", "rank").collect()
+    assert {r.query_id for r in found} == set(range(30))
+    assert [r.vec_id for r in found if r.query_id == 29] == [28, 27, 26]
+
+
 def test_tree_search_finds_most_neighbours(spark):
     rows, frame = vectors(spark, 3000)
     found = tree_search.nearest(frame, frame.where("vec_id % 20 = 0"), k=10).toPandas()
