@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.llm.text_arrays import small_batches, utf8
+from clicktrail.llm.worker_memory import per_task
 from clicktrail.sources.conform import table_path
 
 UNKNOWN = "und"
@@ -105,7 +106,7 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Model
     share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, per_language / n)))) if sizes else None
     if share is not None:
         labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
-    rows = labelled.mapInArrow(_count, "lang string, bin long, n long").groupBy("lang", "bin").agg(F.sum("n").alias("n"))
+    rows = labelled.mapInArrow(per_task(_count), "lang string, bin long, n long").groupBy("lang", "bin").agg(F.sum("n").alias("n"))
     counted = rows.toPandas()
     languages = sorted(sizes)
     counts = np.zeros((FEATURES + len(SCRIPTS), len(languages)))
@@ -188,7 +189,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     if not model.languages:
         return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
                            F.lit(0).cast("long").alias("n_languages"))
-    return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double, n_languages long")
+    return docs.select("doc_id", "text").mapInArrow(per_task(predict), "doc_id long, lang_pred string, score double, n_languages long")
 
 
 def _with_letters(texts: pa.Array) -> np.ndarray:
@@ -208,7 +209,7 @@ def recognized(docs: DataFrame, model: Model) -> DataFrame:
             known = _labelled(texts, model).sum(1) > 0 if model.languages else _with_letters(texts)
             yield batch.filter(pa.array(known))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.mapInArrow(per_task(keep), docs.schema)
 
 
 def held_out() -> Column:

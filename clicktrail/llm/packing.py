@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from clicktrail.llm import best_fit
 from clicktrail.llm.text_arrays import small_batches
 from clicktrail.llm.tokens import word_tokenizer
+from clicktrail.llm.worker_memory import per_task
 from clicktrail.plans.workspace import run_dir
 from clicktrail.sources.conform import table_path
 
 SEQUENCE_LENGTH = 4096
 END_ID = 1
 RANKED_TOGETHER = 5_000
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 2 << 20
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -37,7 +38,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_LENGT
     start (ids of the document before the piece), length, and the CRC-32 of the piece's ids as
     little-endian 32-bit numbers.
     """
-    return docs.select("doc_id", "text").mapInArrow(partial(_cut, tokenizer=tokenizer, size=size), PIECES)
+    return docs.select("doc_id", "text").mapInArrow(per_task(partial(_cut, tokenizer=tokenizer, size=size)), PIECES)
 
 
 def _cut(batches, tokenizer: str, size: int):

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicktrail.llm.worker_memory import per_group
+
 BUCKET_BYTES = 3 << 20
 PART_BYTES = 1 << 25
 
@@ -62,8 +64,8 @@ def shared_keys(buckets: DataFrame, keys_of: Callable[[pa.Table], np.ndarray], b
         found = [np.intersect1d(row, common, assume_unique=True).astype(np.uint64) | part for row in rows]
         return pa.table([table["bucket"], pa.array([x.tobytes() for x in found], pa.binary())], names=["bucket", "keys"])
 
-    sent = buckets.groupBy("bucket").applyInArrow(send, "bucket long, part long, keys binary")
-    return sent.groupBy("part").applyInArrow(compare, "bucket long, keys binary")
+    sent = buckets.groupBy("bucket").applyInArrow(per_group(send), "bucket long, part long, keys binary")
+    return sent.groupBy("part").applyInArrow(per_group(compare), "bucket long, keys binary")
 
 
 def received(table: pa.Table) -> np.ndarray:

@@ -14,7 +14,9 @@ import pyarrow as pa
 
 from clicktrail.llm.text_arrays import concatenated, utf8, word_spans
 
-REMEMBERED_WORDS = 300_000
+# Encoded stems, and words ready with their punctuation, that a worker keeps during a task.
+REMEMBERED_STEMS = 500_000
+REMEMBERED_WORDS = 200_000
 PUNCTUATION = ".,;:!?"
 
 
@@ -26,7 +28,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str | bytes, bytes] = {}
+        self.forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = utf8(texts)
@@ -48,14 +50,14 @@ class WordTokenizer:
 
     def forget(self) -> None:
         """Free the words remembered so far: a Python worker outlives its tasks."""
-        self.known = {}
+        self.stems: dict[str, bytes] = {}
+        self.words: dict[bytes, bytes] = {}
 
     def _ids_of_words(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word as packed 32-bit numbers.  Closing punctuation after letters is a
         token run of its own, so a new word is looked up without it.  That does not hold where a
         letter's lower case ends in a mark that joins the punctuation, as with a dotted capital I."""
-        known = self.known
-        found = [known.get(w) for w in words]
+        found = [self.words.get(w) for w in words]
         new = [i for i, ids in enumerate(found) if ids is None]
         parts = []
         for i in new:
@@ -63,19 +65,18 @@ class WordTokenizer:
             stem = word.rstrip(PUNCTUATION)
             apart = stem.isalpha() and stem.lower().isalpha()
             parts.append((stem.lower() if stem.isascii() else stem, word[len(stem):]) if apart else (word, ""))
-        missing = list({p for pair in parts for p in pair if p not in known})
+        missing = list({p for pair in parts for p in pair if p not in self.stems})
         encoded = self.tokenizer.encode_batch(missing, add_special_tokens=False)
-        fresh = dict(zip(missing, (array("I", e.ids).tobytes() for e in encoded)))
-        room = len(known) + len(fresh) + len(new) <= REMEMBERED_WORDS
+        stems = dict(zip(missing, (array("I", e.ids).tobytes() for e in encoded)))
+        if len(self.stems) + len(stems) <= REMEMBERED_STEMS:
+            self.stems.update(stems)
         for i, (stem, rest) in zip(new, parts):
-            ids = known[stem] if stem in known else fresh[stem]
+            ids = self.stems.get(stem) or stems.get(stem, b"")
             if rest:
-                ids += known[rest] if rest in known else fresh[rest]
+                ids += self.stems.get(rest) or stems.get(rest, b"")
             found[i] = ids
-            if room:
-                known[words[i]] = ids
-        if room:
-            known.update(fresh)
+            if len(self.words) < REMEMBERED_WORDS:
+                self.words[words[i]] = ids
         return found
 
 
