@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.llm.shared_keys import by_part, part_of
 from clicktrail.llm.text_arrays import RangeHashes, mixed, small_batches, utf8, word_spans
+from clicktrail.llm.worker_memory import per_group, per_task
 from clicktrail.operators.common import broadcast_if_bounded
 from clicktrail.plans.workspace import run_dir
 from clicktrail.sources.conform import table_path
@@ -28,7 +29,7 @@ MIN_COUNT = 100
 LONGEST = 5
 TOP = 2_000
 UNKNOWN = "und"
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 WORDS_PER_PART = 2_000_000
 
 # Bytes as the words are compared: A to Z in lower case, and every end of a piece a line break.
@@ -60,7 +61,7 @@ def _block(texts: pa.Array) -> tuple[int, bytes, bytes, bytes]:
     starts, ends, first = word_spans(data, offsets)
     if not len(starts):
         return 0, b"", b"", b""
-    ended = np.cumsum((data >= 10) & (data <= 13))[starts]
+    ended = np.cumsum((data >= 10) & (data <= 13), dtype=np.int32)[starts]
     apart = np.append(False, ended[1:] != ended[:-1])
     apart[first[(first > 0) & (first < len(starts))]] = True
     bounds = np.append(0, np.cumsum(ends - starts))
@@ -114,10 +115,16 @@ SENT = {"lang": pa.string(), "part": pa.int64(), "block": pa.int64(), "first": p
 SENT_DDL = "lang string, part long, block long, first long, left binary, right binary, counts binary"
 
 
+def _rows(batch: pa.RecordBatch, *columns: str) -> Iterator[tuple]:
+    """One row at a time, since each holds a whole block."""
+    for i in range(batch.num_rows):
+        yield tuple(batch.column(c)[i].as_py() for c in columns)
+
+
 def _send_words(bits: int):
     def send(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, lang, data, counts in zip(*(batch.column(c).to_pylist() for c in ("block", "lang", "words", "counts"))):
+            for block, lang, data, counts in _rows(batch, "block", "lang", "words", "counts"):
                 if not data:
                     continue
                 words, counts = _split_words(data), np.frombuffer(counts, "<u4")
@@ -144,7 +151,7 @@ def _neighbours(codes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
 def _send_pairs(bits: int):
     def send(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, lang, codes, ids in zip(*(batch.column(c).to_pylist() for c in ("block", "lang", "codes", "ids"))):
+            for block, lang, codes, ids in _rows(batch, "block", "lang", "codes", "ids"):
                 _, _, hashes, left, right, counts = _neighbours(_unpacked(codes), np.frombuffer(ids, np.int64))
                 if not len(hashes):
                     continue
@@ -246,14 +253,14 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int =
         return spark.read.parquet(f"{folder}/{name}")
 
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
-    relation = stored(texts.mapInArrow(_occurrences, "block long, lang string, n long, codes binary, words binary, counts binary"), "words")
+    relation = stored(texts.mapInArrow(per_task(_occurrences), "block long, lang string, n long, codes binary, words binary, counts binary"), "words")
     totals = relation.groupBy("lang").agg(F.sum("n").alias("words"))
     bits = 3 + (int(relation.agg(F.sum("n")).first()[0] or 0) // WORDS_PER_PART).bit_length()
     phrases: list[DataFrame] = []
     for length in range(1, longest + 1):
         words = length == 1
-        sent = relation.mapInArrow((_send_words if words else _send_pairs)(bits), SENT_DDL)
-        counted = stored(sent.groupBy("lang", "part").applyInArrow(_counted(words, min_count), COUNTED_DDL), f"counted-{length}")
+        sent = relation.mapInArrow(per_task((_send_words if words else _send_pairs)(bits)), SENT_DDL)
+        counted = stored(sent.groupBy("lang", "part").applyInArrow(per_group(_counted(words, min_count)), COUNTED_DDL), f"counted-{length}")
         new = counted.where("block is null")
         if words:
             none = F.array().cast("array<bigint>")
@@ -264,7 +271,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int =
             relation = relation.select("block", "lang", "codes", *([] if words else ["ids"]))
             told = counted.where("block is not null").select("block", "slots", "ids")
             relation = stored(relation.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(
-                _kept(words), "block long, lang string, codes binary, ids binary"), f"occurrences-{length}")
+                per_group(_kept(words)), "block long, lang string, codes binary, ids binary"), f"occurrences-{length}")
     return phrases, totals
 
 
