@@ -15,8 +15,10 @@ import pyarrow as pa
 from clicktrail.llm.text_arrays import concatenated, utf8, word_spans
 
 # Encoded stems, and words ready with their punctuation, that a worker keeps during a task.
-REMEMBERED_STEMS = 500_000
-REMEMBERED_WORDS = 200_000
+REMEMBERED_STEMS = 300_000
+REMEMBERED_WORDS = 100_000
+# The tokenizer's own record of a word is large, so only some are held at a time.
+ENCODED_AT_ONCE = 5_000
 PUNCTUATION = ".,;:!?"
 
 
@@ -66,8 +68,10 @@ class WordTokenizer:
             apart = stem.isalpha() and stem.lower().isalpha()
             parts.append((stem.lower() if stem.isascii() else stem, word[len(stem):]) if apart else (word, ""))
         missing = list({p for pair in parts for p in pair if p not in self.stems})
-        encoded = self.tokenizer.encode_batch(missing, add_special_tokens=False)
-        stems = dict(zip(missing, (array("I", e.ids).tobytes() for e in encoded)))
+        stems = {}
+        for i in range(0, len(missing), ENCODED_AT_ONCE):
+            some = missing[i:i + ENCODED_AT_ONCE]
+            stems.update(zip(some, (array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch(some, add_special_tokens=False))))
         if len(self.stems) + len(stems) <= REMEMBERED_STEMS:
             self.stems.update(stems)
         for i, (stem, rest) in zip(new, parts):
