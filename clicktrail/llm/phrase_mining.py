@@ -30,7 +30,7 @@ LONGEST = 5
 TOP = 2_000
 UNKNOWN = "und"
 BLOCK_BYTES = 4 << 20
-WORDS_PER_PART = 2_000_000
+WORDS_PER_PART = 4_000_000
 
 # Bytes as the words are compared: A to Z in lower case, and every end of a piece a line break.
 _BYTES = np.arange(256, dtype=np.uint8)
@@ -255,7 +255,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int =
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
     relation = stored(texts.mapInArrow(per_task(_occurrences), "block long, lang string, n long, codes binary, words binary, counts binary"), "words")
     totals = relation.groupBy("lang").agg(F.sum("n").alias("words"))
-    bits = 3 + (int(relation.agg(F.sum("n")).first()[0] or 0) // WORDS_PER_PART).bit_length()
+    bits = 1 + (int(relation.agg(F.sum("n")).first()[0] or 0) // WORDS_PER_PART).bit_length()
     phrases: list[DataFrame] = []
     for length in range(1, longest + 1):
         words = length == 1
