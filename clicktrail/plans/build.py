@@ -100,6 +100,20 @@ def write_layout(store: TableStore, name: str, df: DataFrame) -> str:
     return store.write(name, df, spread_by=spread, sort_by=sort)
 
 
+def write_layout_changes(store: TableStore, name: str, rows: DataFrame, replaced: DataFrame) -> str:
+    spread, sort = LAYOUT[name]
+    return store.write_changes(name, rows, replaced, spread_by=spread, sort_by=sort)
+
+
+def compact_tables(store: TableStore, min_changes: int = 1) -> list[str]:
+    """Rewrite the stored tables that have at least ``min_changes`` changes in fewer files.
+
+    Rows stay the same; repeating it does nothing.  Returns the names of the rewritten tables.
+    """
+    due = [name for name in TABLE_NAMES if len(store.changes(name)) >= min_changes]
+    return [name for name in due if store.compact(name, *LAYOUT[name])]
+
+
 def build_all(sources: Sources, store: TableStore, cfg: JobConfig) -> DataFrame:
     """Write events_fct, sessions_fct and users_dim; return their stored row counts.
 

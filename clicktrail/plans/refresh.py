@@ -6,10 +6,11 @@ history is recomputed and replaces all of their stored rows in the three tables,
 ids made stale by a late pageview disappear.  users_dim also refreshes users whose profile
 changed after its latest stored change.
 
-Each table is published as a new version only once complete, and events_fct, which holds
-the mark, is published last: a run that stops part way leaves the old mark in place and is
-simply run again, giving the same tables.  Assumes append-only sources; deleted rows or ids
-moved between users need a full build.
+Only the rows of these users are written, as changes that count from their commit on.  After
+``COMPACT_AFTER`` runs the changes are folded into the tables.  events_fct, which holds the mark,
+is changed last: a run that stops part way leaves the old mark in place and is simply run again,
+giving the same tables.  Assumes append-only sources; deleted rows or ids moved between users
+need a full build.
 """
 
 from __future__ import annotations
@@ -20,13 +21,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.config import JobConfig
-from clicktrail.operators.common import for_users, without_users
+from clicktrail.operators.common import for_users
 from clicktrail.operators.funnel import sessions_fct, users_dim
 from clicktrail.functions.time import ntz
-from clicktrail.plans.build import build_events, sessions_for, table_counts, write_layout
+from clicktrail.plans.build import (
+    build_events,
+    compact_tables,
+    sessions_for,
+    table_counts,
+    write_layout,
+    write_layout_changes,
+)
 from clicktrail.sources.conform import Sources
 from clicktrail.sources.store import TableStore
 
+# Reading resolves all changes since the last version, so their number is kept small.
+COMPACT_AFTER = 16
+
 
 def high_water_mark(events_fct: DataFrame) -> DataFrame:
     """One row, ``mark``: the latest non-NULL event time stored (NULL when there is none)."""
@@ -72,23 +83,19 @@ def replace_users(sources: Sources, store: TableStore, active: DataFrame, refres
 
     ``refreshed`` (a superset of ``active``) are the users whose users_dim rows are rebuilt.
     Both are one-column frames of user ids, ideally already stored.  sessions_fct and
-    users_dim are published first and events_fct last.
+    users_dim are changed first and events_fct last.
     """
     scoped = restrict_to_users(sources, active, cfg)
     store.write("sessions_stage", sessions_for(scoped, cfg))
     sessions = store.read("sessions_stage")
     store.write("events_stage", build_events(scoped, sessions, cfg))
     new_events = store.read("events_stage")
-    stored_events = store.read("events_fct")
-    stored_users = store.read("users_dim")
-
-    new_sessions = sessions_fct(sessions, new_events, cfg.funnel)
-    write_layout(store, "sessions_fct",
-                 without_users(store.read("sessions_fct"), active).unionByName(new_sessions))
+    write_layout_changes(store, "sessions_fct", sessions_fct(sessions, new_events, cfg.funnel), active)
     all_sessions = store.read("sessions_fct")
     new_users = users_dim(for_users(sources.users, refreshed), for_users(all_sessions, refreshed), cfg.funnel)
-    write_layout(store, "users_dim", without_users(stored_users, refreshed).unionByName(new_users))
-    write_layout(store, "events_fct", without_users(stored_events, active).unionByName(new_events))
+    write_layout_changes(store, "users_dim", new_users, refreshed)
+    write_layout_changes(store, "events_fct", new_events, active)
+    compact_tables(store, COMPACT_AFTER)
 
 
 def initialize_tables(sources: Sources, store: TableStore, cfg: JobConfig) -> None:

@@ -5,6 +5,11 @@ counts only once the write job has committed it (Spark's ``_SUCCESS`` marker).
 the newest committed version.  So a table is replaced only after its new rows are complete,
 a reader never sees half a write, a job may read a table and write its next version in the
 same plan, and a run that dies part way is simply run again.
+
+Between versions, a run may store only what changed: the new rows of some users, and the list of
+these users, whose older rows no longer count.  Such changes lie in folders of their own beside the
+version, are committed the same way and are resolved when the table is read.  ``compact`` writes the
+resolved rows as the next version.
 """
 
 from __future__ import annotations
@@ -14,13 +19,21 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
+
+from clicktrail.operators.common import USER_SET_BROADCAST_LIMIT, broadcast_if_bounded
 
 _MARKER = "_SUCCESS"
+# Column of stored changes: true in rows that only name a user whose older rows are replaced.
+_REPLACES = "_replaces"
 
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str):
+    """Tables under one folder; changes replace all rows that share a value of ``changes_key``."""
+
+    def __init__(self, spark: SparkSession, root: str, changes_key: str = "user_id"):
         self.spark = spark
+        self.changes_key = changes_key
         self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
@@ -29,13 +42,13 @@ class TableStore:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _candidates(self, name: str) -> list:
+    def _candidates(self, name: str, kind: str = "v") -> list:
         d = self._Path(self.table_dir(name))
         if not self._fs.exists(d):
             return []
         dirs = [st.getPath() for st in self._fs.listStatus(d)
-                if st.isDirectory() and st.getPath().getName().startswith("v")]
-        return sorted(dirs, key=lambda p: p.getName())
+                if st.isDirectory() and st.getPath().getName().startswith(kind)]
+        return sorted(dirs, key=lambda p: p.getName()[1:])
 
     def versions(self, name: str) -> list[str]:
         """Committed versions of a table, oldest first."""
@@ -48,6 +61,13 @@ class TableStore:
                 return p.toString()
         return None
 
+    def changes(self, name: str) -> list[str]:
+        """Committed changes since the current version, oldest first."""
+        current = self.current_path(name)
+        since = current.rsplit("/", 1)[1][1:] if current else ""
+        return [p.toString() for p in self._candidates(name, "c")
+                if p.getName()[1:] > since and self._fs.exists(self._Path(p, _MARKER))]
+
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 
@@ -55,10 +75,26 @@ class TableStore:
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
-        return self.spark.read.parquet(path)
+        stored = self.spark.read.parquet(path)
+        changes = self.changes(name)
+        return self._resolved(stored, changes) if changes else stored
+
+    def _resolved(self, stored: DataFrame, changes: list[str]) -> DataFrame:
+        """The stored rows and those of all changes, without rows that a later change replaces.
+
+        All changes are one scan.  The list of replaced users has one row for each; it is broadcast if
+        its checked size allows, so a heavy user's rows are filtered where they are read.
+        """
+        key = self.changes_key
+        later = (self.spark.read.schema(StructType([*stored.schema, StructField(_REPLACES, BooleanType())])).parquet(*changes)
+                 .withColumn("_run", F.regexp_extract("_metadata.file_path", r"/c([0-9]+-[0-9a-f]+)/[^/]*$", 1)))
+        replaced = later.where(_REPLACES).groupBy(F.col(key).alias("_key")).agg(F.max("_run").alias("_last"))
+        rows = stored.withColumn("_run", F.lit("")).unionByName(later.where(~F.col(_REPLACES)).drop(_REPLACES))
+        found = rows.join(broadcast_if_bounded(replaced, USER_SET_BROADCAST_LIMIT), F.col(key).eqNullSafe(F.col("_key")), "left")
+        return found.where(F.col("_last").isNull() | (F.col("_run") >= F.col("_last"))).select(*stored.columns)
 
-    def _new_version(self, name: str) -> str:
-        return f"{self.table_dir(name)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    def _new_version(self, name: str, kind: str = "v") -> str:
+        return f"{self.table_dir(name)}/{kind}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
     def write(self, name: str, df: DataFrame, spread_by: list[str] | None = None,
               sort_by: list[str] | None = None, folders_by: list[str] | None = None) -> str:
@@ -70,14 +106,27 @@ class TableStore:
         one folder per value.
         """
         path = self._new_version(name)
-        out = df
-        if spread_by:
-            out = out.repartition(*[F.col(c) for c in spread_by])
-        if sort_by:
-            out = out.sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in sort_by])
-        out.write.mode("errorifexists").partitionBy(*(folders_by or [])).parquet(path)
+        _laid_out(df, spread_by, sort_by).write.mode("errorifexists").partitionBy(*(folders_by or [])).parquet(path)
         return path
 
+    def write_changes(self, name: str, rows: DataFrame, replaced: DataFrame, spread_by: list[str] | None = None,
+                      sort_by: list[str] | None = None) -> str:
+        """Let ``rows`` take the place of all rows of the users in ``replaced`` (one column; NULL is one
+        of them).  Only these rows and users are written, in one job, so both count at once."""
+        users = replaced.select(F.col(replaced.columns[0]).alias(self.changes_key)).distinct()
+        changed = (rows.withColumn(_REPLACES, F.lit(False))
+                   .unionByName(users.withColumn(_REPLACES, F.lit(True)), allowMissingColumns=True))
+        path = self._new_version(name, "c")
+        _laid_out(changed, spread_by, sort_by).write.mode("errorifexists").parquet(path)
+        return path
+
+    def compact(self, name: str, spread_by: list[str] | None = None, sort_by: list[str] | None = None) -> bool:
+        """Write a table that has changes as its next version; returns whether it had any."""
+        if not self.changes(name):
+            return False
+        self.write(name, self.read(name), spread_by, sort_by)
+        return True
+
     def append_batch(self, name: str, df: DataFrame, batch_id: int) -> bool:
         """Add the rows of one stream micro-batch to an append-only table, exactly once.
 
@@ -117,6 +166,14 @@ class TableStore:
         return self.read(name).count()
 
 
+def _laid_out(df: DataFrame, spread_by: list[str] | None, sort_by: list[str] | None) -> DataFrame:
+    if spread_by:
+        df = df.repartition(*[F.col(c) for c in spread_by])
+    if sort_by:
+        df = df.sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in sort_by])
+    return df
+
+
 def upsert_by_key(existing: DataFrame, batch: DataFrame, key: list[str] | str) -> DataFrame:
     """Batch rows replace stored rows with the same key; new keys are added; others stay."""
     keys = [key] if isinstance(key, str) else list(key)

@@ -2,7 +2,8 @@
 
 Every micro-batch is first appended, exactly once per batch id, to a stored copy of the raw
 rows received so far.  The users appearing in the batch (NULL as one value) then have their
-rows recomputed from their whole stored history and replaced, as in an incremental refresh.
+rows recomputed from their whole stored history and replaced, as in an incremental refresh;
+only those rows are written.
 A user's rows depend only on that user's events and pageviews, so once the stream is drained
 the tables equal a full build over everything received.  The checkpoint records consumed
 files; after a stop the query resumes there, and a replayed batch is not appended twice.
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicktrail.config import JobConfig
-from clicktrail.operators.common import for_users, without_users
+from clicktrail.operators.common import for_users
 from clicktrail.operators.sessionize import derived_sessions
-from clicktrail.plans.refresh import initialize_tables, replace_users
+from clicktrail.plans.refresh import COMPACT_AFTER, initialize_tables, replace_users
 from clicktrail.sources.conform import Sources, conform
 from clicktrail.sources.schemas import ALL_EVENTS, PAGEVIEWS
 from clicktrail.sources.store import TableStore
@@ -63,9 +64,13 @@ def sessionize_on_arrival(pageviews: DataFrame, store: TableStore, cfg: JobConfi
         received = store.read_batches("received_pageviews", PAGEVIEWS)
         users = _batch_users(store, batch)
         fresh = derived_sessions(conform(for_users(received, users), "pageviews"), cfg.gaps)
-        if store.exists("derived_sessions"):
-            fresh = without_users(store.read("derived_sessions"), users).unionByName(fresh)
-        store.write("derived_sessions", fresh, spread_by=["session_id"], sort_by=["session_start_time"])
+        layout = {"spread_by": ["session_id"], "sort_by": ["session_start_time"]}
+        if not store.exists("derived_sessions"):
+            store.write("derived_sessions", fresh, **layout)
+            return
+        store.write_changes("derived_sessions", fresh, users, **layout)
+        if len(store.changes("derived_sessions")) >= COMPACT_AFTER:
+            store.compact("derived_sessions", **layout)
 
     return _start(pageviews, handle, checkpoint)
 

@@ -1,6 +1,6 @@
 import datetime as dt
 
-from clicktrail.plans.build import build_all, build_tables
+from clicktrail.plans.build import TABLE_NAMES, build_all, build_tables, compact_tables
 from clicktrail.plans.refresh import refresh_tables
 from clicktrail.sources.store import TableStore, upsert_by_key
 from tests import edge_fixture as E
@@ -18,6 +18,38 @@ def test_versions_and_upsert(spark, scratch):
     assert len(store.versions("t")) == 2
 
 
+def test_changes_replace_whole_users(spark, scratch):
+    store = TableStore(spark, scratch)
+    schema = "user_id long, x string"
+    store.write("t", spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "n"), (4, "d")], schema))
+    users = lambda *ids: spark.createDataFrame([(i,) for i in ids], "id long")
+    store.write_changes("t", spark.createDataFrame([(1, "A"), (None, "N")], schema), users(1, None, 2, 1))
+    assert sorted(map(tuple, store.read("t").collect()), key=str) == [(1, "A"), (4, "d"), (None, "N")]
+    store.write_changes("t", spark.createDataFrame([(2, "C"), (5, "e")], schema), users(1, 2, 5))
+    expected = [(2, "C"), (4, "d"), (5, "e"), (None, "N")]
+    assert sorted(map(tuple, store.read("t").collect()), key=str) == expected
+    assert len(store.versions("t")) == 1 and len(store.changes("t")) == 2
+    assert store.compact("t") and not store.compact("t")
+    assert sorted(map(tuple, store.read("t").collect()), key=str) == expected
+    assert len(store.versions("t")) == 2 and store.changes("t") == []
+
+
+def test_refresh_writes_only_active_users(spark, scratch):
+    store = TableStore(spark, scratch)
+    build_all(edge_sources(spark), store, E.CONFIG)
+    versions = {n: store.versions(n) for n in TABLE_NAMES}
+    events = E.EVENTS + [E.ev(109, 2, "web", "13:00:00", "view")]
+    new = sources_of(spark, pageviews=E.PAGEVIEWS, all_events=events, users=E.USERS)
+    refresh_tables(new, store, E.CONFIG).collect()
+    assert stored(store) == frames(build_tables(new, E.CONFIG))
+    for name in TABLE_NAMES:
+        assert store.versions(name) == versions[name]
+        written = spark.read.parquet(*store.changes(name))
+        assert {r.user_id for r in written.collect()} == {2}
+    assert sorted(compact_tables(store)) == sorted(TABLE_NAMES) and compact_tables(store) == []
+    assert stored(store) == frames(build_tables(new, E.CONFIG))
+
+
 def test_append_batch_is_idempotent(spark, scratch):
     store = TableStore(spark, scratch)
     df = spark.createDataFrame([(1,)], "k long")
