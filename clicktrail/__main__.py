@@ -14,9 +14,8 @@ from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 from clicktrail.config import DEFAULT_CONFIG, load_config
-from clicktrail.operators import quality
-from clicktrail.plans.build import build_all
-from clicktrail.plans.jobs import DECLARED_TESTS, source_freshness
+from clicktrail.plans.build import build_all, build_catalog_tables
+from clicktrail.plans.jobs import all_checks, source_freshness
 from clicktrail.plans.refresh import refresh_tables
 from clicktrail.session import get_session
 from clicktrail.sources.conform import catalog_sources, load_sources
@@ -32,7 +31,10 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
         raw = c.add_mutually_exclusive_group(required=True)
         raw.add_argument("--source", help="folder holding one Parquet table per raw source")
         raw.add_argument("--source-schema", help="catalog schema holding one table per raw source")
-        c.add_argument("--target", required=True, help="folder of the stored tables")
+        stored = c.add_mutually_exclusive_group(required=True)
+        stored.add_argument("--target", help="folder of the stored tables")
+        if name == "build":
+            stored.add_argument("--target-schema", help="catalog schema of the stored tables; needs --source-schema")
         if name != "check":
             c.add_argument("--config", help="JSON file with the funnel, limits and mode (see clicktrail.config.load_config)")
             c.add_argument("--mode", choices=["derived", "native"], help="overrides the configuration")
@@ -42,7 +44,10 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
                            help="time at which to judge freshness, in the exports' zone (default: now, UTC)")
         if name == "refresh":
             c.add_argument("--lookback-minutes", type=float, default=0.0)
-    return p.parse_args(argv)
+    args = p.parse_args(argv)
+    if getattr(args, "target_schema", None) and not args.source_schema:
+        p.error("--target-schema needs --source-schema")
+    return args
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -52,14 +57,13 @@ def main(argv: list[str] | None = None) -> None:
         cfg = load_config(args.config) if args.config else cfg
         cfg = replace(cfg, mode=args.mode or cfg.mode, until=args.until or cfg.until)
     spark = get_session(f"clicktrail-{args.command}")
+    if getattr(args, "target_schema", None):
+        build_catalog_tables(spark, args.source_schema, args.target_schema, cfg)
+        return
     sources = load_sources(spark, args.source) if args.source else catalog_sources(spark, args.source_schema, cfg.funnel)
     store = TableStore(spark, args.target)
     if args.command == "check":
-        specs = [(sources.raw(t), t, c, tests) for t, c, tests in DECLARED_TESTS]
-        specs += [(store.read(t), t, k, ("not_null", "unique")) for t, k in
-                  (("events_fct", "event_id"), ("sessions_fct", "session_id"), ("users_dim", "user_id"))
-                  if store.exists(t)]
-        quality.run_tests(specs).show(truncate=False)
+        all_checks(sources, store, args.as_of).show(100, truncate=False)
         source_freshness(sources, args.as_of).show(truncate=False)
         return
     if args.command == "build":

@@ -40,12 +40,14 @@ def native_sessions(sessions: DataFrame, pageviews: DataFrame, gaps: Gaps = Gaps
     """Tracker sessions that have pageviews, with end time, per-user number and look-forward.
 
     Sessions with no timed pageview of the same user and session are dropped (inner join);
-    the index numbers a user's sessions by start time (NULL last), then session id.
+    the index numbers a user's sessions by start time (NULL last), then session id.  The joined
+    sessions are checkpointed, since numbering reads them twice; both sources are read once.
     """
     ends = native_session_ends(pageviews.where(F.col("pageview_time").isNotNull()
                                                & F.col("user_id").isNotNull()))
     s = sessions.join(ends.drop("pageview_count"), ["user_id", "session_id"], "inner")
-    s = sequence_number(s, ["user_id"], "session_start_time", "session_id", out="session_index")
+    kept = [c for c in NATIVE_SESSION_COLUMNS if c in s.columns]
+    s = sequence_number(s.select(*kept).checkpoint(), ["user_id"], "session_start_time", "session_id", out="session_index")
     return (s.withColumn("session_look_forward",
                          look_forward(F.col("session_end_time"), F.col("session_source"), gaps))
             .withColumn("session_id", F.col("session_id").cast("string"))

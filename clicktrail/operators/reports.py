@@ -82,10 +82,7 @@ def session_duration_by_source(sessionized: DataFrame) -> DataFrame:
 
 
 def pageviews_per_session_histogram(sessionized: DataFrame) -> DataFrame:
-    per = (sessionized.groupBy("session_id")
-           .agg(F.first("pageview_source", ignorenulls=True).alias("session_source"),
-                F.count(F.lit(1)).alias("pageview_count")))
-    return per.groupBy("session_source", "pageview_count").agg(F.count(F.lit(1)).alias("sessions"))
+    return session_totals(sessionized).groupBy("session_source", "pageview_count").agg(F.count(F.lit(1)).alias("sessions"))
 
 
 def user_sessions_summary(sessions: DataFrame) -> DataFrame:

@@ -14,8 +14,9 @@ once and feeding each table from the stored one before it.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.config import JobConfig
@@ -29,7 +30,8 @@ from clicktrail.operators.funnel import (
 )
 from clicktrail.operators.native import native_events, native_sessions
 from clicktrail.operators.sessionize import derived_sessions
-from clicktrail.sources.conform import Sources
+from clicktrail.plans.workspace import run_dir
+from clicktrail.sources.conform import Sources, catalog_sources
 from clicktrail.sources.store import TableStore
 
 TABLE_NAMES = ("events_fct", "sessions_fct", "users_dim")
@@ -132,8 +134,19 @@ def build_all(sources: Sources, store: TableStore, cfg: JobConfig) -> DataFrame:
 
 def table_counts(store: TableStore, names=TABLE_NAMES) -> DataFrame:
     """``table_name, row_count`` of stored tables, counted on the executors."""
-    parts = [store.read(n).select(F.lit(n).alias("table_name")) for n in names]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("table_name").agg(F.count(F.lit(1)).cast("long").alias("row_count"))
+    parts = [store.read(n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count") for n in names]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def build_catalog_tables(spark: SparkSession, source_schema: str, target_schema: str, cfg: JobConfig) -> None:
+    """Build the three tables from the tables of one catalog schema and store them in another.
+
+    All sources and their columns are checked before anything is written, and the target's tables are
+    replaced only once all three are complete.  ``target_schema`` must exist.
+    """
+    cfg.funnel.validate()
+    sources = catalog_sources(spark, source_schema, cfg.funnel)
+    store = TableStore(spark, run_dir(spark, "catalog-build"))
+    build_all(sources, store, cfg)
+    for name in TABLE_NAMES:
+        store.read(name).write.mode("overwrite").format("parquet").saveAsTable(f"{target_schema}.{name}")

@@ -7,12 +7,13 @@ write them under a new run folder in the shared ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.config import DEFAULT_CONFIG, JobConfig
+from clicktrail.config import DEFAULT_CONFIG, JobConfig, load_config
 from clicktrail.operators import quality
 from clicktrail.operators.attribution import attribute_events
 from clicktrail.operators.common import dedupe_by_key
@@ -188,6 +189,20 @@ def build_native_users_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     return _build_one(spark, source_dir, "users_dim", "user_id", NATIVE_CFG)
 
 
+def build_sessions_fct_look_forward(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The session table when events shortly after a session's last pageview belong to it too."""
+    return _build_one(spark, source_dir, "sessions_fct", "session_id", replace(CFG, until="look_forward"))
+
+
+def build_from_config(spark: SparkSession, source_dir: str, config_path: str) -> DataFrame:
+    """Build the three tables as a configuration file says and return the session table.  An invalid
+    file is refused before any data is read."""
+    cfg = load_config(config_path)
+    store = TableStore(spark, run_dir(spark, "build_from_config"))
+    build_all(open_sources(spark, source_dir), store, cfg)
+    return store.read("sessions_fct")
+
+
 def build_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     store = TableStore(spark, run_dir(spark, "build_all_tables"))
     return build_all(open_sources(spark, source_dir), store, CFG)
@@ -241,6 +256,8 @@ DECLARED_TESTS = [
     ("pageviews", "event_id", ("not_null", "unique")),
 ]
 
+OUTPUT_KEYS = [("events_fct", "event_id"), ("sessions_fct", "session_id"), ("users_dim", "user_id")]
+
 # Time column whose newest value dates each source.
 FRESHNESS_COLUMNS = {"user_migrations": "time", "users": "last_modified", "sessions": "time",
                      "pageviews": "time", "all_events": "time"}
@@ -261,6 +278,26 @@ def check_output_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     ])
 
 
+def all_checks(src: Sources, store: TableStore, as_of: datetime) -> DataFrame:
+    """Key tests of the sources and of the tables stored so far, and freshness, one row for each check."""
+    specs = [(src.raw(t), t, c, tests) for t, c, tests in DECLARED_TESTS]
+    specs += [(store.read(t), t, c, ("not_null", "unique")) for t, c in OUTPUT_KEYS if store.exists(t)]
+    tests = quality.run_tests(specs).select(F.col("test").alias("check_type"), "table_name", "column_name", "failures", "status")
+    columns = F.create_map(*[F.lit(x) for pair in FRESHNESS_COLUMNS.items() for x in pair])
+    fresh = source_freshness(src, as_of).select(
+        F.lit("freshness").alias("check_type"), F.col("source_table").alias("table_name"),
+        columns[F.col("source_table")].alias("column_name"), F.lit(None).cast("long").alias("failures"),
+        F.coalesce("status", F.lit("warn")).alias("status"))
+    return tests.unionByName(fresh)
+
+
+def run_all_checks(spark: SparkSession, source_dir: str, as_of: datetime = datetime(2026, 3, 30, 12, 0, 0)) -> DataFrame:
+    """Build the tables and report every check on them and on their sources."""
+    src, store = open_sources(spark, source_dir), TableStore(spark, run_dir(spark, "run_all_checks"))
+    build_all(src, store, CFG)
+    return all_checks(src, store, as_of)
+
+
 def check_source_freshness(spark: SparkSession, source_dir: str,
                            as_of: datetime = datetime(2026, 3, 30, 12, 0, 0)) -> DataFrame:
     return source_freshness(open_sources(spark, source_dir), as_of)

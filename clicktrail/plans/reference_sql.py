@@ -105,6 +105,7 @@ SESSIONIZED_EVENTS_SQL = _with("SELECT * FROM att")
 SESSIONIZED_EVENTS_LOOK_FORWARD_SQL = _with("SELECT * FROM att_lf")
 EVENTS_FCT_SQL = _with("SELECT * FROM ef")
 SESSIONS_FCT_SQL = _with("SELECT * FROM sf")
+SESSIONS_FCT_LOOK_FORWARD_SQL = SESSIONS_FCT_SQL.replace("FROM att a", "FROM att_lf a")
 USERS_DIM_SQL = _with("SELECT * FROM ud")
 TABLE_COUNTS_SQL = _with("""SELECT 'events_fct' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ef
 UNION ALL SELECT 'sessions_fct', CAST(count(*) AS BIGINT) FROM sf

@@ -122,7 +122,11 @@ def refresh_tables(sources: Sources, store: TableStore, cfg: JobConfig,
     mark = mark_value(store.read("events_fct"))
     profile_mark = store.read("users_dim").agg(F.max("user_last_updated")).first()[0]
 
-    store.write("active_users_stage", active_users(sources.all_events, mark, lookback))
+    recent = active_users(sources.all_events, mark, lookback)
+    if cfg.mode == "native":
+        # a new tracker session may lie on pageviews that were there before
+        recent = recent.unionByName(active_users(sources.sessions, mark, lookback, "session_start_time")).distinct()
+    store.write("active_users_stage", recent)
     active = store.read("active_users_stage")
     changed = sources.users.select("user_id")
     if profile_mark is not None:

@@ -23,3 +23,27 @@ def test_job_matches_reference_sql(spark, data_dir, export, job, statement):
     folder = os.path.join(data_dir, export)
     expected = normalized_rows(duck(folder).execute(statement).df())
     assert_same_rows(spark_rows(job(spark, folder)), expected)
+
+
+def test_erased_people_are_gone_everywhere(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    tables = {t: spark.read.parquet(f"{folder}/{t}.parquet") for t in person_jobs.USER_COLUMNS}
+    users = [r for r in tables["users"].collect()]
+    # everyone whose address has the ending of some user's, with all ids that merges or identities link
+    ending = next(r.email for r in sorted(users, key=lambda r: r.user_id) if r.email)[-14:].strip().lower()
+    links = [(r.from_user_id, r.to_user_id) for r in tables["user_migrations"].collect()]
+    by_identity = {}
+    for r in users:
+        key = (r.identity or "null").strip().lower()
+        if key != "null":
+            links.append((by_identity.setdefault(key, r.user_id), r.user_id))
+    erased = {r.user_id for r in users if (r.email or "").strip().lower().endswith(ending)}
+    while more := {x for pair in links if erased & set(pair) for x in pair} - erased:
+        erased |= more
+    expected = {}
+    for t, columns in person_jobs.USER_COLUMNS.items():
+        rows = tables[t].select(*columns).collect()
+        gone = sum(any(x in erased for x in r) for r in rows)
+        expected[t] = (gone, len(rows) - gone)
+    found = {r.table_name: (r.rows_removed, r.rows_kept) for r in person_jobs.erase_people(spark, folder, ending).collect()}
+    assert found == expected and found["users"][0] > 0 and found["all_events"][0] > 0

@@ -24,6 +24,7 @@ CASES = [
     (jobs.native_session_ends_job, sql.NATIVE_SESSION_ENDS_SQL),
     (jobs.build_events_fct, sql.EVENTS_FCT_SQL),
     (jobs.build_sessions_fct, sql.SESSIONS_FCT_SQL),
+    (jobs.build_sessions_fct_look_forward, sql.SESSIONS_FCT_LOOK_FORWARD_SQL),
     (jobs.build_users_dim, sql.USERS_DIM_SQL),
     (jobs.build_all_tables, sql.TABLE_COUNTS_SQL),
     (jobs.build_all_tables_native, sql.NATIVE_TABLE_COUNTS_SQL),
