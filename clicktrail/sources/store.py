@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from clicktrail.operators.common import USER_SET_BROADCAST_LIMIT, broadcast_if_bounded
+from clicktrail.operators.common import USER_SET_BROADCAST_LIMIT
 
 _MARKER = "_SUCCESS"
 # Column of stored changes: true in rows that only name a user whose older rows are replaced.
@@ -83,14 +83,17 @@ class TableStore:
         """The stored rows and those of all changes, without rows that a later change replaces.
 
         All changes are one scan.  The list of replaced users has one row for each; it is broadcast if
-        its checked size allows, so a heavy user's rows are filtered where they are read.
+        their number, which the changes' names carry, allows it.  So a heavy user's rows are filtered
+        where they are read.
         """
         key = self.changes_key
         later = (self.spark.read.schema(StructType([*stored.schema, StructField(_REPLACES, BooleanType())])).parquet(*changes)
-                 .withColumn("_run", F.regexp_extract("_metadata.file_path", r"/c([0-9]+-[0-9a-f]+)/[^/]*$", 1)))
+                 .withColumn("_run", F.regexp_extract("_metadata.file_path", r"/c([0-9]+-[0-9a-f]+)-[0-9]+/[^/]*$", 1)))
         replaced = later.where(_REPLACES).groupBy(F.col(key).alias("_key")).agg(F.max("_run").alias("_last"))
         rows = stored.withColumn("_run", F.lit("")).unionByName(later.where(~F.col(_REPLACES)).drop(_REPLACES))
-        found = rows.join(broadcast_if_bounded(replaced, USER_SET_BROADCAST_LIMIT), F.col(key).eqNullSafe(F.col("_key")), "left")
+        if sum(int(path.rsplit("-", 1)[1]) for path in changes) <= USER_SET_BROADCAST_LIMIT:
+            replaced = F.broadcast(replaced)
+        found = rows.join(replaced, F.col(key).eqNullSafe(F.col("_key")), "left")
         return found.where(F.col("_last").isNull() | (F.col("_run") >= F.col("_last"))).select(*stored.columns)
 
     def _new_version(self, name: str, kind: str = "v") -> str:
@@ -116,7 +119,7 @@ class TableStore:
         users = replaced.select(F.col(replaced.columns[0]).alias(self.changes_key)).distinct()
         changed = (rows.withColumn(_REPLACES, F.lit(False))
                    .unionByName(users.withColumn(_REPLACES, F.lit(True)), allowMissingColumns=True))
-        path = self._new_version(name, "c")
+        path = f"{self._new_version(name, 'c')}-{users.count()}"
         _laid_out(changed, spread_by, sort_by).write.mode("errorifexists").parquet(path)
         return path
 
