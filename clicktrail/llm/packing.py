@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.llm import best_fit
 from clicktrail.llm.text_arrays import small_batches
-from clicktrail.llm.tokens import word_tokenizer
+from clicktrail.llm.tokens import WordTokenizer
 from clicktrail.llm.worker_memory import per_task
 from clicktrail.plans.workspace import run_dir
 from clicktrail.sources.conform import table_path
@@ -21,7 +21,7 @@ from clicktrail.sources.conform import table_path
 SEQUENCE_LENGTH = 4096
 END_ID = 1
 RANKED_TOGETHER = 5_000
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -42,7 +42,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_LENGT
 
 
 def _cut(batches, tokenizer: str, size: int):
-    encoder = word_tokenizer(tokenizer)
+    # of this task alone, so that an idle worker does not keep it
+    encoder = WordTokenizer(tokenizer)
     for batch in small_batches(batches, limit=BATCH_BYTES):
         ids, first = encoder.encode(batch.column(1))
         ids = ids.astype("<u4")
@@ -56,7 +57,6 @@ def _cut(batches, tokenizer: str, size: int):
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
             names=["doc_id", "piece", "start", "length", "ids_crc32"])
-    encoder.forget()
 
 
 def pack(pieces: DataFrame, size: int = SEQUENCE_LENGTH) -> DataFrame:
