@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.llm.text_arrays import small_batches, utf8
-from clicktrail.llm.worker_memory import per_task
+from clicktrail.llm.worker_memory import bound_batches, per_task
 from clicktrail.sources.conform import table_path
 
 UNKNOWN = "und"
@@ -189,6 +189,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     if not model.languages:
         return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
                            F.lit(0).cast("long").alias("n_languages"))
+    bound_batches(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(per_task(predict), "doc_id long, lang_pred string, score double, n_languages long")
 
 
@@ -209,6 +210,7 @@ def recognized(docs: DataFrame, model: Model) -> DataFrame:
             known = _labelled(texts, model).sum(1) > 0 if model.languages else _with_letters(texts)
             yield batch.filter(pa.array(known))
 
+    bound_batches(docs.sparkSession)
     return docs.mapInArrow(per_task(keep), docs.schema)
 
 

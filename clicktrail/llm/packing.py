@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clicktrail.llm import best_fit
 from clicktrail.llm.text_arrays import small_batches
 from clicktrail.llm.tokens import WordTokenizer
-from clicktrail.llm.worker_memory import per_task
+from clicktrail.llm.worker_memory import bound_batches, per_task
 from clicktrail.plans.workspace import run_dir
 from clicktrail.sources.conform import table_path
 
@@ -38,6 +38,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_LENGT
     start (ids of the document before the piece), length, and the CRC-32 of the piece's ids as
     little-endian 32-bit numbers.
     """
+    bound_batches(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(per_task(partial(_cut, tokenizer=tokenizer, size=size)), PIECES)
 
 

@@ -11,6 +11,15 @@ import inspect
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+ARROW_BATCH = "4m"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let this session send rows to Python workers in Arrow batches of about 4 MB (a larger row stands
+    alone).  The default of 64 MB is held several times over: in the JVM, on the way and in the worker."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH)
 
 
 def release_memory() -> None:
