@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.operators import journeys
-from clicktrail.operators.common import without_users
+from clicktrail.operators.common import for_users, without_users
+from clicktrail.operators.event_flow import event_flow
 from clicktrail.operators.funnel import users_dim
 from clicktrail.operators.identity import identity_clusters, resolve_migration_chains, resolve_user_ids
+from clicktrail.operators.people import anonymous_sessions, fast_users, persons_dim
 from clicktrail.plans.build import build_all, build_tables, distinct_events
-from clicktrail.plans.jobs import CFG, open_sources, sessions_of
+from clicktrail.plans.jobs import CFG, attributed_of, open_sources, sessions_of
 from clicktrail.plans.workspace import run_dir
 from clicktrail.sources.conform import Sources, load_sources, table_path
 from clicktrail.sources.store import TableStore
@@ -70,6 +72,43 @@ def user_totals_with_merged_sessions(spark: SparkSession, source_dir: str) -> Da
     return users_dim(src.users, sessions, CFG.funnel).select("user_id", *steps, "user_registration_cnt")
 
 
+def build_persons_dim(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store one customer record per real person, with funnel totals over all their ids."""
+    src, store = open_sources(spark, source_dir), TableStore(spark, run_dir(spark, "build_persons_dim"))
+    clusters = identity_clusters(src.raw("users"), src.raw("user_migrations"))
+    sessions = build_tables(src, CFG, materialize_sessions=True).sessions_fct
+    store.write("persons_dim", persons_dim(src.raw("users"), clusters, sessions, CFG.funnel), spread_by=["person_id"])
+    return store.read("persons_dim")
+
+
+def build_tables_without_crawlers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Set the rows of crawlers apart, build the three tables from the rest and return the session table."""
+    src, store = open_sources(spark, source_dir), TableStore(spark, run_dir(spark, "build_tables_without_crawlers"))
+    store.write("crawlers", fast_users(src.pageviews))
+    crawlers = store.read("crawlers")
+    tables = {t: src.raw(t) for t in ("pageviews", "all_events", "users")}
+    tables |= {f"event:{name}": t.drop("event_name") for name, t in src.event_tables(CFG.funnel).items()}
+    for name, rows in tables.items():
+        store.write(f"crawler_{name.removeprefix('event:')}", for_users(rows, crawlers))
+    build_all(src.with_tables(**{name: without_users(rows, crawlers) for name, rows in tables.items()}), store, CFG)
+    return store.read("sessions_fct")
+
+
+def publish_anonymous_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store sessions for outside analysts: by week and place, no group with fewer than five people."""
+    src, store = open_sources(spark, source_dir), TableStore(spark, run_dir(spark, "publish_anonymous_sessions"))
+    clusters = identity_clusters(src.raw("users"), src.raw("user_migrations"))
+    measures = [*[CFG.funnel.step_column(k) for k in range(1, CFG.funnel.n_steps + 1)], "session_conversion"]
+    sessions = build_tables(src, CFG, materialize_sessions=True).sessions_fct
+    store.write("anonymous_sessions", anonymous_sessions(sessions, clusters, measures))
+    return store.read("anonymous_sessions")
+
+
+def flow_between_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What visitors do next: how often each event follows another, and after which events sessions end."""
+    return event_flow(attributed_of(open_sources(spark, source_dir), "end").checkpoint())
+
+
 # Columns of each source that name a user.
 USER_COLUMNS = {"users": ("user_id",), "user_migrations": ("from_user_id", "to_user_id"), "sessions": ("user_id",),
                 "pageviews": ("user_id",), "all_events": ("user_id",), **{name: ("user_id",) for name in CFG.funnel.names}}

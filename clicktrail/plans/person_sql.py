@@ -57,3 +57,64 @@ total AS (SELECT user_id, {", ".join(f"CAST(sum(step_{k}) AS BIGINT) AS user_ste
   CAST(sum(session_conversion) AS BIGINT) AS user_registration_cnt FROM {_by_person("sf")} GROUP BY 1)
 SELECT u.user_id, user_step_1, user_step_2, user_step_3, user_step_4, t.user_registration_cnt
 FROM users u LEFT JOIN total t ON u.user_id = t.user_id WHERE u.identity IS NOT NULL AND u.identity <> 'null'"""
+
+EVENT_FLOW_SQL = f"""WITH {tables_of()},
+e AS (SELECT *, lag(event_name) OVER w AS before, lag(event_time) OVER w AS before_time, lead(event_id) OVER w IS NULL AS ends
+  FROM att WHERE session_id IS NOT NULL WINDOW w AS (PARTITION BY session_id, event_source ORDER BY event_time, event_id)),
+steps AS (SELECT event_source, session_id, before AS from_event, event_name AS to_event, epoch_us(event_time) - epoch_us(before_time) AS us FROM e
+  UNION ALL SELECT event_source, session_id, event_name, NULL, NULL FROM e WHERE ends)
+SELECT event_source, from_event, to_event, CAST(count(*) AS BIGINT) AS transitions, CAST(count(DISTINCT session_id) AS BIGINT) AS sessions,
+  count(*) / sum(count(*)) OVER (PARTITION BY event_source, from_event) AS share, avg(us) / 1e6 AS mean_seconds
+FROM steps GROUP BY event_source, from_event, to_event"""
+
+# Ids of one person: everything reachable by merges and shared identities.
+_CLUSTERS = """named AS (SELECT user_id, lower(regexp_replace(identity, '^\\s+|\\s+$', '', 'g')) AS k FROM users),
+link AS (SELECT from_user_id AS a, to_user_id AS b FROM user_migrations
+  UNION SELECT x.user_id, y.user_id FROM named x JOIN named y ON x.k = y.k AND x.k <> 'null'
+  UNION SELECT user_id, user_id FROM users),
+both_ways AS (SELECT a, b FROM link WHERE a IS NOT NULL AND b IS NOT NULL UNION SELECT b, a FROM link WHERE a IS NOT NULL AND b IS NOT NULL),
+reach AS (SELECT a, b FROM both_ways UNION SELECT r.a, l.b FROM reach r JOIN both_ways l ON r.b = l.a),
+cluster AS (SELECT a AS user_id, least(a, min(b)) AS cluster_id FROM reach GROUP BY a)"""
+
+
+def _last_filled(column: str) -> str:
+    return f"""(SELECT {column} FROM known k WHERE k.cluster_id = p.cluster_id AND trim(CAST({column} AS VARCHAR)) <> ''
+    ORDER BY last_modified DESC NULLS LAST, user_id LIMIT 1)"""
+
+
+PERSONS_DIM_SQL = f"""WITH RECURSIVE {tables_of()}, {_CLUSTERS},
+known AS (SELECT u.*, cluster_id FROM users u JOIN cluster USING (user_id) WHERE identity IS NOT NULL AND identity <> 'null'),
+total AS (SELECT cluster_id, {", ".join(f"CAST(sum(step_{k}) AS BIGINT) AS user_step_{k}" for k in range(1, 5))},
+  CAST(sum(session_conversion) AS BIGINT) AS user_registration_cnt FROM sf JOIN cluster USING (user_id) GROUP BY 1),
+p AS (SELECT cluster_id, count(*) AS user_count, min(joindate) AS first_time, max(last_modified) AS updated FROM known GROUP BY 1)
+SELECT p.cluster_id AS person_id, user_count, first_time AS user_first_session_time, updated AS user_last_updated,
+  {_last_filled("identity")} AS external_user_id, {_last_filled("email")} AS user_email, {_last_filled("bets_id")} AS bets_id,
+  {_last_filled("bets_approved")} AS bets_approved, {_last_filled("signup_type")} AS signup_type,
+  user_step_1, user_step_2, user_step_3, user_step_4, total.user_registration_cnt
+FROM p LEFT JOIN total ON total.cluster_id = p.cluster_id"""
+
+# Every pageview is the start of a span and is compared with all later ones of its user.
+_CRAWLERS = """(SELECT x.user_id FROM (SELECT DISTINCT user_id, time FROM pageviews) x JOIN pageviews y
+  ON x.user_id = y.user_id AND y.time BETWEEN x.time AND x.time + INTERVAL 600 SECOND GROUP BY x.user_id, x.time HAVING count(*) >= 60)"""
+
+
+def _kept(table: str) -> str:
+    return f"(SELECT * FROM {table} WHERE user_id IS NULL OR user_id NOT IN {_CRAWLERS})"
+
+
+SESSIONS_WITHOUT_CRAWLERS_SQL = f"WITH {tables_of(events=_kept('all_events'), pageviews=_kept('pageviews'))}\nSELECT * FROM sf"
+
+_GROUP = "session_week, session_source, session_country, session_region, session_city"
+
+
+def _blanked(column: str, rows: str) -> str:
+    return f"""(SELECT * EXCLUDE (people) REPLACE (CASE WHEN people >= 5 THEN {column} END AS {column})
+FROM (SELECT *, count(DISTINCT person) OVER (PARTITION BY {_GROUP}) AS people FROM {rows}))"""
+
+
+ANONYMOUS_SESSIONS_SQL = f"""WITH RECURSIVE {tables_of()}, {_CLUSTERS},
+s AS (SELECT CAST(date_trunc('week', session_start_time) AS DATE) AS session_week, session_source, session_country, session_region,
+  session_city, step_1, step_2, step_3, step_4, session_conversion, coalesce(cluster_id, sf.user_id) AS person
+  FROM sf LEFT JOIN cluster ON sf.user_id = cluster.user_id)
+SELECT * EXCLUDE (person, people) FROM (SELECT *, count(DISTINCT person) OVER (PARTITION BY {_GROUP}) AS people
+  FROM {_blanked("session_country", _blanked("session_region", _blanked("session_city", "s")))}) WHERE people >= 5"""

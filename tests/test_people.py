@@ -14,6 +14,10 @@ CASES = [
     (person_jobs.weekly_retention, person_sql.WEEKLY_RETENTION_SQL),
     (person_jobs.build_tables_by_person, person_sql.SESSIONS_BY_PERSON_SQL),
     (person_jobs.user_totals_with_merged_sessions, person_sql.USER_TOTALS_WITH_MERGED_SESSIONS_SQL),
+    (person_jobs.build_persons_dim, person_sql.PERSONS_DIM_SQL),
+    (person_jobs.build_tables_without_crawlers, person_sql.SESSIONS_WITHOUT_CRAWLERS_SQL),
+    (person_jobs.publish_anonymous_sessions, person_sql.ANONYMOUS_SESSIONS_SQL),
+    (person_jobs.flow_between_events, person_sql.EVENT_FLOW_SQL),
 ]
 
 
