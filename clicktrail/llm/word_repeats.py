@@ -1,8 +1,9 @@
-"""Remove passages that an earlier document already has, by sorting windows of words.
+"""Remove passages that an earlier document already has, with suffix trees split by prefixes.
 
-The windows of a task's segments are split by their first words, and a prefix is made longer only
-where too many windows share it, so every group fits in memory.  A group is sorted by whole
-windows; equal ones are a repeated passage, which knows the smallest doc_id that has it.
+The suffixes of a task's segments are split by their first words, and a prefix is made longer only
+where too many suffixes share it, so every group fits in memory.  A group's tree is kept as its
+sorted leaves and the words that neighbours share, down to the length that counts as a repeat.  Its
+deep internal nodes are the repeated passages; each knows the smallest doc_id below it.
 """
 
 from __future__ import annotations
@@ -55,19 +56,30 @@ def subtrees(words: np.ndarray, suffixes: np.ndarray, depth: int, limit: int = S
         at = to
 
 
-def deep_nodes(words: np.ndarray, suffixes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes ordered by their first ``depth`` words, and where each run of equal ones begins."""
+def sorted_leaves(words: np.ndarray, suffixes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes ordered by their first ``depth`` words, and how many of these words each shares
+    with the one before it.  This is the suffix tree cut off at ``depth``: the leaves in order, and
+    between neighbours the depth of the node at which they part."""
     columns = [words[suffixes + i].astype(np.uint64) for i in range(depth)]
-    if depth % 2:
-        columns.append(np.zeros(len(suffixes), np.uint64))
-    pairs = [(a << np.uint64(32)) | b for a, b in zip(columns[::2], columns[1::2])]
+    pairs = [(a << np.uint64(32)) | b for a, b in zip(columns[::2], columns[1::2] + [np.zeros(len(suffixes), np.uint64)] * (depth % 2))]
     order = np.lexsort(pairs[::-1])
-    new = np.zeros(len(order), bool)
-    new[:1] = True
-    for pair in pairs:
-        ordered = pair[order]
-        new[1:] |= ordered[1:] != ordered[:-1]
-    return suffixes[order], np.flatnonzero(new)
+    common = np.zeros(len(order), np.int64)
+    alike = np.ones(max(0, len(order) - 1), bool)
+    for column in columns:
+        ordered = column[order]
+        alike &= ordered[1:] == ordered[:-1]
+        common[1:] += alike
+    return suffixes[order], common
+
+
+def deep_nodes(common: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and past-the-last leaf of every internal node at least ``depth`` words deep that has no
+    such node above it.  Everything below one shares those words, so nodes further down add nothing."""
+    inside = np.append(common >= depth, False)
+    # a node's leaves are its first one, which parts from the leaf before it, and those that follow alike
+    first = np.flatnonzero(~inside[:-1] & inside[1:])
+    last = np.flatnonzero(inside[:-1] & ~inside[1:])
+    return first, last + 1
 
 
 def smallest_owners(table: pa.Table, length: int = WINDOW_WORDS) -> list[bytes | None]:
@@ -87,9 +99,14 @@ def smallest_owners(table: pa.Table, length: int = WINDOW_WORDS) -> list[bytes |
     owner[suffixes] = np.repeat(doc_id, windows)
     least = np.zeros(len(words), np.int64)
     for group in subtrees(words, suffixes, length):
-        ordered, nodes = deep_nodes(words, group, length)
-        smallest = np.minimum.reduceat(owner[ordered], nodes)
-        least[ordered] = np.repeat(smallest, np.diff(np.append(nodes, len(ordered))))
+        leaves, common = sorted_leaves(words, group, length)
+        least[leaves] = owner[leaves]
+        first, end = deep_nodes(common, length)
+        if len(first):
+            # every second range is what lies between two nodes
+            borders = np.column_stack([first, end]).ravel()
+            smallest = np.minimum.reduceat(np.append(owner[leaves], 0), borders)[::2]
+            least[leaves[concatenated(first, end - first)]] = np.repeat(smallest, end - first)
     least = least[suffixes]
     begins = np.cumsum(windows) - windows
     earlier = np.minimum.reduceat(least, begins) < doc_id

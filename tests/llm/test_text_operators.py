@@ -55,6 +55,25 @@ def test_words_of_earlier_passages_go(docs, texts):
     assert found[3][1] == len(words[3])
 
 
+@pytest.mark.parametrize("depth", [4, 5])
+def test_deep_nodes_of_split_trees_are_the_repeats(depth):
+    words = np.random.default_rng(3).integers(0, 4, 600)
+    suffixes = np.arange(len(words) - depth + 1)
+    starts = {}
+    for i in suffixes.tolist():
+        starts.setdefault(tuple(words[i:i + depth]), set()).add(i)
+    nodes, leaves_seen = set(), []
+    for group in word_repeats.subtrees(words, suffixes, depth, limit=20):
+        leaves, common = word_repeats.sorted_leaves(words, group, depth)
+        leaves_seen += leaves.tolist()
+        for i in range(1, len(leaves)):
+            a, b = words[leaves[i - 1]:leaves[i - 1] + depth], words[leaves[i]:leaves[i] + depth]
+            assert common[i] == np.append(a == b, False).argmin()
+        nodes |= {frozenset(leaves[a:b].tolist()) for a, b in zip(*word_repeats.deep_nodes(common, depth))}
+    assert sorted(leaves_seen) == suffixes.tolist()
+    assert nodes == {frozenset(s) for s in starts.values() if len(s) > 1}
+
+
 def test_repeated_bytes_go(docs, texts):
     data = {i: (t or "").encode() for i, t in texts.items()}
     count = Counter(b[k:k + 200] for b in data.values() for k in range(len(b) - 199))
