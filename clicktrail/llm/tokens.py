@@ -1,22 +1,23 @@
 """Token ids of whole batches of texts.
 
 A tokenizer that never joins across white space gives a text the ids of its words, so each
-distinct word of a batch is encoded once, and frequent words once until they are forgotten.
+distinct word of a batch is encoded once, and the words that a worker remembers only once.
 """
 
 from __future__ import annotations
 
 import os
 from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
 from clicktrail.llm.text_arrays import concatenated, utf8, word_spans
 
-# Encoded stems, and words ready with their punctuation, that a worker keeps during a task.
+# Encoded stems, and words ready with their punctuation, that a worker keeps from task to task.
 REMEMBERED_STEMS = 300_000
-REMEMBERED_WORDS = 100_000
+REMEMBERED_WORDS = 300_000
 # The tokenizer's own record of a word is large, so only some are held at a time.
 ENCODED_AT_ONCE = 5_000
 PUNCTUATION = ".,;:!?"
@@ -78,3 +79,9 @@ class WordTokenizer:
             if len(self.words) < REMEMBERED_WORDS:
                 self.words[words[i]] = ids
         return found
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """This process's tokenizer, with the words that it remembers."""
+    return WordTokenizer(path)
