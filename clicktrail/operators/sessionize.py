@@ -28,9 +28,11 @@ from clicktrail.sources.schemas import SESSION_ATTR_COLUMNS
 DEFAULT_CHUNK_SECONDS = 600
 # A user and source with more pageviews than this is split into time chunks; smaller groups
 # are sorted whole in one task, which is cheaper.
-HEAVY_GROUP_ROWS = 2_000_000
+HEAVY_GROUP_ROWS = 200_000
+# Sorted pageviews take about a kilobyte each, so larger inputs are dealt out to more tasks.
+ROWS_PER_TASK = 100_000
 # At most this many heavy groups are broadcast to split them off; there can be at most
-# (rows / HEAVY_GROUP_ROWS) of them, so the bound holds until about 10^11 pageviews per run.
+# (rows / HEAVY_GROUP_ROWS) of them, so the bound holds until about 10^10 pageviews per run.
 HEAVY_GROUP_LIMIT = 50_000
 
 
@@ -44,6 +46,13 @@ def _prepared(pageviews: DataFrame, limit: Column, chunk_us: int) -> DataFrame:
             .withColumn("_chunk", floor_div(F.col("_us"), chunk_us)))
 
 
+def _dealt(base: DataFrame, rows: int, keys: list[str]) -> DataFrame:
+    """Deal the rows of a large input out by ``keys`` to tasks of bounded size."""
+    if rows <= 10 * ROWS_PER_TASK:
+        return base
+    return base.repartition(-(-rows // ROWS_PER_TASK), *keys)
+
+
 def _me() -> Column:
     return F.struct(F.col("_us").alias("us"), F.col("pageview_id").alias("id"),
                     F.col("pageview_time").alias("time"))
@@ -67,22 +76,20 @@ def _chunked_groups(base: DataFrame) -> DataFrame:
     group_keys = ["user_id", "_src", "_chunk"]
     w = Window.partitionBy(*group_keys).orderBy("_us", "pageview_id")
     to_here = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    from_here = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     rows = (base
             .withColumn("_lprev", F.lag("_us").over(w))
             # 1/0 for a gap inside the chunk; NULL for the chunk's first row (decided below)
             .withColumn("_lflag", (F.col("_us") - F.col("_lprev") > F.col("_limit")).cast("int"))
             .withColumn("_lcum", F.coalesce(F.sum("_lflag").over(to_here), F.lit(0)).cast("long"))
             .withColumn("_me", _me())
-            # the last row of each segment that a later in-chunk flag closes
-            .withColumn("_close", F.when(F.lead("_lflag").over(w) == 1, F.col("_me")))
-            .withColumn("_seg_last", F.first("_close", ignorenulls=True).over(from_here)))
+            # the last row between two gaps; behind the chunk's last gap, later chunks decide
+            .withColumn("_seg_last", F.max("_me").over(Window.partitionBy(*group_keys, "_lcum"))))
 
     summary = (rows.groupBy(*group_keys).agg(
         F.min("_me").alias("_first"),
         F.max("_me").alias("_last"),
         F.sum(F.coalesce("_lflag", F.lit(0))).cast("long").alias("_nflags"),
-        F.max(F.when(F.col("_lcum") == 0, F.col("_close"))).alias("_open_close"),
+        F.max(F.when(F.col("_lcum") == 0, F.col("_me"))).alias("_open_close"),
         F.max("_limit").alias("_glimit")))
     wc = Window.partitionBy("user_id", "_src").orderBy("_chunk")
     summary = (summary
@@ -136,22 +143,25 @@ def sessionize(pageviews: DataFrame, gaps: Gaps = Gaps(),
 
     A first, partially aggregated count finds user and source groups with more than
     ``heavy_rows`` pageviews; only those take the chunked path (``heavy_rows=0`` sends every
-    group there).
+    group there).  The same count says how many tasks the windows need.
     """
     base = _prepared(pageviews, gaps.limit_micros(F.col("pageview_source")), chunk_seconds * 1_000_000)
     group = ["user_id", "_src"]
     if heavy_rows <= 0:
         return _finish(_chunked_groups(base))
-    heavy = (base.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-             .where(F.col("_n") > F.lit(heavy_rows)).select(*group))
-    n_heavy = heavy.limit(HEAVY_GROUP_LIMIT + 1).count()
-    if n_heavy == 0:
-        return _finish(_whole_groups(base))
-    if n_heavy > HEAVY_GROUP_LIMIT:
-        return _finish(_chunked_groups(base))
-    hot = F.broadcast(heavy)
-    light = base.join(hot, group, "left_anti")
-    split = base.join(hot, group, "left_semi")
+    sizes = base.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    is_heavy = F.col("_n") > F.lit(heavy_rows)
+    found = sizes.agg(F.sum("_n").alias("rows"), F.count_if(is_heavy).alias("heavy"),
+                      F.sum(F.when(is_heavy, F.col("_n"))).alias("heavy_rows")).first()
+    rows, in_heavy = found["rows"] or 0, found["heavy_rows"] or 0
+    chunk = [*group, "_chunk"]
+    if found["heavy"] == 0:
+        return _finish(_whole_groups(_dealt(base, rows, group)))
+    if found["heavy"] > HEAVY_GROUP_LIMIT:
+        return _finish(_chunked_groups(_dealt(base, rows, chunk)))
+    hot = F.broadcast(sizes.where(is_heavy).select(*group))
+    light = _dealt(base.join(hot, group, "left_anti"), rows - in_heavy, group)
+    split = _dealt(base.join(hot, group, "left_semi"), in_heavy, chunk)
     return _finish(_whole_groups(light)).unionByName(_finish(_chunked_groups(split)))
 
 

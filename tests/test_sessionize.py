@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.config import Gaps
 from clicktrail.functions.time import micros
+from clicktrail.operators import sessionize as sessionize_module
 from clicktrail.operators.sessionize import derived_sessions, sessionize
 from clicktrail.sources.conform import conform
 from tests import edge_fixture as E
@@ -121,3 +122,12 @@ def test_previous_pageview_time(spark):
         else:
             gap = (r.pageview_time - r.previous_pageview_time).total_seconds()
             assert abs(gap - r.pageview_epoch_delta) < 1e-6
+
+
+def test_large_inputs_are_dealt_out_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sessionize_module, "ROWS_PER_TASK", 10)
+    rows = random_pageviews(23, 300)
+    check_against_window(spark, rows, 60, heavy_rows=10**9)
+    check_against_window(spark, rows, 60, heavy_rows=40)
+    placed = sum(r["user_id"] is not None and r["time"] is not None for r in rows)
+    assert sessionize(conformed_pageviews(spark, rows)).rdd.getNumPartitions() == -(-placed // 10)
