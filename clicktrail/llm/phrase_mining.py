@@ -40,14 +40,19 @@ _BYTES[[ord(c) for c in ".,;:!?"]] = 10
 
 # --- the stored relation: codes of phrases by position, -1 where none begins and between pieces ---
 
-def _packed(codes: np.ndarray) -> bytes:
-    """32-bit numbers with their first bytes together, then their second bytes and so on: most of the
+def _packed(numbers: np.ndarray, kind: str = "<i4") -> bytes:
+    """Numbers with their first bytes together, then their second bytes and so on: most of the
     higher ones are equal and take no room once compressed."""
-    return codes.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return numbers.astype(kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T.tobytes()
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<i4").ravel()
+def _unpacked(data: bytes, kind: str = "<i4") -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
+    """The packed numbers of all rows, one row after another."""
+    return np.concatenate([np.zeros(0, kind), *(_unpacked(x, kind) for x in column.to_pylist())])
 
 
 def _binary(values: list[bytes]) -> pa.Array:
@@ -130,7 +135,7 @@ def _send_words(bits: int):
                 words, counts = _split_words(data), np.frombuffer(counts, "<u4")
                 _, parts, borders = by_part(part_of(_word_hashes(words), bits))
                 ends = np.append(0, np.flatnonzero(np.frombuffer(data, np.uint8) == 32) + 1)
-                rows = [(lang, p, block, a, data[ends[a]:ends[b]], b"", counts[a:b].tobytes()) for p, a, b in zip(parts.tolist(), borders, borders[1:])]
+                rows = [(lang, p, block, a, data[ends[a]:ends[b]], b"", _packed(counts[a:b], "<u4")) for p, a, b in zip(parts.tolist(), borders, borders[1:])]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), SENT.values())], names=list(SENT))
     return send
 
@@ -152,12 +157,11 @@ def _send_pairs(bits: int):
     def send(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, lang, codes, ids in _rows(batch, "block", "lang", "codes", "ids"):
-                _, _, hashes, left, right, counts = _neighbours(_unpacked(codes), np.frombuffer(ids, np.int64))
+                _, _, hashes, left, right, counts = _neighbours(_unpacked(codes), _unpacked(ids, "<i8"))
                 if not len(hashes):
                     continue
                 _, parts, borders = by_part(part_of(hashes, bits))
-                counts = counts.astype("<u4")
-                rows = [(lang, p, block, a, left[a:b].tobytes(), right[a:b].tobytes(), counts[a:b].tobytes())
+                rows = [(lang, p, block, a, _packed(left[a:b], "<i8"), _packed(right[a:b], "<i8"), _packed(counts[a:b], "<u4"))
                         for p, a, b in zip(parts.tolist(), borders, borders[1:])]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), SENT.values())], names=list(SENT))
     return send
@@ -173,13 +177,12 @@ def _counted(words: bool, min_count: int):
     """Add up the candidates of a part and answer each block with its frequent ones."""
     def count(table: pa.Table) -> pa.Table:
         sizes = np.array([len(x) // 4 for x in table["counts"].to_pylist()])
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), "<u4").astype(np.int64)
-        data = b"".join(table["left"].to_pylist())
+        counts = _joined(table["counts"], "<u4").astype(np.int64)
         if words:
-            coded = _split_words(data).dictionary_encode()
+            coded = _split_words(b"".join(table["left"].to_pylist())).dictionary_encode()
             group, n_groups = coded.indices.to_numpy(), len(coded.dictionary)
         else:
-            left, right = np.frombuffer(data, np.int64), np.frombuffer(b"".join(table["right"].to_pylist()), np.int64)
+            left, right = _joined(table["left"], "<i8"), _joined(table["right"], "<i8")
             order = np.lexsort((right, left))
             new = np.append(True, (left[order][1:] != left[order][:-1]) | (right[order][1:] != right[order][:-1]))
             group = np.empty(len(order), np.int64)
@@ -195,7 +198,7 @@ def _counted(words: bool, min_count: int):
         for block, first, a, b in zip(table["block"].to_pylist(), table["first"].to_pylist(), ends, ends[1:]):
             some = np.flatnonzero(told[a:b] >= 0)
             if len(some):
-                answers.append((block, (first + some).astype("<i4").tobytes(), told[a:b][some].tobytes()))
+                answers.append((block, _packed(first + some), _packed(told[a:b][some], "<i8")))
         block, slots, found = zip(*answers) if answers else ((), (), ())
         m, k = len(answers), len(frequent)
         columns = {"block": pa.array([*block, *[None] * k], pa.int64()), "slots": _binary([*slots, *[None] * k]), "ids": _binary([*found, *[None] * k]),
@@ -224,14 +227,13 @@ def _kept(words: bool):
             at = np.flatnonzero(codes >= 0)
             which = codes[at]
         else:
-            at, which, *_ = _neighbours(codes, np.frombuffer(block["ids"][0].as_py(), np.int64))
-        slots = np.frombuffer(b"".join(told["slots"].to_pylist()), "<i4")
-        ids = np.frombuffer(b"".join(told["ids"].to_pylist()), np.int64)
+            at, which, *_ = _neighbours(codes, _unpacked(block["ids"][0].as_py(), "<i8"))
+        slots, ids = _joined(told["slots"], "<i4"), _joined(told["ids"], "<i8")
         code = np.full(int(which.max()) + 1, -1, np.int32)
         code[slots] = np.arange(len(slots))
         left = np.full(len(codes), -1, np.int32)
         left[at] = code[which]
-        return pa.table([block["block"], block["lang"], _binary([_packed(left)]), _binary([ids.tobytes()])], names=names)
+        return pa.table([block["block"], block["lang"], _binary([_packed(left)]), _binary([_packed(ids, "<i8")])], names=names)
     return keep
 
 
