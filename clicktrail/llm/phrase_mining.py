@@ -40,14 +40,23 @@ _BYTES[[ord(c) for c in ".,;:!?"]] = 10
 
 # --- the stored relation: codes of phrases by position, -1 where none begins and between pieces ---
 
+def _squeezed(data: bytes) -> bytes:
+    """Compressed bytes behind their length.  Shuffles compress more lightly."""
+    return len(data).to_bytes(4, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _restored(data: bytes) -> bytes:
+    return pa.decompress(data[4:], int.from_bytes(data[:4], "little"), "zstd", asbytes=True) if data else b""
+
+
 def _packed(numbers: np.ndarray, kind: str = "<i4") -> bytes:
     """Numbers with their first bytes together, then their second bytes and so on: most of the
     higher ones are equal and take no room once compressed."""
-    return numbers.astype(kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T.tobytes()
+    return _squeezed(numbers.astype(kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T.tobytes())
 
 
 def _unpacked(data: bytes, kind: str = "<i4") -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+    return np.ascontiguousarray(np.frombuffer(_restored(data), np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def _joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
@@ -135,7 +144,7 @@ def _send_words(bits: int):
                 words, counts = _split_words(data), np.frombuffer(counts, "<u4")
                 _, parts, borders = by_part(part_of(_word_hashes(words), bits))
                 ends = np.append(0, np.flatnonzero(np.frombuffer(data, np.uint8) == 32) + 1)
-                rows = [(lang, p, block, a, data[ends[a]:ends[b]], b"", _packed(counts[a:b], "<u4")) for p, a, b in zip(parts.tolist(), borders, borders[1:])]
+                rows = [(lang, p, block, a, _squeezed(data[ends[a]:ends[b]]), b"", _packed(counts[a:b], "<u4")) for p, a, b in zip(parts.tolist(), borders, borders[1:])]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), SENT.values())], names=list(SENT))
     return send
 
@@ -176,10 +185,10 @@ COUNTED_DDL = "lang string, block long, slots binary, ids binary, id long, left
 def _counted(words: bool, min_count: int):
     """Add up the candidates of a part and answer each block with its frequent ones."""
     def count(table: pa.Table) -> pa.Table:
-        sizes = np.array([len(x) // 4 for x in table["counts"].to_pylist()])
-        counts = _joined(table["counts"], "<u4").astype(np.int64)
+        sent = [_unpacked(x, "<u4") for x in table["counts"].to_pylist()]
+        sizes, counts = [len(x) for x in sent], np.concatenate(sent).astype(np.int64)
         if words:
-            coded = _split_words(b"".join(table["left"].to_pylist())).dictionary_encode()
+            coded = _split_words(b"".join(map(_restored, table["left"].to_pylist()))).dictionary_encode()
             group, n_groups = coded.indices.to_numpy(), len(coded.dictionary)
         else:
             left, right = _joined(table["left"], "<i8"), _joined(table["right"], "<i8")

@@ -4,7 +4,9 @@ import random
 import re
 from collections import Counter
 
-from clicktrail.llm.phrase_mining import collocations, frequent_phrases
+import numpy as np
+
+from clicktrail.llm.phrase_mining import _packed, _unpacked, collocations, frequent_phrases
 
 
 def plain_counts(rows, longest):
@@ -67,3 +69,10 @@ def test_frequent_phrases_of_each_length(spark):
             p = tuple(phrase.split(" "))
             assert r.heads == [counts[lang][p[:k]] for k in range(1, length)]
             assert r.tails == [counts[lang][p[-k:]] for k in range(1, length)]
+
+
+def test_numbers_travel_compressed():
+    ids = (np.int64(37) << 32) + np.random.default_rng(3).integers(0, 20_000, 1_000)
+    assert _unpacked(_packed(ids, "<i8"), "<i8").tolist() == ids.tolist()
+    assert len(_packed(ids, "<i8")) < 3 * len(ids)
+    assert _unpacked(_packed(ids[:0], "<i8"), "<i8").tolist() == []
