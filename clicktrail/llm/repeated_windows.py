@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from clicktrail.llm.shared_keys import BUCKET_BYTES, among, in_buckets, part_of, received, shared_keys, short_keys
+from clicktrail.llm.shared_keys import BUCKET_BYTES, among, in_buckets, part_of, received, repeated, shared_keys, short_keys
 from clicktrail.llm.text_arrays import RangeHashes, concatenated, mixed
 
 
@@ -79,6 +79,9 @@ def segments(items: Items, length: int, gram: int) -> Segments:
     return Segments(start, windows, mixed(keys[anchors[start]]), ranges.of(start, start + windows + length - 1), text)
 
 
+# Segments carry their content, so their parts are smaller than those of keys: by this number of bits.
+SMALLER = 3
+
 Resolver = Callable[[pa.Table], list[bytes | None]]
 
 
@@ -102,9 +105,7 @@ def find_repeats(docs: DataFrame, items_of: Callable[[pa.Array], Items], length:
         items = items_of(table["text"].combine_chunks())
         found = segments(items, length, gram)
         short = short_keys(found.anchor, bits)
-        ordered = np.sort(short)
-        here = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-        some = np.flatnonzero(among(short, here) | among(short, received(shared)))
+        some = np.flatnonzero(among(short, repeated(short)) | among(short, received(shared)))
         doc_id = table["doc_id"].to_numpy()[found.text[some]]
         order = np.lexsort((doc_id, found.content[some]))
         content = found.content[some][order]
@@ -114,7 +115,7 @@ def find_repeats(docs: DataFrame, items_of: Callable[[pa.Array], Items], length:
         a, b = items.bounds[found.start[one]], items.bounds[found.start[one] + found.windows[one] + length - 1]
         bytes_sent = items.data[concatenated(a, b - a)]
         ends = np.append(0, np.cumsum(b - a)).astype(np.int32)
-        return pa.table([np.full(len(one), table["bucket"][0].as_py()), part_of(found.anchor[one], bits),
+        return pa.table([np.full(len(one), table["bucket"][0].as_py()), part_of(found.anchor[one], bits + SMALLER),
                          content[first].view(np.int64), doc_id[order[first]], copies,
                          pa.Array.from_buffers(pa.binary(), len(one), [None, pa.py_buffer(ends), pa.py_buffer(bytes_sent)])],
                         names=list(SENT))

@@ -9,9 +9,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clicktrail.llm import line_runs, packing, phrase_dedup, similarity_join, word_repeats
+from clicktrail.llm.shared_keys import distinct, in_buckets, repeated
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -183,3 +185,17 @@ def test_empty_tables_give_empty_results(docs):
     for result in (word_repeats.remove_earlier_passages(none), phrase_dedup.remove_repeated_strings(none),
                    similarity_join.similar_groups(none), packing.packed_documents(none), line_runs.delete_repeated_runs(none)):
         assert result.count() == 0
+
+
+def test_parts_of_keys_grow_with_the_texts(spark):
+    """Every bucket sends an array to every part; many small parts would make more arrays than texts."""
+    docs = spark.range(128).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), 1 << 20).alias("text"))
+    _, bits = in_buckets(docs)
+    assert 4 << 20 <= (128 << 20) / 2**bits <= 16 << 20
+
+
+def test_distinct_and_repeated_values():
+    values = np.array([5, 3, 5, 9, 3, 5], np.uint64)
+    assert distinct(values).tolist() == [3, 5, 9]
+    assert repeated(values).tolist() == [3, 5]
+    assert distinct(values[:0]).tolist() == repeated(values[:1]).tolist() == []
