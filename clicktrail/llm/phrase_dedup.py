@@ -43,26 +43,30 @@ def _eight_bytes(data: np.ndarray) -> np.ndarray:
 
 def suffix_ranks(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Rank of each string data[start:end] among them; equal strings share a rank.  Strings are
-    compared eight bytes at a time, and only those still tied go on."""
-    keys = _eight_bytes(data)
+    compared a few bytes at a time, and only those still tied go on.  The group of a tied string, its
+    next bytes and their number make one integer, which sorts much faster than three columns."""
+    keys = np.append(_eight_bytes(data), np.uint64(0))
     ranks = np.zeros(len(starts), np.int64)
-    tied, depth = np.arange(len(starts)), 0
+    tied, group, depth = np.arange(len(starts)), np.zeros(len(starts), np.uint64), 0
     while len(tied):
+        width = min(7, (61 - int(group[-1] + 1).bit_length()) // 8)
         at = starts[tied] + depth
-        left = np.clip(ends[tied] - at, 0, 8)
+        left = np.minimum(ends[tied] - at, width)
         # bytes behind the end do not count
-        behind = np.uint64(8) * (8 - np.maximum(left, 1)).astype(np.uint64)
-        key = np.where(left > 0, keys[np.minimum(at, len(keys) - 1)] >> behind << behind, np.uint64(0))
-        order = np.lexsort((left, key, ranks[tied]))
-        tied, key, left, rank = tied[order], key[order], left[order], ranks[tied[order]]
-        old = np.append(True, rank[1:] != rank[:-1])
-        new = old | np.append(True, (key[1:] != key[:-1]) | (left[1:] != left[:-1]))
-        position = np.arange(len(tied))
-        first_old = np.maximum.accumulate(np.where(old, position, 0))
-        first_new = np.maximum.accumulate(np.where(new, position, 0))
-        ranks[tied] = rank + first_new - first_old
-        alone = new & np.append(new[1:], True)
-        tied, depth = tied[~alone & (left == 8)], depth + 8
+        counted = np.array([(1 << 8 * width) - (1 << 8 * (width - n)) for n in range(width + 1)], np.uint64)
+        key = (keys[at] >> np.uint64(64 - 8 * width)) & counted[left]
+        key = (((group << np.uint64(8 * width)) | key) << np.uint64(3)) | left.astype(np.uint64)
+        order = np.argsort(key)
+        tied, key = tied[order], key[order]
+        # groups keep their places, so a string's rank grows by its new group's place in the old one
+        new = np.append(True, key[1:] != key[:-1])
+        old = np.append(True, group[1:] != group[:-1])
+        first_new, first_old = np.flatnonzero(new), np.flatnonzero(old)
+        which = np.cumsum(new) - 1
+        ranks[tied] += (first_new - first_old[np.cumsum(old)[first_new] - 1])[which]
+        on = ~(new & np.append(new[1:], True)) & ((key & np.uint64(7)) == width)
+        tied, which, depth = tied[on], which[on], depth + width
+        group = np.cumsum(np.diff(which, prepend=which[:1]) > 0).astype(np.uint64)
     return ranks
 
 
@@ -98,7 +102,7 @@ def corpus_order(data: np.ndarray, offsets: np.ndarray, suffixes: np.ndarray, le
     follows = phrase + 1
     follows[(follows == len(starts)) | (text[np.minimum(follows, len(starts) - 1)] != text[phrase])] = len(starts)
     rest = ranks[begins[kind[phrase]] + suffixes - starts[phrase]]
-    return np.lexsort((parse[follows], rest))
+    return np.argsort(rest * (len(parse) + 1) + parse[follows])
 
 
 def repeated_strings(table: pa.Table, length: int = WINDOW_BYTES) -> list[bytes | None]:

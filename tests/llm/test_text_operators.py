@@ -199,3 +199,13 @@ def test_distinct_and_repeated_values():
     assert distinct(values).tolist() == [3, 5, 9]
     assert repeated(values).tolist() == [3, 5]
     assert distinct(values[:0]).tolist() == repeated(values[:1]).tolist() == []
+
+
+def test_strings_are_ranked_like_sorted_ones():
+    rng = np.random.default_rng(5)
+    data = np.tile(rng.integers(0, 3, 90).astype(np.uint8), 4)
+    starts = rng.integers(0, len(data), 400)
+    ends = np.minimum(starts + rng.integers(0, 120, 400), len(data))
+    strings = [data[a:b].tobytes() for a, b in zip(starts, ends)]
+    places = sorted(strings)
+    assert phrase_dedup.suffix_ranks(data, starts, ends).tolist() == [places.index(s) for s in strings]
