@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 from clicktrail.config import Gaps
 from clicktrail.functions.time import floor_div, micros
+from clicktrail.operators.common import dealt
+
+EVENTS_PER_TASK = 250_000
 
 
 def session_bounds(sessions: DataFrame, until: str = "end", carry: tuple[str, ...] = ()) -> DataFrame:
@@ -35,12 +38,15 @@ def session_bounds(sessions: DataFrame, until: str = "end", carry: tuple[str, ..
 def attribute_events(events: DataFrame, sessions: DataFrame, until: str = "end",
                      gaps: Gaps = Gaps(), bucket_seconds: int | None = None,
                      time_col: str = "event_time", source_col: str = "event_source",
-                     out_col: str = "session_id", carry: tuple[str, ...] = ()) -> DataFrame:
+                     out_col: str = "session_id", carry: tuple[str, ...] = (),
+                     repeats_among: int | None = None) -> DataFrame:
     """Set ``out_col`` to the id of the session holding each event, or NULL.
 
     ``events`` needs ``user_id``, ``time_col`` and ``source_col``; ``sessions`` needs
     ``session_id, user_id, session_source, session_start_time`` and the bound column.
     ``carry`` names further session columns to add to the events (NULL without a session).
+    With ``repeats_among``, the number of events, repeated rows are dropped first.  Copies have the
+    same user, source and time, so in a large input one shuffle serves both this and the join.
     """
     bucket_us = (bucket_seconds * 1_000_000) if bucket_seconds else gaps.smallest_micros
     s = (session_bounds(sessions, until, carry)
@@ -51,8 +57,10 @@ def attribute_events(events: DataFrame, sessions: DataFrame, until: str = "end",
                  micros("_start").alias("_sus"), micros("_bound").alias("_bus"))
          .withColumn("_bucket", F.explode(F.sequence(floor_div(F.col("_sus"), bucket_us),
                                                      floor_div(F.col("_bus"), bucket_us)))))
-    e = (events.drop(out_col).withColumn("_eus", micros(time_col))
-         .withColumn("_ebucket", floor_div(F.col("_eus"), bucket_us)))
+    e = events.drop(out_col).withColumn("_ebucket", floor_div(micros(time_col), bucket_us))
+    if repeats_among is not None:
+        e = dealt(e, repeats_among, ["user_id", source_col, "_ebucket"], EVENTS_PER_TASK).distinct()
+    e = e.withColumn("_eus", micros(time_col))
     cond = ((e["user_id"] == s["_suser"]) & (e[source_col] == s["_ssrc"])
             & (e["_ebucket"] == s["_bucket"])
             & (e["_eus"] >= s["_sus"]) & (e["_eus"] <= s["_bus"]))

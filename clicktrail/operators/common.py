@@ -19,6 +19,16 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
+def dealt(df: DataFrame, rows: int, keys: list, rows_per_task: int) -> DataFrame:
+    """Deal the rows of a large input out by ``keys`` to tasks of bounded size; a small one stays as it is.
+
+    ``rows`` is their number, or an upper bound of it.
+    """
+    if rows <= 10 * rows_per_task:
+        return df
+    return df.repartition(-(-rows // rows_per_task), *keys)
+
+
 def dedupe_by_key(df: DataFrame, key: str | list[str] = "event_id", exact_copies: bool = True) -> DataFrame:
     """Keep one row per key value; rows sharing a key are copies, so any one may be kept.
 

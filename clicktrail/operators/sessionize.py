@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from clicktrail.config import Gaps
 from clicktrail.functions.sessions import derived_session_id, source_key
 from clicktrail.functions.time import add_micros, floor_div, micros
+from clicktrail.operators.common import dealt
 from clicktrail.sources.schemas import SESSION_ATTR_COLUMNS
 
 DEFAULT_CHUNK_SECONDS = 600
@@ -46,13 +47,6 @@ def _prepared(pageviews: DataFrame, limit: Column, chunk_us: int) -> DataFrame:
             .withColumn("_chunk", floor_div(F.col("_us"), chunk_us)))
 
 
-def _dealt(base: DataFrame, rows: int, keys: list[str]) -> DataFrame:
-    """Deal the rows of a large input out by ``keys`` to tasks of bounded size."""
-    if rows <= 10 * ROWS_PER_TASK:
-        return base
-    return base.repartition(-(-rows // ROWS_PER_TASK), *keys)
-
-
 def _me() -> Column:
     return F.struct(F.col("_us").alias("us"), F.col("pageview_id").alias("id"),
                     F.col("pageview_time").alias("time"))
@@ -156,12 +150,12 @@ def sessionize(pageviews: DataFrame, gaps: Gaps = Gaps(),
     rows, in_heavy = found["rows"] or 0, found["heavy_rows"] or 0
     chunk = [*group, "_chunk"]
     if found["heavy"] == 0:
-        return _finish(_whole_groups(_dealt(base, rows, group)))
+        return _finish(_whole_groups(dealt(base, rows, group, ROWS_PER_TASK)))
     if found["heavy"] > HEAVY_GROUP_LIMIT:
-        return _finish(_chunked_groups(_dealt(base, rows, chunk)))
+        return _finish(_chunked_groups(dealt(base, rows, chunk, ROWS_PER_TASK)))
     hot = F.broadcast(sizes.where(is_heavy).select(*group))
-    light = _dealt(base.join(hot, group, "left_anti"), rows - in_heavy, group)
-    split = _dealt(base.join(hot, group, "left_semi"), in_heavy, chunk)
+    light = dealt(base.join(hot, group, "left_anti"), rows - in_heavy, group, ROWS_PER_TASK)
+    split = dealt(base.join(hot, group, "left_semi"), in_heavy, chunk, ROWS_PER_TASK)
     return _finish(_whole_groups(light)).unionByName(_finish(_chunked_groups(split)))
 
 

@@ -36,11 +36,12 @@ from clicktrail.sources.store import TableStore
 
 TABLE_NAMES = ("events_fct", "sessions_fct", "users_dim")
 
-# How each stored table is laid out: spread by its key, sorted by time inside each file.
+# How each stored table is laid out: spread by its key, sorted by time inside each file, and how many
+# rows a file of a large table holds.  Rows of sessions are the widest.
 LAYOUT = {
-    "events_fct": (["event_id"], ["event_time"]),
-    "sessions_fct": (["session_id"], ["session_start_time"]),
-    "users_dim": (["user_id"], ["user_last_updated"]),
+    "events_fct": (["event_id"], ["event_time"], 1_000_000),
+    "sessions_fct": (["session_id"], ["session_start_time"], 200_000),
+    "users_dim": (["user_id"], ["user_last_updated"], 1_000_000),
 }
 
 
@@ -70,8 +71,8 @@ def session_events(sources: Sources, sessions: DataFrame, cfg: JobConfig) -> Dat
     """
     if cfg.mode == "native":
         return native_events(sources.all_events)
-    ev = distinct_events(sources).drop("session_id")
-    return attribute_events(ev, sessions, until=cfg.until, gaps=cfg.gaps).select(
+    return attribute_events(sources.all_events.drop("session_id"), sessions, until=cfg.until, gaps=cfg.gaps,
+                            repeats_among=sources.all_events.count()).select(
         "event_id", "user_id", "session_id", "event_name", "event_time", "event_source")
 
 
@@ -97,14 +98,15 @@ def build_tables(sources: Sources, cfg: JobConfig, sessions: DataFrame | None =
     return Tables(ef, sf, ud)
 
 
-def write_layout(store: TableStore, name: str, df: DataFrame) -> str:
-    spread, sort = LAYOUT[name]
-    return store.write(name, df, spread_by=spread, sort_by=sort)
+def write_layout(store: TableStore, name: str, df: DataFrame, rows: int = 0) -> str:
+    """Store a table in its layout; ``rows``, at least their number, tells whether it is large."""
+    spread, sort, per_file = LAYOUT[name]
+    return store.write(name, df, spread_by=spread, sort_by=sort, files=-(-rows // per_file))
 
 
-def write_layout_changes(store: TableStore, name: str, rows: DataFrame, replaced: DataFrame) -> str:
-    spread, sort = LAYOUT[name]
-    return store.write_changes(name, rows, replaced, spread_by=spread, sort_by=sort)
+def write_layout_changes(store: TableStore, name: str, changed: DataFrame, replaced: DataFrame, rows: int = 0) -> str:
+    spread, sort, per_file = LAYOUT[name]
+    return store.write_changes(name, changed, replaced, spread, sort, -(-rows // per_file))
 
 
 def compact_tables(store: TableStore, min_changes: int = 1) -> list[str]:
@@ -126,9 +128,9 @@ def build_all(sources: Sources, store: TableStore, cfg: JobConfig) -> DataFrame:
     cfg.funnel.validate()
     store.write("sessions_stage", sessions_for(sources, cfg))
     sessions = store.read("sessions_stage")
-    write_layout(store, "events_fct", build_events(sources, sessions, cfg))
-    write_layout(store, "sessions_fct", sessions_fct(sessions, store.read("events_fct"), cfg.funnel))
-    write_layout(store, "users_dim", users_dim(sources.users, store.read("sessions_fct"), cfg.funnel))
+    write_layout(store, "events_fct", build_events(sources, sessions, cfg), sources.all_events.count())
+    write_layout(store, "sessions_fct", sessions_fct(sessions, store.read("events_fct"), cfg.funnel), sessions.count())
+    write_layout(store, "users_dim", users_dim(sources.users, store.read("sessions_fct"), cfg.funnel), sources.users.count())
     return table_counts(store)
 
 

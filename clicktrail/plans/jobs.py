@@ -38,7 +38,7 @@ from clicktrail.operators.sessionize import (
     sessionize,
     sessions_from_pageviews,
 )
-from clicktrail.plans.build import build_all, build_tables, distinct_events, write_layout
+from clicktrail.plans.build import build_all, build_tables, distinct_events, sessions_for, write_layout
 from clicktrail.plans.workspace import run_dir
 from clicktrail.sources.conform import Sources, conform, load_sources
 from clicktrail.sources.store import TableStore
@@ -157,9 +157,12 @@ def _check_keys(df: DataFrame, table: str, column: str) -> None:
 
 def _build_one(spark: SparkSession, source_dir: str, table: str, key: str, cfg: JobConfig = CFG) -> DataFrame:
     cfg.funnel.validate()
-    tables = build_tables(open_sources(spark, source_dir), cfg, materialize_sessions=table != "events_fct")
+    src = open_sources(spark, source_dir)
+    sessions = None if table == "events_fct" else sessions_for(src, cfg).checkpoint()
+    tables = build_tables(src, cfg, sessions)
+    rows = {"events_fct": src.all_events, "sessions_fct": sessions, "users_dim": src.users}[table].count()
     store = TableStore(spark, run_dir(spark, f"build_{cfg.mode}_{table}"))
-    write_layout(store, table, getattr(tables, table))
+    write_layout(store, table, getattr(tables, table), rows)
     stored = store.read(table)
     _check_keys(stored, table, key)
     return stored

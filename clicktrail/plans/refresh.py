@@ -90,11 +90,11 @@ def replace_users(sources: Sources, store: TableStore, active: DataFrame, refres
     sessions = store.read("sessions_stage")
     store.write("events_stage", build_events(scoped, sessions, cfg))
     new_events = store.read("events_stage")
-    write_layout_changes(store, "sessions_fct", sessions_fct(sessions, new_events, cfg.funnel), active)
+    write_layout_changes(store, "sessions_fct", sessions_fct(sessions, new_events, cfg.funnel), active, sessions.count())
     all_sessions = store.read("sessions_fct")
     new_users = users_dim(for_users(sources.users, refreshed), for_users(all_sessions, refreshed), cfg.funnel)
-    write_layout_changes(store, "users_dim", new_users, refreshed)
-    write_layout_changes(store, "events_fct", new_events, active)
+    write_layout_changes(store, "users_dim", new_users, refreshed, refreshed.count())
+    write_layout_changes(store, "events_fct", new_events, active, new_events.count())
     compact_tables(store, COMPACT_AFTER)
 
 

@@ -100,34 +100,37 @@ class TableStore:
         return f"{self.table_dir(name)}/{kind}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
     def write(self, name: str, df: DataFrame, spread_by: list[str] | None = None,
-              sort_by: list[str] | None = None, folders_by: list[str] | None = None) -> str:
+              sort_by: list[str] | None = None, folders_by: list[str] | None = None, files: int = 0) -> str:
         """Write ``df`` as the next version of ``name`` and return its folder.
 
         ``spread_by`` hash-distributes rows so all rows of a key land in one file;
         ``sort_by`` orders rows inside each file (NULLs first), which keeps Parquet row-group
         statistics tight for data skipping on those columns; ``folders_by`` keeps rows apart in
-        one folder per value.
+        one folder per value.  A large table is spread over ``files`` files, so that no task has to sort
+        too many rows; otherwise Spark chooses their number.
         """
         path = self._new_version(name)
-        _laid_out(df, spread_by, sort_by).write.mode("errorifexists").partitionBy(*(folders_by or [])).parquet(path)
+        _laid_out(df, spread_by, sort_by, files).write.mode("errorifexists").partitionBy(*(folders_by or [])).parquet(path)
         return path
 
     def write_changes(self, name: str, rows: DataFrame, replaced: DataFrame, spread_by: list[str] | None = None,
-                      sort_by: list[str] | None = None) -> str:
+                      sort_by: list[str] | None = None, files: int = 0) -> str:
         """Let ``rows`` take the place of all rows of the users in ``replaced`` (one column; NULL is one
         of them).  Only these rows and users are written, in one job, so both count at once."""
         users = replaced.select(F.col(replaced.columns[0]).alias(self.changes_key)).distinct()
         changed = (rows.withColumn(_REPLACES, F.lit(False))
                    .unionByName(users.withColumn(_REPLACES, F.lit(True)), allowMissingColumns=True))
         path = f"{self._new_version(name, 'c')}-{users.count()}"
-        _laid_out(changed, spread_by, sort_by).write.mode("errorifexists").parquet(path)
+        _laid_out(changed, spread_by, sort_by, files).write.mode("errorifexists").parquet(path)
         return path
 
-    def compact(self, name: str, spread_by: list[str] | None = None, sort_by: list[str] | None = None) -> bool:
+    def compact(self, name: str, spread_by: list[str] | None = None, sort_by: list[str] | None = None,
+                rows_per_file: int = 1_000_000) -> bool:
         """Write a table that has changes as its next version; returns whether it had any."""
         if not self.changes(name):
             return False
-        self.write(name, self.read(name), spread_by, sort_by)
+        rows = self.spark.read.parquet(self.current_path(name)).count()
+        self.write(name, self.read(name), spread_by, sort_by, files=-(-rows // rows_per_file))
         return True
 
     def append_batch(self, name: str, df: DataFrame, batch_id: int) -> bool:
@@ -169,9 +172,13 @@ class TableStore:
         return self.read(name).count()
 
 
-def _laid_out(df: DataFrame, spread_by: list[str] | None, sort_by: list[str] | None) -> DataFrame:
+# Up to this many files, Spark's own number of tasks serves.
+_FEW_FILES = 10
+
+
+def _laid_out(df: DataFrame, spread_by: list[str] | None, sort_by: list[str] | None, files: int) -> DataFrame:
     if spread_by:
-        df = df.repartition(*[F.col(c) for c in spread_by])
+        df = df.repartition(*([files] if files > _FEW_FILES else []), *[F.col(c) for c in spread_by])
     if sort_by:
         df = df.sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in sort_by])
     return df

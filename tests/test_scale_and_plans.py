@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from clicktrail.operators import attribution
 from clicktrail.operators.attribution import attribute_events
 from clicktrail.operators.sessionize import derived_sessions
 from clicktrail.plans import jobs, report_jobs
@@ -89,3 +90,20 @@ def test_attribution_joins_on_time_bucket(spark, data_dir):
     plan = jobs.sessionized_events(spark, os.path.join(data_dir, "sf0.01"))._jdf.queryExecution() \
         .optimizedPlan().toString()
     assert "_bucket" in plan and "_ebucket" in plan
+
+
+def test_many_events_are_dealt_to_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(attribution, "EVENTS_PER_TASK", 50)
+    ev = [{"event_id": i, "user_id": i % 90, "time": dt.datetime(2026, 3, 3, 1 + i % 9), "event_table_name": "x", "library": "web"}
+          for i in range(1000)]
+    src = sources_of(spark, pageviews=random_pageviews(3, 300), all_events=ev + ev[:200])
+    sessions = derived_sessions(src.pageviews).checkpoint()
+    events = src.all_events.drop("session_id")
+    found = attribute_events(events, sessions, repeats_among=1200)
+    assert sorted(map(str, found.select("event_id", "session_id").collect())) == sorted(
+        map(str, attribute_events(events.distinct(), sessions).select("event_id", "session_id").collect()))
+    found.write.format("noop").mode("overwrite").save()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 1 and "_ebucket" in plan
+    dealt = events.count() // 50
+    assert f", {dealt}), REPARTITION_BY_NUM" in plan

@@ -149,3 +149,13 @@ def test_clustered_layout_sorted_within_files(spark, scratch):
     for times in by_file.values():
         key = [(t is not None, t or dt.datetime.min) for t in times]
         assert key == sorted(key)
+
+
+def test_large_tables_are_spread_over_more_files(spark, scratch):
+    store = TableStore(spark, scratch)
+    rows = spark.range(4000).withColumnRenamed("id", "user_id")
+    few = store.write("t", rows, ["user_id"], files=1)
+    many = store.write("t", rows, ["user_id"], files=40)
+    changes = store.write_changes("t", rows, rows.limit(1), ["user_id"], None, 40)
+    assert len(spark.read.parquet(few).inputFiles()) <= 8
+    assert len(spark.read.parquet(many).inputFiles()) == len(spark.read.parquet(changes).inputFiles()) == 40
