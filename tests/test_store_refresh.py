@@ -159,3 +159,12 @@ def test_large_tables_are_spread_over_more_files(spark, scratch):
     changes = store.write_changes("t", rows, rows.limit(1), ["user_id"], None, 40)
     assert len(spark.read.parquet(few).inputFiles()) <= 8
     assert len(spark.read.parquet(many).inputFiles()) == len(spark.read.parquet(changes).inputFiles()) == 40
+
+
+def test_changes_name_their_run_in_every_row(spark, scratch):
+    store = TableStore(spark, scratch)
+    users = spark.createDataFrame([(1,), (2,)], "user_id long")
+    store.write("t", users)
+    path = store.write_changes("t", users, users)
+    assert [r[0] for r in spark.read.parquet(path).select("_run").distinct().collect()] == [path.rsplit("/c", 1)[1].rsplit("-", 1)[0]]
+    assert sorted(r[0] for r in store.read_all("t").collect()) == [1, 1, 2, 2]
