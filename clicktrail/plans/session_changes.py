@@ -15,33 +15,40 @@ from pyspark.sql import functions as F
 
 from clicktrail.config import DEFAULT_CONFIG, JobConfig
 from clicktrail.functions.time import ntz
-from clicktrail.operators.common import for_users
-from clicktrail.plans.build import LAYOUT, build_tables
+from clicktrail.operators.common import dealt, for_users
+from clicktrail.plans.build import build_tables, sessions_for, write_layout, write_layout_changes
 from clicktrail.plans.workspace import run_dir
 from clicktrail.sources.conform import Sources, load_sources, table_path
+from clicktrail.sources.schemas import SESSION_ATTRS
 from clicktrail.sources.store import TableStore
 
 TABLE, CHANGES, APPLIED = "sessions_fct", "session_changes", "applied_runs"
-LOADED_TABLES = ("pageviews", "all_events")
+# The loaded tables, with the columns that sessions are made of.
+LOADED_TABLES = {"pageviews": ["event_id", "user_id", "time", "library", *SESSION_ATTRS],
+                 "all_events": ["event_id", "user_id", "time", "event_table_name", "library"]}
+ROWS_PER_TASK = 250_000
 
 
 def number_by_run(rows: DataFrame, loads: DataFrame, cutoffs: list[datetime]) -> DataFrame:
     """Add ``run``: the first run that sees a row.  Run k sees what was loaded before ``cutoffs[k]``, and one
     more run sees everything.  Rows without a record of loading are there from the start."""
-    first = loads.groupBy(F.col("event_id").alias("_id")).agg(F.min("loaded_at").alias("_at"))
     run = F.lit(len(cutoffs))
     for k in reversed(range(len(cutoffs))):
-        run = F.when(F.col("_at") < ntz(cutoffs[k]), k).otherwise(run)
-    return (rows.join(first, F.col("event_id") == F.col("_id"), "left")
-            .withColumn("run", F.when(F.col("_id").isNull(), 0).otherwise(run)).drop("_id", "_at"))
+        run = F.when(F.col("loaded_at") < ntz(cutoffs[k]), k).otherwise(run)
+    first = loads.groupBy(F.col("event_id").alias("_id")).agg(F.min(run).alias("_run"))
+    return (dealt(rows, rows.count(), ["event_id"], ROWS_PER_TASK).join(first, F.col("event_id") == F.col("_id"), "left")
+            .withColumn("run", F.coalesce("_run", F.lit(0))).drop("_id", "_run"))
 
 
 def changed_sessions(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Sessions that were added, removed or altered in any column, with ``change``; a removed one as it was."""
-    old = before.select(F.col("session_id").alias("_old_id"), F.struct(*before.columns).alias("_old"))
-    new = after.select(F.col("session_id").alias("_new_id"), F.struct(*before.columns).alias("_new"))
+    """Sessions that were added, removed or altered in any column, with ``change``; a removed one as it was.
+
+    A session id names its user.  Joining on both keeps new sessions where their events were counted."""
+    old = before.select(F.col("user_id").alias("_old_user"), F.col("session_id").alias("_old_id"), F.struct(*before.columns).alias("_old"))
+    new = after.select(F.col("user_id").alias("_new_user"), F.col("session_id").alias("_new_id"), F.struct(*before.columns).alias("_new"))
+    same = (F.col("_old_user") == F.col("_new_user")) & (F.col("_old_id") == F.col("_new_id"))
     change = F.when(F.col("_old_id").isNull(), "insert").when(F.col("_new_id").isNull(), "delete").otherwise("update")
-    return (old.join(new, F.col("_old_id") == F.col("_new_id"), "full").where(~F.col("_old").eqNullSafe(F.col("_new")))
+    return (old.join(new, same, "full").where(~F.col("_old").eqNullSafe(F.col("_new")))
             .select(change.alias("change"), F.coalesce("_new", "_old").alias("_row")).select("change", "_row.*"))
 
 
@@ -54,7 +61,8 @@ def publish_run(sources: Sources, store: TableStore, run: int, cfg: JobConfig) -
     loaded = {t: store.read(t) for t in LOADED_TABLES}
     if run == 0:
         seen = sources.with_tables(**{t: rows.where("run = 0").drop("run") for t, rows in loaded.items()})
-        store.write(TABLE, build_tables(seen, cfg, materialize_sessions=True).sessions_fct, *LAYOUT[TABLE])
+        sessions = sessions_for(seen, cfg).checkpoint()
+        write_layout(store, TABLE, build_tables(seen, cfg, sessions).sessions_fct, sessions.count())
     else:
         stored = store.read(TABLE)
         if not store.batch_committed(CHANGES, run):
@@ -66,7 +74,8 @@ def publish_run(sources: Sources, store: TableStore, run: int, cfg: JobConfig) -
             changes = changed_sessions(for_users(stored, users), after)
             store.append_batch(CHANGES, changes.select(F.lit(run).alias("run"), "*"), run)
         changes = published(store).where(F.col("run") == run)
-        store.write_changes(TABLE, changes.where("change <> 'delete'").select(*stored.columns), changes.select("session_id"), *LAYOUT[TABLE])
+        write_layout_changes(store, TABLE, changes.where("change <> 'delete'").select(*stored.columns), changes.select("session_id"),
+                             changes.count())
     store.append_batch(APPLIED, store.spark.range(1).select(F.lit(run).alias("run")), run)
 
 
@@ -85,9 +94,9 @@ def publish_session_changes(spark: SparkSession, source_dir: str, first_cutoff:
     store = store or TableStore(spark, run_dir(spark, "publish_session_changes"), changes_key="session_id")
     cutoffs = [first_cutoff + timedelta(days=k) for k in range(daily_runs + 1)]
     loads = spark.read.parquet(table_path(source_dir, "event_loads"))
-    for t in LOADED_TABLES:
+    for t, columns in LOADED_TABLES.items():
         if not store.exists(t):
-            store.write(t, number_by_run(sources.raw(t), loads, cutoffs), folders_by=["run"])
+            store.write(t, number_by_run(sources.raw(t).select(*columns), loads, cutoffs), folders_by=["run"])
     for run in range(len(cutoffs) + 1):
         publish_run(sources, store, run, DEFAULT_CONFIG)
     return published(store)
